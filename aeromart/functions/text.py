@@ -1,8 +1,7 @@
 """Tidying and decoding of text values."""
 
+import json
 from collections.abc import Mapping
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,12 +9,12 @@ from pyspark.sql import functions as F
 
 def filled(*names: str) -> Column:
     """True where none of the named text columns is null or empty."""
-    return reduce(and_, (F.col(name).isNotNull() & (F.col(name) != "") for name in names))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL AND `{name}` <> ''" for name in names))
 
 
 def known(*names: str) -> Column:
     """True where none of the named columns is null."""
-    return reduce(and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def blank_to_null(text: Column) -> Column:
@@ -31,5 +30,4 @@ def normalize_phone(contact: Column) -> Column:
 
 def encode_labels(label: Column, values: Mapping[str, int]) -> Column:
     """The number that `values` gives to exactly this label, or null."""
-    (first, number), *rest = values.items()
-    return reduce(lambda chain, entry: chain.when(label == entry[0], entry[1]), rest, F.when(label == first, number))
+    return F.try_element_at(F.from_json(F.lit(json.dumps(dict(values))), "map<string, int>"), label)

@@ -36,6 +36,7 @@ TRAVELLERS = Table(
 CURRENT_FACT = Table(
     "fact_current", {"booking_record_id": "bigint", **FACT.columns}, key=("booking_record_id", "passenger_sk")
 )
+MERGED_TABLES = (DEPARTURES, TRAVELLERS, CURRENT_FACT)
 LOAD_SKETCHES = Table("traveller_sketches", {"load_nbr": "int", "records": "bigint", "sketch": "binary"})
 
 

@@ -5,17 +5,19 @@ copies therefore reaches its reducer as a few rows per map task, and unused colu
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
+def per_key(keys: Sequence[str]) -> WindowSpec:
+    """A window over equal keys. Leading with their hash lets the sort compare one number instead of several texts."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """The first `n` rows of each key, numbered from 1 in the column `rank`."""
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col(rank) <= n)
+    return rows.withColumn(rank, F.row_number().over(per_key(keys).orderBy(*order))).where(F.col(rank) <= n)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ("record_id",)) -> DataFrame:
@@ -30,7 +32,7 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("rec
 
 def same_key(left: str, right: str, keys: Sequence[str]) -> Column:
     """A join condition between two aliased DataFrames under which null matches null."""
-    return reduce(and_, (F.col(f"{left}.{key}").eqNullSafe(F.col(f"{right}.{key}")) for key in keys))
+    return F.expr(" AND ".join(f"{left}.`{key}` <=> {right}.`{key}`" for key in keys))
 
 
 def new_rows(

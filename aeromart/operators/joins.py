@@ -39,7 +39,7 @@ def salted_join(
         return marked.select("side.*", salt.alias("_salt"))
 
     salts = F.coalesce("hot._slices", F.lit(1))
-    spread = salted(left, F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    spread = salted(left, F.pmod(F.xxhash64(*(f"side.{name}" for name in spread_by)), salts).cast("int"))
     copied = salted(right, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -65,7 +65,7 @@ def asof_join(
     within_minutes: int | None = None,
     spread_by: Sequence[str] = ("record_id",),
 ) -> DataFrame:
-    """Give each left row, in the struct `match`, the nearest right row at or before its time, or null.
+    """Give each left row, in the struct `match`, the non-key columns of the nearest right row at or before its time.
 
     With `forward` it is the nearest at or after its time. `right` must have one row per key and time; null keys and
     times match nothing. Both sides are sorted into one timeline, so no candidate pairs are formed.

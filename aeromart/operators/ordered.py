@@ -60,26 +60,25 @@ def with_running(
     group and order columns, `rows` itself is sampled and should be stored.
     """
     sample = sample or KeySample.of(rows, [*group, *order])
-    hot = sample.hot_groups(rows, group)
-    if hot is None and group:
-        return rows.withColumns(
-            {name: c.combine(c.fold(c.value).over(_frame(c, group, order)), F.lit(None)) for name, c in columns.items()}
-        )
-
+    cuts, cut_count = sample.cut_points(rows, group, order)
+    if group and not cut_count:
+        return _within(rows, group, order, columns)
     slice_key = [*group, "_slice"]
-    slice_of_row = _count_at_most(*sample.cut_points(rows, group, order), F.struct(*group, *order))
+    slice_of_row = _count_at_most(cuts, cut_count, F.struct(*group, *order))
+    within = _within(rows.withColumn("_slice", slice_of_row), slice_key, order, columns)
+    if not cut_count:
+        return within.drop("_slice")
+
     hot_rows = rows
     if group:
-        hot_rows = rows.alias("rows").join(F.broadcast(hot).alias("hot"), same_key("rows", "hot", group), "left_semi")
+        hot = F.broadcast(sample.hot_groups(rows, group)).alias("hot")
+        hot_rows = rows.alias("member").join(hot, same_key("member", "hot", group), "left_semi")
     # One row per slice of a hot group, so the sample's fixed size bounds this broadcast.
     beyond = (
         hot_rows.groupBy(*group, slice_of_row.alias("_slice"))
         .agg(*(c.summarize(c.value, F.struct(*order)).alias(name) for name, c in columns.items()))
         .withColumns({name: c.fold(F.col(name)).over(_frame(c, group, ["_slice"])) for name, c in columns.items()})
     )
-    within = rows.withColumn("_slice", slice_of_row).withColumns(
-        {name: c.fold(c.value).over(_frame(c, slice_key, order)) for name, c in columns.items()}
-    )
     both = within.alias("near").join(F.broadcast(beyond).alias("far"), same_key("near", "far", slice_key), "left")
     return both.select(
         *(f"near.{name}" for name in rows.columns if name not in columns),
@@ -100,6 +99,11 @@ def with_row_number(
     return counted.withColumn(name, F.col(name) + start)
 
 
+def _within(rows: DataFrame, partition: Sequence[str], order: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+    folded = {name: c.fold(c.value).over(_frame(c, partition, order)) for name, c in columns.items()}
+    return rows.withColumns({name: columns[name].combine(value, F.lit(None)) for name, value in folded.items()})
+
+
 def _nearest(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 

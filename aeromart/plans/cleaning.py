@@ -41,8 +41,14 @@ def type_bookings(staged: DataFrame, *, dob_format: str = ISO_DATE, strict: bool
     if strict:
         sound = or_fail(sound, F.format_string("Booking record %d has an unreadable date or number", "record_id"))
     scores = {name: encode_labels(F.col(name), FEEDBACK_SCALE) for name in FEEDBACK_COLUMNS.values()}
-    typed = staged.where(sound).withColumns(_parsed_booking_values(dob_format) | scores)
-    return typed.withColumnRenamed("total_fare_amount", "total_fare").select(*PASSENGERS_TYPED.columns)
+    # The numbers have passed their patterns by now, so a cast is all that is left to do.
+    values = {
+        "dob": parse_date(F.col("dob"), dob_format),
+        "total_fare": F.col("total_fare_amount").try_cast("double"),
+        "reward_points": F.col("reward_points").try_cast("bigint"),
+        "luggage_weight": F.col("luggage_weight").try_cast("double"),
+    }
+    return staged.where(sound).withColumns(values | scores).select(*PASSENGERS_TYPED.columns)
 
 
 def untypable_bookings(staged: DataFrame, dob_format: str = ISO_DATE) -> DataFrame:
@@ -72,19 +78,14 @@ def rejected_values(rejected: DataFrame, dob_format: str = ISO_DATE) -> DataFram
     return values.select("record_id", "column_name", "load_nbr", "raw_value", reason.alias("reason"))
 
 
-def _parsed_booking_values(dob_format: str) -> dict[str, Column]:
+def _booking_faults(dob_format: str) -> dict[str, Column]:
     return {
-        "dob": parse_date(F.col("dob"), dob_format),
-        "total_fare_amount": parse_number(F.col("total_fare_amount")),
-        "reward_points": parse_integer(F.col("reward_points")),
-        "luggage_weight": parse_number(F.col("luggage_weight")),
+        "dob": filled("dob") & parse_date(F.col("dob"), dob_format).isNull(),
+        "total_fare_amount": parse_number(F.col("total_fare_amount")).isNull(),
+        "reward_points": parse_integer(F.col("reward_points")).isNull(),
+        "luggage_weight": parse_number(F.col("luggage_weight")).isNull(),
     }
 
 
-def _booking_faults(dob_format: str) -> dict[str, Column]:
-    faults = {name: value.isNull() for name, value in _parsed_booking_values(dob_format).items()}
-    return faults | {"dob": filled("dob") & faults["dob"]}
-
-
 def _is_untypable(dob_format: str) -> Column:
     return reduce(or_, _booking_faults(dob_format).values())

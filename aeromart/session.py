@@ -9,10 +9,19 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and micro-batches repeat their plans; these two let them reuse the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The library needs no particular settings, so any other session serves as well."""
-    builder = SparkSession.builder.appName("aeromart").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("aeromart").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

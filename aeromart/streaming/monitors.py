@@ -54,6 +54,7 @@ DISRUPTED_FLIGHT_OPERATIONS = Table(
     | {"operations": "bigint", "last_operation_time": "timestamp_ntz"},
     key=("record_id",),
 )
+LIVE_TABLES = (STATUS_BOARD, BOARD_DEPARTURES, HOURLY_OPERATIONS, FEEDBACK_ALERTS, DISRUPTED_FLIGHT_OPERATIONS)
 
 
 def keep_status_board(warehouse: Warehouse, inbox: str, every: str | None = None) -> list[StreamingQuery]:
