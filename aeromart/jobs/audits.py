@@ -68,3 +68,13 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow rows, bookings and fares through the seven stages from the raw feed to the fact."""
     feed = read_feed(spark, data_dir, PASSENGERS)
     return reconciliation.funnel(feed, inputs.allocation(spark, data_dir, "total_fare"))
+
+
+def delay_code_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the delay codes whose repeated listings multiply rows of the flight dimension, and by how many."""
+    return reconciliation.delay_code_fanout(inputs.flights(spark, data_dir), inputs.delays(spark, data_dir))
+
+
+def flight_status_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how often each airline changes a departure's status from one value to another, and how long that takes."""
+    return quality.status_corrections(read_feed(spark, data_dir, FLIGHTS))

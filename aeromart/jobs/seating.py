@@ -33,6 +33,11 @@ def departure_load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     return departures.load_factors(inputs.bookings(spark, data_dir), inputs.departures(spark, data_dir))
 
 
+def meal_orders_by_departure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the caterer how many meals of each kind every cabin of every departure needs."""
+    return departures.meal_orders(inputs.bookings(spark, data_dir), inputs.departures(spark, data_dir))
+
+
 def rebook_cancelled_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find free seats, direct or with one change, for the passengers of cancelled departures."""
     return rebooking.rebook(inputs.bookings(spark, data_dir), inputs.departures(spark, data_dir))

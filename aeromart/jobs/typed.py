@@ -1,4 +1,4 @@
-"""Received text into the typed layer. Each job appends to its table and returns the rows added."""
+"""First loads of the typed layer from all received records. Each job returns the rows that it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,32 +17,28 @@ from aeromart.sources.feeds import read_feed
 from aeromart.sources.warehouse import Warehouse
 
 
-def clean_delays(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_nbr: int = 1) -> DataFrame:
+def clean_delays(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Carry the delay reasons over to the typed layer exactly as they came."""
-    return Warehouse.at(spark, warehouse_dir).append(DELAYS_TYPED, inputs.delays(spark, data_dir), load_nbr)
+    return Warehouse.at(spark, warehouse_dir).append(DELAYS_TYPED, inputs.delays(spark, data_dir))
 
 
-def clean_flights(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_nbr: int = 1) -> DataFrame:
+def clean_flights(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give every flight report typed times and a numeric duration, null where the text is unreadable."""
-    return Warehouse.at(spark, warehouse_dir).append(FLIGHTS_TYPED, inputs.flights(spark, data_dir), load_nbr)
+    return Warehouse.at(spark, warehouse_dir).append(FLIGHTS_TYPED, inputs.flights(spark, data_dir))
 
 
-def clean_operations(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_nbr: int = 1
-) -> DataFrame:
+def clean_operations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Bring the phone number of every operation record into one form."""
-    return Warehouse.at(spark, warehouse_dir).append(OPERATIONS_TYPED, inputs.operations(spark, data_dir), load_nbr)
+    return Warehouse.at(spark, warehouse_dir).append(OPERATIONS_TYPED, inputs.operations(spark, data_dir))
 
 
-def clean_passengers(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_nbr: int = 1
-) -> DataFrame:
+def clean_passengers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Type each booking's first record, and quarantine it if its birth date or one of its numbers is unreadable."""
     warehouse = Warehouse.at(spark, warehouse_dir)
     rejected = rejected_bookings(read_feed(spark, data_dir, PASSENGERS))
     typed, _ = side_by_side(
         spark,
-        lambda: warehouse.append(PASSENGERS_TYPED, inputs.bookings(spark, data_dir), load_nbr),
-        lambda: warehouse.append(PASSENGERS_QUARANTINE, rejected, load_nbr),
+        lambda: warehouse.append(PASSENGERS_TYPED, inputs.bookings(spark, data_dir)),
+        lambda: warehouse.append(PASSENGERS_QUARANTINE, rejected),
     )
     return typed

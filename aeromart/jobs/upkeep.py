@@ -70,7 +70,8 @@ def traveller_history(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 
 def remove_repeated_operations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store each ground operation once, as first sent, with its parsed time and the number of times it was sent."""
-    return Warehouse.at(spark, warehouse_dir).publish("operations_distinct", inputs.distinct_operations(spark, data_dir))
+    operations = inputs.distinct_operations(spark, data_dir)
+    return Warehouse.at(spark, warehouse_dir).publish("operations_distinct", operations)
 
 
 def resolve_traveller_identities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from aeromart.functions.text import filled
 from aeromart.models.training import split_at_newest_load
-from aeromart.operators.layout import small_table
+from aeromart.operators.joins import lookup_join
+from aeromart.operators.ordered import total_after, with_running
+from aeromart.sources.scratch import materialize
 
 # Each load counts this much of the one after it.
 DECAY = 0.9
@@ -21,14 +23,14 @@ def forecast_newest_load(bookings: DataFrame, decay: float = DECAY) -> DataFrame
     tally = bookings.where(filled("flight_id")).groupBy("flight_id", "load_nbr").agg(F.count("*").alias("bookings"))
     history, newest = split_at_newest_load(tally)
 
-    sizes = sorted(history.groupBy("load_nbr").agg(F.sum("bookings")).collect(), reverse=True)
-    loads = [(load_nbr, age, decay**age, sizes[0][1] / size) for age, (load_nbr, size) in enumerate(sizes)]
-    layout = {"load_nbr": "int", "age": "int", "weight": "double", "scale": "double"}
-    weighted = history.join(F.broadcast(small_table(bookings.sparkSession, loads, layout)), "load_nbr")
+    sizes = materialize(history.groupBy("load_nbr").agg(F.sum("bookings").alias("size")))
+    loads = with_running(sizes, [], ["load_nbr"], age=total_after(F.lit(1))).withColumn("weight", F.pow(decay, "age"))
+    load_count, all_weight, last_size = loads.agg(F.count("*"), F.sum("weight"), F.min_by("size", "age")).first()
+    weighted = lookup_join(history, loads, ["load_nbr"], spread_by=["flight_id"])
 
-    scaled, weight = F.col("bookings") * F.col("scale"), F.col("weight")
-    best_weight = F.max_by(weight, F.struct(scaled, "age")) if len(loads) > 2 else F.lit(0.0)
-    usual = (F.sum(scaled * weight) - F.max(scaled) * best_weight) / (sum(load[2] for load in loads) - best_weight)
+    scaled, weight = F.col("bookings") / F.col("size") * F.lit(last_size), F.col("weight")
+    best_weight = F.max_by(weight, F.struct(scaled, "age")) if load_count > 2 else F.lit(0.0)
+    usual = (F.sum(scaled * weight) - F.max(scaled) * best_weight) / (F.lit(all_weight) - best_weight)
     forecasts = weighted.groupBy("flight_id").agg(
         F.sum(F.when(F.col("age") == 0, F.col("bookings")).otherwise(0)).alias("previous_bookings"),
         F.greatest(usual, F.lit(0.0)).alias("forecast"),

@@ -9,12 +9,12 @@ import json
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.text import known
 from aeromart.operators.joins import salted_join
-from aeromart.operators.moments import cross_products, product_matrix
+from aeromart.operators.moments import cross_products, dot_product, product_matrix
 from aeromart.rules import ASPECTS, DELAYED, FEEDBACK_COLUMNS, FEEDBACK_SCALE
 from aeromart.sources.scratch import materialize
 
@@ -35,7 +35,7 @@ class Imputer:
     @classmethod
     def fit(cls, answers: DataFrame) -> "Imputer":
         """Learn from rows made by `with_circumstances`."""
-        values = [*(F.col(aspect) - _MIDDLE for aspect in ASPECTS), *map(F.col, CIRCUMSTANCES)]
+        values = [*(f"double({aspect}) - {_MIDDLE}" for aspect in ASPECTS), *CIRCUMSTANCES]
         triangle = answers.where(known(*ASPECTS)).agg(cross_products(values)).first()[0]
         return cls(np.array(product_matrix(triangle), dtype=float))
 
@@ -45,8 +45,8 @@ class Imputer:
         table = [self._weights(pattern).tolist() for pattern in range(1 << len(ASPECTS))]
         values = F.array(*(F.zeroifnull(F.col(aspect) - _MIDDLE) for aspect in ASPECTS), *CIRCUMSTANCES)
 
-        def estimate(weights):
-            return F.aggregate(F.zip_with(weights, "_values", lambda w, v: w * v), F.lit(_MIDDLE), lambda a, b: a + b)
+        def estimate(weights: Column) -> Column:
+            return _MIDDLE + dot_product(weights, F.col("_values"))
 
         weights = F.from_json(F.lit(json.dumps(table)), "array<array<array<double>>>")[F.col("_gaps")]
         prepared = answers.withColumns({"_gaps": gaps, "_values": values})

@@ -37,9 +37,9 @@ def aspect_weights(bookings: DataFrame) -> DataFrame:
     Spark sums the normal equations in whole numbers. They are solved in fractions, so "no unique fit", which gives
     null coefficients, is an exact finding and not a matter of rounding.
     """
-    terms = {"intercept": F.lit(1)} | {aspect: F.col(FEEDBACK_COLUMNS[aspect]) for aspect in SERVICE_ASPECTS}
+    terms = {"intercept": "1"} | {aspect: FEEDBACK_COLUMNS[aspect] for aspect in SERVICE_ASPECTS}
     complete = bookings.where(F.col("travel_class").isin(*CABIN_SEATS) & known(*FEEDBACK_COLUMNS.values()))
-    per_cabin = complete.groupBy("travel_class").agg(cross_products([*terms.values(), F.col(OVERALL)]))
+    per_cabin = complete.groupBy("travel_class").agg(cross_products([*terms.values(), OVERALL]))
     rows = []
     for travel_class, triangle in per_cabin.collect():
         equations = product_matrix(triangle)[:-1]

@@ -6,18 +6,15 @@ copies therefore reaches its reducer as a few rows per map task, and unused colu
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def per_key(keys: Sequence[str]) -> WindowSpec:
-    """A window over equal keys. Leading with their hash lets the sort compare one number instead of several texts."""
-    return Window.partitionBy(F.xxhash64(*keys), *keys)
-
-
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """The first `n` rows of each key, numbered from 1 in the column `rank`."""
-    return rows.withColumn(rank, F.row_number().over(per_key(keys).orderBy(*order))).where(F.col(rank) <= n)
+    # Leading with the key's hash lets the sort compare one number instead of several texts.
+    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order)
+    return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= n)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ("record_id",)) -> DataFrame:

@@ -1,12 +1,14 @@
 """Graph algorithms as joins. Each runs until it is done and stores its state between passes."""
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.operators.joins import salted_join
+from aeromart.operators.joins import BROADCAST_LIMIT_BYTES, fits_broadcast, salted_join
 from aeromart.operators.layout import union_all
-from aeromart.operators.moments import cross_products, product_matrix
+from aeromart.operators.moments import cross_products, dot_product, product_matrix
 from aeromart.operators.skew import KeySample
 from aeromart.sources.scratch import materialize
 
@@ -59,7 +61,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         forest = follow_to_roots(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent")))
         forests.append(forest.select("node", "root"))
         for end in ("a", "b"):
-            shrunk = salted_join(edges, forests[-1].toDF(end, "root"), [end], "left", spread_by=["a", "b"], sample=sample)
+            moves = forests[-1].toDF(end, "root")
+            shrunk = salted_join(edges, moves, [end], "left", spread_by=["a", "b"], sample=sample)
             edges = shrunk.withColumn(end, F.coalesce("root", end)).drop("root")
     roots = union_all(edges.toDF("node", "root"), *forests)
     return follow_to_roots(roots.toDF("node", "parent")).select("node", "root") if len(forests) > 1 else roots
@@ -87,7 +90,9 @@ def hop_counts(edges: DataFrame) -> DataFrame:
     return found
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
     """The PageRank `score` of each `node` of stored (`source`, `target`, `weight`) edges; the scores add up to 1.
 
     Scores are proportional to the x that solves x = 1 + Mx, where M passes a damped share of x along each edge; this
@@ -98,26 +103,27 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     power iteration, which remains the fallback should mixing stop paying.
     """
     transitions = materialize(_transitions(edges, damping))
-    sample = KeySample.of(transitions, ["node"])
-    state = transitions.where("stays").select("node", F.lit(0.0).alias("x"), F.lit(1.0).alias("r0"))
-    pushed = [F.col(f"r{i}") for i in range(_STEPS_PER_CYCLE + 1)]
-    gains = [before - after for before, after in zip(pushed, pushed[1:])]
+    along_edges = _joiner(transitions, broadcast_limit)
+    state = transitions.where("stays").selectExpr("node", "array(0D, 1D) AS terms")
     residual_norm, mixing = np.inf, True
     while True:
-        for step in range(_STEPS_PER_CYCLE):
-            own = (F.sum(F.when(F.col("stays"), F.col(name))).alias(name) for name in state.columns[1:])
-            sent = salted_join(transitions, state, ["node"], spread_by=["target"], sample=sample)
-            state = sent.groupBy(F.col("target").alias("node")).agg(
-                *own, F.sum(F.col("share") * pushed[step]).alias(f"r{step + 1}")
+        # A node's terms are its x, its residual, and the residual after each push.
+        for _ in range(_STEPS_PER_CYCLE):
+            sent = along_edges(state).selectExpr(
+                "target AS node", "if(stays, terms, NULL) AS own", "share * element_at(terms, -1) AS pushed"
             )
+            state = sent.groupBy("node").agg(F.expr("array_append(any_value(own, true), sum(pushed)) AS terms"))
         state = materialize(state)
-        products = np.array(product_matrix(state.agg(cross_products([*gains, pushed[0]])).first()[0]), dtype=float)
+        gains = [f"terms[{i}] - terms[{i + 1}]" for i in range(1, _STEPS_PER_CYCLE + 1)]
+        products = np.array(product_matrix(state.agg(cross_products([*gains, "terms[1]"])).first()[0]), float)
         mixing, residual_norm = mixing and products[-1, -1] < residual_norm / 4, products[-1, -1]
         mix = _least_squares(products) if mixing else np.ones(_STEPS_PER_CYCLE)
-        state = state.select("node", (F.col("x") + _mixed(pushed, mix)).alias("x"), (pushed[0] - _mixed(gains, mix)).alias("r0"))
-        total, worst = state.agg(F.sum("x"), F.max(F.abs("r0"))).first()
+
+        x, residual = _mixed([1, *mix, 0]), _mixed([0, *-np.diff([1, *mix, 0])])
+        state = state.select("node", F.array(x, residual).alias("terms"))
+        total, worst = state.selectExpr("sum(terms[0])", "max(abs(terms[1]))").first()
         if worst is None or worst <= tolerance:
-            return state.select("node", (F.col("x") / F.lit(total)).alias("score"))
+            return state.select("node", (F.col("terms")[0] / F.lit(total)).alias("score"))
 
 
 def _transitions(edges: DataFrame, damping: float) -> DataFrame:
@@ -130,6 +136,14 @@ def _transitions(edges: DataFrame, damping: float) -> DataFrame:
     return union_all(shares, nodes.selectExpr("node", "node AS target", "0D AS share", "true AS stays"))
 
 
+def _joiner(transitions: DataFrame, broadcast_limit: int) -> Callable[[DataFrame], DataFrame]:
+    """Joins nodes to their transitions. A graph that fits one partition is not shuffled between steps."""
+    if fits_broadcast(transitions, broadcast_limit):
+        return lambda state: state.coalesce(1).join(F.broadcast(transitions), "node")
+    sample = KeySample.of(transitions, ["node"])
+    return lambda state: salted_join(transitions, state, ["node"], spread_by=["target"], sample=sample)
+
+
 def _least_squares(products: np.ndarray) -> np.ndarray:
     """The weights with which all vectors but the last best reproduce the last, given their inner products."""
     lengths = np.sqrt(np.diag(products)[:-1])
@@ -138,5 +152,5 @@ def _least_squares(products: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(scaled, products[:-1, -1] / lengths, rcond=1e-14)[0] / lengths
 
 
-def _mixed(vectors: list[Column], weights: np.ndarray) -> Column:
-    return sum(vector * float(weight) for vector, weight in zip(vectors, weights))
+def _mixed(weights: list[float]) -> Column:
+    return dot_product(F.col("terms"), F.lit([float(weight) for weight in weights]))

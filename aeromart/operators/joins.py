@@ -16,6 +16,11 @@ BROADCAST_LIMIT_BYTES = 8 << 20
 _NUMBERS_PER_ARRAY = 4096
 
 
+def fits_broadcast(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether the rows, measured as JSON, take at most `limit_bytes`."""
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= limit_bytes
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -45,13 +50,17 @@ def salted_join(
 
 
 def lookup_join(
-    left: DataFrame, codes: DataFrame, keys: Sequence[str], limit_bytes: int = BROADCAST_LIMIT_BYTES
+    left: DataFrame,
+    codes: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: Sequence[str] = ("record_id",),
+    limit_bytes: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
     """Left join to a code list, which is broadcast if it measures at most `limit_bytes` and salted otherwise."""
-    size = codes.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= limit_bytes:
+    if fits_broadcast(codes, limit_bytes):
         return left.join(F.broadcast(codes), list(keys), "left")
-    return salted_join(left, codes, keys, "left")
+    return salted_join(left, codes, keys, "left", spread_by=spread_by)
 
 
 def asof_join(
@@ -85,6 +94,12 @@ def asof_join(
     return matched.select(*left.columns, F.when(close_enough, F.col("match")).alias("match"))
 
 
+def line_up(key: str, *summaries: DataFrame) -> DataFrame:
+    """A full outer join, in one shuffle, of tables that each have at most one row per key. Null is a key too."""
+    stacked = union_all(*summaries)
+    return stacked.groupBy(key).agg(*(F.max(name).alias(name) for name in stacked.columns if name != key))
+
+
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """One copy of each row per number from `first` to `last`, without ever holding a long range in memory."""
     starts = rows.where(first <= last).withColumn(name, F.explode(F.sequence(first, last, F.lit(_NUMBERS_PER_ARRAY))))

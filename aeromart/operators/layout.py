@@ -32,6 +32,11 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.columns.items()))
 
 
+def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column behind an `explode`, so that Spark does not copy its expression into later filters."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty table that the optimizer recognises as such, so that joins with it disappear from plans."""
     nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())

@@ -6,9 +6,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def cross_products(values: Sequence[Column]) -> Column:
-    """An aggregate that gives the lower triangle of the matrix of summed products, as an array of rows."""
-    return F.array(*(F.array(*(F.sum(a * b) for b in values[: i + 1])) for i, a in enumerate(values)))
+def dot_product(one: Column, other: Column) -> Column:
+    """The sum of the products of two arrays' elements."""
+    return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
+def cross_products(values: Sequence[str]) -> Column:
+    """An aggregate of SQL expressions: the lower triangle of the matrix of their summed products, row by row."""
+    rows = (", ".join(f"sum(({a}) * ({b}))" for b in values[: i + 1]) for i, a in enumerate(values))
+    return F.array(*(F.expr(f"array({row})") for row in rows))
 
 
 def product_matrix(triangle: Sequence[Sequence[float | None]]) -> list[list[float]]:

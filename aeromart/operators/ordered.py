@@ -7,6 +7,7 @@ are combined. A row's slice is a function of its own values, so a retried task c
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -64,8 +65,8 @@ def with_running(
     if group and not cut_count:
         return _within(rows, group, order, columns)
     slice_key = [*group, "_slice"]
-    slice_of_row = _count_at_most(cuts, cut_count, F.struct(*group, *order))
-    within = _within(rows.withColumn("_slice", slice_of_row), slice_key, order, columns)
+    sliced = partial(_with_slice, position=F.struct(*group, *order), cuts=cuts, cut_count=cut_count)
+    within = _within(sliced(rows), slice_key, order, columns)
     if not cut_count:
         return within.drop("_slice")
 
@@ -75,7 +76,8 @@ def with_running(
         hot_rows = rows.alias("member").join(hot, same_key("member", "hot", group), "left_semi")
     # One row per slice of a hot group, so the sample's fixed size bounds this broadcast.
     beyond = (
-        hot_rows.groupBy(*group, slice_of_row.alias("_slice"))
+        sliced(hot_rows)
+        .groupBy(*slice_key)
         .agg(*(c.summarize(c.value, F.struct(*order)).alias(name) for name, c in columns.items()))
         .withColumns({name: c.fold(F.col(name)).over(_frame(c, group, ["_slice"])) for name, c in columns.items()})
     )
@@ -114,11 +116,11 @@ def _frame(column: Running, partition: Sequence[str], order: Sequence[str]) -> W
     return Window.partitionBy(*partition).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _count_at_most(sorted_values: Column, length: int, value: Column) -> Column:
-    """How many entries of a sorted array are at most `value`, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(length, 1).bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: found + F.when(F.get(sorted_values, found + stride - 1) <= value, stride).otherwise(0),
-    )
+def _with_slice(rows: DataFrame, position: Column, cuts: Column, cut_count: int) -> DataFrame:
+    """Add the number of cuts at or before each row's position: a binary search, unrolled so that it is compiled."""
+    found = F.lit(0)
+    for bit in reversed(range(max(cut_count, 1).bit_length())):
+        further = found + (1 << bit)
+        rows = rows.withColumn("_slice", F.when(F.get(cuts, further - 1) <= position, further).otherwise(found))
+        found = F.col("_slice")
+    return rows

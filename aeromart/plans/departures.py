@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.capacity import cabin_seats, capacity_bucket, seat_number
-from aeromart.functions.text import filled, known
+from aeromart.functions.text import blank_to_null, filled, known
 from aeromart.operators.dedupe import keep_last
+from aeromart.operators.layout import with_computed_once
 from aeromart.operators.ordered import with_row_number
 from aeromart.rules import CABIN_SEATS, CANCELLED, DEPARTURE_KEY
 from aeromart.sources.scratch import materialize
@@ -15,7 +16,8 @@ from aeromart.sources.scratch import materialize
 
 def latest_reports(flights: DataFrame) -> DataFrame:
     """One row per departure, as last reported. Reports that name no flight or time describe no departure."""
-    return keep_last(flights.where(filled("flight_id") & known("scheduled_departure")), DEPARTURE_KEY)
+    timed = with_computed_once(flights, "scheduled_departure", F.col("scheduled_departure"))
+    return keep_last(timed.where(filled("flight_id") & known("scheduled_departure")), DEPARTURE_KEY)
 
 
 def is_flown() -> Column:
@@ -78,3 +80,12 @@ def load_factors(bookings: DataFrame, departures: DataFrame, seats: Mapping[str,
     cabins = offered.join(taken, cabin, "left").fillna(0, ["seated", "total_fare"])
     load_factor = (F.col("seated") / F.col("seats")).alias("load_factor")
     return cabins.select(*DEPARTURE_KEY, "travel_class", "airline", "seats", "seated", load_factor, "total_fare")
+
+
+def meal_orders(bookings: DataFrame, departures: DataFrame) -> DataFrame:
+    """The meals for each cabin of each departure, seated as by `assign_seats`; no preference is a null one."""
+    meal = blank_to_null(F.col("meal_preference")).alias("meal_preference")
+    queue = cabin_queue(bookings, "meal_preference")
+    wanted = queue.groupBy("flight_id", "departure_nbr", "travel_class", meal).count()
+    flown = wanted.join(timetable(departures.where(is_flown())), ["flight_id", "departure_nbr"])
+    return flown.select(*DEPARTURE_KEY, "travel_class", "meal_preference", F.col("count").alias("meals"))

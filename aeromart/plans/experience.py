@@ -109,7 +109,11 @@ def airline_ranking(bookings: DataFrame, flights: DataFrame) -> DataFrame:
     per_flight = (
         bookings.where(known(OVERALL))
         .groupBy("flight_id", "load_nbr")
-        .agg(F.count("*").alias("rated"), F.sum(OVERALL).alias("score"), F.count_if(F.col(OVERALL) == POOR).alias("poor"))
+        .agg(
+            F.count("*").alias("rated"),
+            F.sum(OVERALL).alias("score"),
+            F.count_if(F.col(OVERALL) == POOR).alias("poor"),
+        )
     )
     responses = F.sum("rated")
     per_airline = (
@@ -157,7 +161,8 @@ def correlations(bookings: DataFrame) -> DataFrame:
         F.try_divide(spread(x, y), F.sqrt(spread(x, x) * spread(y, y))).alias("correlation"),
     )
     first, second = (F.get(F.lit(list(names)), "pos") for names in zip(*aspect_pairs))
-    return measured.select("travel_class", first.alias("aspect_a"), second.alias("aspect_b"), "responses", "correlation")
+    named = measured.withColumns({"aspect_a": first, "aspect_b": second})
+    return named.select("travel_class", "aspect_a", "aspect_b", "responses", "correlation")
 
 
 def complaint_sets(bookings: DataFrame, min_percent: int = 1) -> DataFrame:

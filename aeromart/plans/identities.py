@@ -23,7 +23,8 @@ def resolve(bookings: DataFrame) -> DataFrame:
     )
     variants = connected_components(_typo_links(spellings))
     sizes = variants.groupBy("root").agg((F.count("*") + 1).alias("spellings"))
-    persons = salted_join(variants, sizes, ["root"], spread_by=["node"]).unionByName(sizes.withColumn("node", F.col("root")))
+    roots = sizes.withColumn("node", F.col("root"))
+    persons = salted_join(variants, sizes, ["root"], spread_by=["node"]).unionByName(roots)
     return spellings.join(persons, "node", "left").select(
         *TRAVELLER_KEY,
         "bookings",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions.text import filled
 from aeromart.operators.graphs import hop_counts, page_rank
-from aeromart.operators.layout import union_all
+from aeromart.operators.joins import line_up
 from aeromart.plans.departures import is_flown
 from aeromart.rules import ROUTE
 from aeromart.sources.scratch import materialize
@@ -25,9 +25,9 @@ def fewest_legs(departures: DataFrame) -> DataFrame:
 def hub_ranks(departures: DataFrame) -> DataFrame:
     """Each airport's traffic and its PageRank in the network, with routes weighted by their departures."""
     edges = materialize(routes(departures))
-    figures = union_all(
-        edges.selectExpr("source AS airport_code", "weight AS departures"),
-        edges.selectExpr("target AS airport_code", "weight AS arrivals"),
+    return line_up(
+        "airport_code",
+        edges.groupBy("source").sum("weight").toDF("airport_code", "departures"),
+        edges.groupBy("target").sum("weight").toDF("airport_code", "arrivals"),
         page_rank(edges).toDF("airport_code", "hub_score"),
-    )
-    return figures.groupBy("airport_code").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in figures.columns[1:]))
+    ).fillna(0)

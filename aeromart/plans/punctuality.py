@@ -64,7 +64,8 @@ def worst_routes(departures: DataFrame, top: int = 10, min_departures: int = 20)
         .withColumn("disrupted_share", F.col("disrupted") / F.col("departures"))
     )
     order = [F.desc("disrupted_share"), F.desc("departures"), *ROUTE]
-    return top_per_key(routes, ["airline"], order, top, "route_rank").select("airline", "route_rank", *routes.columns[1:])
+    ranked = top_per_key(routes, ["airline"], order, top, "route_rank")
+    return ranked.select("airline", "route_rank", *ROUTE, "departures", "disrupted", "disrupted_share")
 
 
 def daily_statuses(departures: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def peak_hours(departures: DataFrame) -> DataFrame:
     )
 
 
-def knock_on_chains(departures: DataFrame, turnaround_minutes: int = 180) -> DataFrame:
+def knock_on_chains(departures: DataFrame, max_wait_minutes: int = 180) -> DataFrame:
     """Each delayed departure with the delayed arrival that it waited for and the delay that started the chain.
 
     The feed names no aircraft, so the inbound flight is taken to be the airline's last delayed arrival there.
@@ -148,7 +149,7 @@ def knock_on_chains(departures: DataFrame, turnaround_minutes: int = 180) -> Dat
     )
     inbound = keep_first(inbound.where(filled(*stand)), [*stand, "scheduled_arrival"])
     links = (
-        asof_join(waiting, inbound, stand, "scheduled_departure", "scheduled_arrival", within_minutes=turnaround_minutes)
+        asof_join(waiting, inbound, stand, "scheduled_departure", "scheduled_arrival", within_minutes=max_wait_minutes)
         .where(known("match"))
         .selectExpr("record_id AS node", "match.record_id AS parent", "match.delay_code AS label")
     )

@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.parsing import parse_timestamp
-from aeromart.functions.text import encode_labels, filled
+from aeromart.functions.text import encode_labels, filled, known
 from aeromart.functions.times import MINUTES_PER_DAY, minutes_between
 from aeromart.operators.joins import salted_join
 from aeromart.operators.layout import union_all
-from aeromart.rules import BOOKING_KEY, CABIN_SEATS, FEEDBACK_COLUMNS, FEEDBACK_SCALE, ROUTE
+from aeromart.operators.ordered import last_before, with_running
+from aeromart.rules import BOOKING_KEY, CABIN_SEATS, DEPARTURE_KEY, FEEDBACK_COLUMNS, FEEDBACK_SCALE, ROUTE
 from aeromart.schemas import PASSENGERS, Feed
+from aeromart.sources.scratch import materialize
 
 DURATION_TOLERANCE_MINUTES = 2.5
 
@@ -123,6 +125,20 @@ def lateness(records: DataFrame, feed: Feed, time_field: str) -> DataFrame:
     )
 
 
+def status_corrections(feed: DataFrame) -> DataFrame:
+    """Changes of status between consecutive reports on a departure, with the minutes for which the old one stood."""
+    timed = feed.withColumn("scheduled_departure", parse_timestamp(F.col("scheduled_departure")))
+    reports = materialize(timed.select(*DEPARTURE_KEY, "record_id", "received_at", "airline", "status"))
+    reports = reports.where(filled("flight_id") & known("scheduled_departure"))
+    paired = with_running(reports, DEPARTURE_KEY, ["record_id"], old=last_before(F.struct("status", "received_at")))
+    stood = minutes_between(F.col("old.received_at"), F.col("received_at"))
+    return (
+        paired.where(known("old") & ~F.col("status").eqNullSafe(F.col("old.status")))
+        .groupBy("airline", F.col("old.status").alias("from_status"), F.col("status").alias("to_status"))
+        .agg(F.count("*").alias("corrections"), F.avg(stood).alias("mean_minutes"), F.max(stood).alias("max_minutes"))
+    )
+
+
 def _unresolved(check_name: str, records: DataFrame, column: str, defined: DataFrame) -> DataFrame:
     used = (
         records.where(filled(column))

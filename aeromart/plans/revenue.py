@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.text import filled
-from aeromart.operators.layout import union_all
+from aeromart.operators.joins import line_up
 from aeromart.plans.departures import flight_attributes
 from aeromart.plans.experience import fact_copies, weighted_mean
 from aeromart.rules import CANCELLED, DELAYED, ROUTE
@@ -42,7 +42,8 @@ def scorecard(fact: DataFrame, dim_flight: DataFrame, dim_operations: DataFrame)
     A flight number has many rows in all three tables, so each is aggregated alone; joining them would multiply rows.
     """
     copies, flight_id, status = fact_copies(fact), F.col("flight_id_txt").alias("flight_id"), F.col("status_txt")
-    figures = union_all(
+    figures = line_up(
+        "flight_id",
         fact.groupBy("flight_id").agg(
             F.sum(copies).alias("fact_rows"),
             F.sum(F.col("total_fare_amount") * copies).alias("total_fare"),
@@ -55,6 +56,5 @@ def scorecard(fact: DataFrame, dim_flight: DataFrame, dim_operations: DataFrame)
         ),
         dim_operations.groupBy(flight_id).agg(F.count("*").alias("operations")),
     )
-    measures = figures.columns[1:]
-    merged = figures.where(filled("flight_id")).groupBy("flight_id").agg(*(F.max(name).alias(name) for name in measures))
-    return merged.fillna(0, [name for name in measures if name != "mean_overall"])
+    totals = [name for name in figures.columns if name not in ("flight_id", "mean_overall")]
+    return figures.where(filled("flight_id")).fillna(0, totals)

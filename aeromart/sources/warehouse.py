@@ -8,21 +8,24 @@ are never disturbed, and repeating a finished load does nothing. A table takes o
 import logging
 import time
 from dataclasses import dataclass
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.functions.times import utc_now
 from aeromart.operators.dedupe import keep_last, same_key
-from aeromart.operators.layout import conform, no_rows
+from aeromart.operators.layout import Load, conform, no_rows
 from aeromart.schemas import Table
-from aeromart.sources.folders import find
+from aeromart.sources.folders import find, make_folder
 from aeromart.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
+_TIME_IN_PATHS = "%Y%m%dT%H%M%S.%f"
 
 
 class _Folder(NamedTuple):
@@ -43,6 +46,18 @@ class Warehouse:
         """The warehouse in `root`, or an empty one in scratch space for a trial run."""
         return cls(spark, root.rstrip("/") if root else scratch_path(spark, "warehouse"))
 
+    def remember(self, name: str, value: str) -> str:
+        """The value that was first given for a name, by this run or an earlier one."""
+        folder = f"{self.root}/_remembered/{name}"
+        if not find(self.spark, folder, "*"):
+            make_folder(self.spark, f"{folder}/{value}")
+        return find(self.spark, folder, "*")[0].rpartition("/")[2]
+
+    def begin(self, load_nbr: int = 1) -> Load:
+        """A load with the time of its first start, so that a restart stamps the remaining tables alike."""
+        started = self.remember(f"load_{load_nbr}_started", utc_now().strftime(_TIME_IN_PATHS))
+        return Load(load_nbr, datetime.strptime(started, _TIME_IN_PATHS))
+
     def loads(self, table: Table) -> list[int]:
         """The numbers of a table's finished loads, ascending."""
         return sorted({folder.load for folder in self._folders(table)})
@@ -56,8 +71,11 @@ class Warehouse:
 
         In a table with a key, the rows replace those of earlier loads, or remove them where `withdrawn` is true.
         """
-        if load in self.loads(table):
+        stored = self.loads(table)
+        if load in stored:
             log.info("Load %s of %s is already stored", load, table.name)
+        elif stored and load < stored[-1]:
+            raise ValueError(f"Load {load} cannot be added to {table.name}, which already has load {stored[-1]}")
         else:
             self._write(table, rows, load, _CHANGES, withdrawn)
         return self.read_load(table, load)

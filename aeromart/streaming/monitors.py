@@ -46,7 +46,8 @@ FEEDBACK_ALERTS = Table(
 )
 DISRUPTION_EVENTS = Table(
     "disruption_events",
-    {"record_id": "bigint", "is_flight": "boolean", "time": "timestamp_ntz"} | text("flight_id", "airport_code", "status"),
+    {"record_id": "bigint", "is_flight": "boolean", "time": "timestamp_ntz"}
+    | text("flight_id", "airport_code", "status"),
 )
 DISRUPTED_FLIGHT_OPERATIONS = Table(
     "disrupted_flight_operations",
@@ -83,7 +84,8 @@ def count_hourly_operations(warehouse: Warehouse, inbox: str, every: str | None
 
     Records have to arrive in `received_at` order. No timely record can then fall behind the watermark.
     """
-    records = watch_feed(warehouse.spark, inbox, OPERATIONS).withColumn("time", parse_timestamp(F.col("operation_time")))
+    records = watch_feed(warehouse.spark, inbox, OPERATIONS)
+    records = records.withColumn("time", parse_timestamp(F.col("operation_time")))
     timely = (
         records.where(_is_timely())
         .select("airport_code", "operation_id", as_instant(hour_start(F.col("time"))).alias("hour"))
@@ -137,7 +139,8 @@ def explain_disruptions(warehouse: Warehouse, inbox: str, every: str | None = No
     spark, place = warehouse.spark, ["flight_id", "airport_code"]
     reports = watch_feed(spark, inbox, FLIGHTS).where(is_disrupted()).withColumn("is_flight", F.lit(True))
     reports = reports.withColumnsRenamed({"source_airport_code": "airport_code", "scheduled_departure": "time"})
-    work = watch_feed(spark, inbox, OPERATIONS).withColumns({"is_flight": F.lit(False), "time": F.col("operation_time")})
+    work = watch_feed(spark, inbox, OPERATIONS).withColumn("is_flight", F.lit(False))
+    work = work.withColumnRenamed("operation_time", "time")
     events = union_all(reports, work).withColumn("time", parse_timestamp(F.col("time")))
     events = events.where(_is_timely() & filled(*place)).select(*DISRUPTION_EVENTS.columns)
 

@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aeromart.schemas import Feed, Table
 from aeromart.session import side_by_side
-from aeromart.sources.folders import find, make_folder
 from aeromart.sources.replay import instalments
+from aeromart.sources.scratch import scratch_scope
 from aeromart.sources.warehouse import Warehouse
 
 REPLAY_INSTALMENTS = 3
@@ -38,16 +38,17 @@ def start(
 
     The query runs at the interval `every`, such as "1 minute". Without one it handles what has arrived and ends.
     """
-    spark, folder = warehouse.spark, f"{warehouse.root}/_streams/{table.name}"
-    if not find(spark, folder, "first_load=*"):
-        make_folder(spark, f"{folder}/first_load={warehouse.next_load(table)}")
-    checkpoint = find(spark, folder, "first_load=*")[0]
-    first_load = int(checkpoint.rpartition("=")[2])
+    first_load = int(warehouse.remember(f"{table.name}_first_streamed_load", str(warehouse.next_load(table))))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            store(batch, first_load + batch_id)
+
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", f"{warehouse.root}/_streams/{table.name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(lambda batch, batch_id: store(batch, first_load + batch_id))
+        .foreachBatch(handle)
         .start()
     )
 

@@ -31,7 +31,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Duser.timezone=Europe/Berlin -Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": "-Duser.timezone=Europe/Berlin",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(folder / "catalog"),

@@ -82,7 +82,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
 
 
 class _Awkward(random.Random):
-    NAMES = ["Ann", "ann", " Ann ", "Anne", "Anna", "Hanna", "Hannah", "Zoë", "Zoë", "Zoe", "ΟΔΟΣ", "οδος"]
+    NAMES = ["Ann", "ann", " Ann ", "Anne", "Anna", "Hanna", "Hannah", "Zoë", "Zoe\u0308", "Zoe", "ΟΔΟΣ", "οδος"]
     NAMES += ["İpek", "ipek", "𝒜b", "ｚb", 'O"Neil, Jr', "two\nlines", "A", " "]
     NUMBERS = ["0", "-5.5", "+7", " 8.25 ", "1e2", ".5", "5.", "NaN", "1,000", "2d", "1e999", "٣", "7\n", "\t7", " "]
     DATES = ["2023-02-29", "2024-02-29", "1990-1-5", "0000-01-01", "0001-01-01", "1582-10-10", " 1990-01-01", "junk"]
@@ -197,7 +197,7 @@ class _Awkward(random.Random):
         def text(row: dict) -> str:
             line = csv_line((row[name] for name in feed.fields), quote_all=self.random() < 0.2)
             corrupted = [f"{line},", f'{line},"x"y', f'"{line}', f'{line},"open', line.rpartition(",")[0], " ", '""']
-            return self.mostly(line, [*corrupted, "﻿" + ",".join(feed.fields)], 0.1) or ""
+            return self.mostly(line, [*corrupted, "\ufeff" + ",".join(feed.fields)], 0.1) or ""
 
         # The last file has lost its header and some of its positions.
         files = {"b.csv": (0, 1), "B 1+1%.csv": (0, 1), "_é/10.csv": (0, 1), "007": (0, 1), "c.csv": (2, 3)}

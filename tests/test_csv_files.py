@@ -58,8 +58,8 @@ def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path):
 
 
 def test_a_file_replayed_in_parts_keeps_its_records_and_their_numbers(spark, tmp_path):
-    texts = ["header", *(f'﻿D{n},"a\nb"' if n % 5 else "" for n in range(1, 120))]
-    deliver_csv(archive(spark, DELAYS, *texts), DELAYS, str(tmp_path), "\r\n", records_per_part=9)
+    texts = ["header", *(f'\ufeffD{n},"a\nb"' if n % 5 else "" for n in range(1, 120))]
+    deliver_csv(archive(spark, DELAYS, *texts), DELAYS, str(tmp_path), "\r\n", part_size=9)
     records = read_records(spark, str(tmp_path), "\r\n")
     assert column(records, "record_text") == texts[1:]
     assert column(records, "record_no") == list(range(1, 120))
@@ -98,7 +98,7 @@ def test_a_booking_delivered_again_is_not_staged_again(spark, warehouse):
 
 def test_exported_values_survive_spark_and_the_csv_module(spark, tmp_path):
     table = Table("sample", {"a": "string", "n": "double", "day": "date", "time": "timestamp_ntz", "b": "string"})
-    dice, letters = random.Random(0), 'a 𝒜,"\n\r\t\\#﻿\x00'
+    dice, letters = random.Random(0), 'a 𝒜,"\n\r\t\\#\ufeff\x00'
     constants = {"day": date(1900, 1, 1), "time": datetime(2024, 3, 10, 2, 30, 0, 123456)}
     rows = [
         {"a": hostile_text(dice, letters) or None, "n": dice.random() * 10.0**n, **constants}

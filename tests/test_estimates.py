@@ -26,7 +26,8 @@ def close_to(exact: int):
 
 
 def exact_travellers(folder: str, first_load: int, last_load: int) -> int:
-    return duck(folder, f"SELECT {TRAVELLERS} FROM {NAMED} AND load_nbr BETWEEN {first_load} AND {last_load}")[0][0].as_py()
+    counted = duck(folder, f"SELECT {TRAVELLERS} FROM {NAMED} AND load_nbr BETWEEN {first_load} AND {last_load}")
+    return counted[0][0].as_py()
 
 
 def test_travellers_per_flight(spark, folder):

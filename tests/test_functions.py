@@ -49,7 +49,8 @@ def test_dates_may_have_another_pattern(spark):
 
 def test_numbers_must_be_finite_decimals(spark):
     readable = {"2.5": 2.5, "1e2": 100.0, ".75": 0.75, "-2": -2.0, "+3.": 3.0, " 4E-1 ": 0.4}
-    unreadable = nulls("abc", "NaN", "Infinity", "1,000", "2d", "2f", "0x1p3", "1e999", ".", "1e", " ", "\t1", "1\n", "٣")
+    unreadable = nulls("abc", "NaN", "Infinity", "1,000", "2d", "2f", "0x1p3", "1e999", ".", "1e", "٣")
+    unreadable |= nulls(" ", "\t1", "1\n")
     assert_maps(spark, parsing.parse_number, readable | unreadable)
 
 
@@ -102,7 +103,8 @@ def test_a_cabin_fills_before_the_next_departure_is_used(spark):
 
 
 def test_time_arithmetic_ignores_clock_changes(spark):
-    skipped, repeated, early = datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 30), datetime(1969, 12, 31, 23, 59)
+    skipped, repeated = datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 30)
+    early = datetime(1969, 12, 31, 23, 59)
     moments = (skipped, repeated, early)
     since = times.time_literal(datetime(2024, 3, 10))
     assert_maps(spark, times.hour_start, {time: time.replace(minute=0) for time in moments}, "timestamp_ntz")

@@ -10,7 +10,7 @@ from tests.comparing import assert_same_rows, rows_of, stated
 
 
 def frame(spark, rows, *names):
-    return spark.createDataFrame(pa.table([pa.array([row[i] for row in rows], "int64") for i in range(len(names))], names))
+    return spark.createDataFrame(pa.table([pa.array(values, "int64") for values in zip(*rows)], names))
 
 
 def exact_page_rank(edges) -> dict:
@@ -35,7 +35,8 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     path = random.Random(0).sample(range(60), 60)
     edges = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 400)), (2000, 2000), (path[1], path[0])]
     expected = dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 400), 999], 100)
-    assert sorted(map(tuple, graphs.connected_components(frame(spark, edges, "a", "b")).collect())) == sorted(expected.items())
+    components = graphs.connected_components(frame(spark, edges, "a", "b"))
+    assert sorted(map(tuple, components.collect())) == sorted(expected.items())
 
 
 def test_hop_counts_equal_floyd_warshall(spark):
@@ -49,6 +50,12 @@ def test_hop_counts_equal_floyd_warshall(spark):
     assert sorted(map(tuple, graphs.hop_counts(frame(spark, edges, "source", "target")).collect())) == expected
 
 
+def test_page_rank_without_broadcasting(spark):
+    edges = [edge for leaf in range(1, 80) for edge in ((0, leaf, leaf), (leaf, 0, 1))] + [(0, 99, 50)]
+    scores = dict(graphs.page_rank(frame(spark, edges, "source", "target", "weight"), broadcast_limit=0).collect())
+    assert scores == pytest.approx(exact_page_rank(edges), rel=1e-7)
+
+
 def test_page_rank_converges_on_cycles_tails_and_dead_ends(spark):
     edges = [(n, n + 1, 1 + n % 3) for n in range(20)] + [(20, 19, 1), (5, 30, 2)] + [(n, 0, 1) for n in range(40, 99)]
     scores = dict(graphs.page_rank(frame(spark, edges, "source", "target", "weight")).collect())
@@ -64,4 +71,5 @@ def test_hub_ranks_equal_the_exact_solution(spark, data, dataset_name):
     def traffic(code: str, end: int) -> int:
         return sum(route[2] for route in routes if route[end] == code)
 
-    assert_same_rows(airports, [{"airport_code": c, "departures": traffic(c, 0), "arrivals": traffic(c, 1)} for c in exact])
+    expected = [{"airport_code": code, "departures": traffic(code, 0), "arrivals": traffic(code, 1)} for code in exact]
+    assert_same_rows(airports, expected)

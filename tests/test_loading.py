@@ -29,7 +29,7 @@ from tests.stopping import stopped_before
 
 def write_delivery(folder, *bookings: dict) -> str:
     for feed in FEEDS:
-        rows = records(feed, *(bookings if feed is PASSENGERS else [{}]))
+        rows = records(feed, *(bookings if feed is PASSENGERS else [{"delay_code": "D01"}]))
         lines = [",".join(feed.fields), *(csv_line(row[name] for name in feed.fields) for row in rows)]
         (folder / feed.name).mkdir(parents=True)
         (folder / feed.name / "delivery.csv").write_text("\n".join(lines) + "\n")
@@ -48,9 +48,11 @@ def test_two_deliveries_with_a_stop_and_a_rerun(spark, warehouse, tmp_path, caps
     passengers = warehouse.read(DIM_PASSENGER).select("passenger_sk", "first_name_txt", "etl_load_nbr").collect()
     assert sorted(map(tuple, passengers)) == [(1, "Ada", 1), (2, "Two\nLines", 1), (3, "New", 2)]
     assert column(warehouse.read(FACT), "etl_load_nbr", "passenger_sk") == [1, 1, 2]
+    first_start = warehouse.read_load(PASSENGERS.staged, 2).first().received_at
+    assert warehouse.read_load(FACT, 2).first().etl_loaded_date == first_start
     assert column(warehouse.read(PASSENGERS_QUARANTINE), "dob") == ["junk"]
     shown = capsys.readouterr().out.replace(" ", "")
-    assert "|fact|3|300.0|6|" in shown and "|dim_flight|3|" in shown and "|dim_date|366|" in shown
+    assert {"|fact|3|300.0|6|", "|dim_flight|3|NULL|NULL|", "|dim_date|366|NULL|NULL|"} <= set(shown.split())
 
     main(["run", "route_revenue", "--data", warehouse.root, "--output", str(tmp_path / "report")])
     assert {row.total_fare for row in spark.read.parquet(str(tmp_path / "report")).collect()} == {300.0}
@@ -138,7 +140,7 @@ def test_calendar_years_are_added_once(warehouse):
 
 @pytest.mark.parametrize(
     "year, error",
-    [(None, ValueError), (0, ValueError), (10_000, ValueError), ("2024", TypeError), (2024.0, TypeError), (True, TypeError)],
+    [*((year, ValueError) for year in (None, 0, 10_000)), *((year, TypeError) for year in ("2024", 2024.0, True))],
 )
 def test_a_bad_year_is_refused_before_anything_is_written(warehouse, year, error):
     with pytest.raises(error):

@@ -85,7 +85,8 @@ def test_running_values_do_not_depend_on_the_sample(spark, group, sample):
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_row_numbers_are_gapless_however_the_input_is_split(spark, partitions):
     rows = frame(spark, skewed_rows(900)).repartition(partitions)
-    assert column(ordered.with_row_number(rows, [], ["record_id"], "n", start=2**40), "n") == [*range(2**40, 2**40 + 900)]
+    numbered = ordered.with_row_number(rows, [], ["record_id"], "n", start=2**40)
+    assert column(numbered, "n") == list(range(2**40, 2**40 + 900))
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -115,7 +116,8 @@ def test_a_code_list_over_the_limit_is_salted_instead_of_broadcast(spark):
 def test_asof_join_finds_the_nearest_row_within_reach(spark, forward):
     left, right = skewed_rows(500), one_per_key_and_time(skewed_rows(60, seed=1))
     left[0]["time"] = right[0]["time"] = None
-    result = asof_join(frame(spark, left), frame(spark, right), ["key"], "time", "time", forward=forward, within_minutes=9)
+    sides = frame(spark, left), frame(spark, right)
+    result = asof_join(*sides, ["key"], "time", "time", forward=forward, within_minutes=9)
 
     def nearest(row: dict) -> dict | None:
         by_time = {other["time"]: other for other in right if other["key"] == row["key"] and row["key"] is not None}
@@ -134,7 +136,8 @@ def test_queues_equal_serving_one_request_after_the_other(spark):
 
     room, expected = Counter({offer["record_id"]: offer["value"] or 0 for offer in offers}), {}
     for request in in_order(requests):
-        usable = (o["record_id"] for o in in_order(offers) if o["key"] == request["key"] and o["time"] >= request["time"])
+        in_lane = (offer for offer in in_order(offers) if offer["key"] == request["key"])
+        usable = (offer["record_id"] for offer in in_lane if offer["time"] >= request["time"])
         expected[request["record_id"]] = taken = next((offer for offer in usable if room[offer] > 0), None)
         room[taken] -= 1
     assert None in expected.values() and len(set(expected.values())) > 20
@@ -146,7 +149,8 @@ def test_sliding_windows_reach_across_midnight(spark, start, end):
     rows = one_per_key_and_time(skewed_rows(300))
 
     def near(row: dict) -> int:
-        return sum(o["key"] == row["key"] and start <= (o["time"] - row["time"]).total_seconds() / 60 <= end for o in rows)
+        gaps = ((other["time"] - row["time"]).total_seconds() / 60 for other in rows if other["key"] == row["key"])
+        return sum(start <= gap <= end for gap in gaps)
 
     result = over_minutes(frame(spark, rows), ["key"], "time", start, end, near=F.count("*"))
     assert_same_rows(rows_of(result), [row | {"near": near(row)} for row in rows])
@@ -155,14 +159,16 @@ def test_sliding_windows_reach_across_midnight(spark, start, end):
 def test_order_statistics_are_exact(spark):
     rows = [row | {"value": row["record_id"] % 701} for row in skewed_rows(900)]
     ranked = quantiles.with_ranks(frame(spark, rows).groupBy("key", "value").count(), ["key"], "value")
-    for key, median, p90 in ranked.groupBy("key").agg(quantiles.median("value"), quantiles.percentile("value", 90)).collect():
+    measured = ranked.groupBy("key").agg(quantiles.median("value"), quantiles.percentile("value", 90))
+    for key, median, p90 in measured.collect():
         values = sorted(row["value"] for row in rows if row["key"] == key)
         assert (median, p90) == (statistics.median(values), values[-(-9 * len(values) // 10) - 1])
 
 
 def test_null_keys_are_keys_like_any_other(spark):
     keys = [None, "", "a", None, "", "b"]
-    batch = frame(spark, [{"record_id": 9 - i, "key": key} for i, key in enumerate(keys)], "record_id bigint, key string")
+    rows = [{"record_id": 9 - i, "key": key} for i, key in enumerate(keys)]
+    batch = frame(spark, rows, "record_id bigint, key string")
     assert column(keep_first(batch, ["key"]), "record_id") == [4, 5, 6, 7]
     assert column(new_rows(batch, batch.where("key IS NULL OR key = 'a'"), ["key"]), "key") == ["b", ""]
 

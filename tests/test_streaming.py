@@ -72,7 +72,8 @@ def test_feedback_alerts(interrupted_run, assert_holds):
 
 
 def test_disruptions_with_either_side_first(interrupted_run, assert_holds):
-    interrupted_run(monitors.explain_disruptions, [FLIGHTS, OPERATIONS], F.hash("record_id"), monitors.DISRUPTION_EVENTS)
+    any_order = F.hash("record_id")
+    interrupted_run(monitors.explain_disruptions, [FLIGHTS, OPERATIONS], any_order, monitors.DISRUPTION_EVENTS)
     assert_holds(monitors.DISRUPTED_FLIGHT_OPERATIONS, "stream_disrupted_flight_operations")
 
 

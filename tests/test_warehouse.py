@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from aeromart.schemas import Table
+from aeromart.session import side_by_side
 from aeromart.sources import scratch
-from aeromart.sources.database import Database
+from aeromart.sources.database import Database, embedded_database
+from aeromart.sources.folders import exists
 from tests.comparing import column
 
 NUMBERS = Table("numbers", {"id": "bigint", "label": "string"})
@@ -29,6 +31,12 @@ def test_a_load_is_stored_once_with_columns_matched_by_name(spark, warehouse):
     assert warehouse.highest(NUMBERS, "id", before=2) == 1
 
 
+def test_a_load_cannot_be_slipped_in_before_a_later_one(spark, warehouse):
+    warehouse.append(NUMBERS, numbers(spark, 0, 2), 5)
+    with pytest.raises(ValueError, match="already has load 5"):
+        warehouse.append(NUMBERS, numbers(spark, 2, 4), 4)
+
+
 def test_a_failed_load_leaves_nothing_visible_and_can_be_repeated(spark, warehouse):
     with pytest.raises(Exception, match="lost"):
         warehouse.append(NUMBERS, failing(numbers(spark, 0, 9)))
@@ -67,17 +75,31 @@ def test_scratch_tables_lie_in_the_configured_checkpoint_folder(spark):
     assert all(path.startswith(folder) for path in scratch.materialize(numbers(spark, 0, 3)).inputFiles())
 
 
+def test_a_scope_frees_its_own_scratch_tables_and_no_others(spark):
+    lasting = scratch.materialize(numbers(spark, 0, 3))
+    with scratch.scratch_scope(spark):
+        (passing,) = side_by_side(spark, lambda: scratch.materialize(lasting))
+        assert passing.count() == 3
+    assert not any(exists(spark, path) for path in passing.inputFiles())
+    assert lasting.count() == 3
+
+
 def test_a_cluster_gets_neither_a_local_folder_nor_an_embedded_database():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(cluster)
-    with pytest.raises(RuntimeError, match="JDBC address"):
-        Database.embedded(cluster)
+    with pytest.raises(RuntimeError, match="JDBC address"), embedded_database(cluster):
+        pass
+
+
+@pytest.fixture
+def database(spark):
+    with embedded_database(spark) as embedded:
+        yield embedded
 
 
-def test_database_appends_are_all_or_nothing(spark, monkeypatch):
-    database = Database.embedded(spark)
+def test_database_appends_are_all_or_nothing(spark, database, monkeypatch):
     database.append(NUMBERS, numbers(spark, 0, 3, "𝒜" * 40_000))
     with pytest.raises(Exception, match="lost"):
         database.append(NUMBERS, failing(numbers(spark, 3, 9)))
