@@ -79,6 +79,6 @@ def _arrival_time() -> Column:
 
 
 def _backfill(spark: SparkSession, data_dir: str, feeds: list[Feed], order: Column, starter: Starter) -> Warehouse:
-    warehouse, inbox = Warehouse.at(spark), scratch_path(spark, "inbox")
-    replay({feed: read_feed(spark, data_dir, feed) for feed in feeds}, order, inbox, lambda: starter(warehouse, inbox))
+    warehouse, records = Warehouse.at(spark), {feed: read_feed(spark, data_dir, feed) for feed in feeds}
+    replay(records, order, warehouse, starter)
     return warehouse

@@ -47,7 +47,8 @@ def newest_load(feed: DataFrame) -> int:
 
 def stage_new_bookings(warehouse: Warehouse, records: DataFrame, load_nbr: int, order: list[str]) -> DataFrame:
     """Stage the first of these feed records for each booking that no earlier load had, and return them."""
-    fresh = new_rows(records, warehouse.read(PASSENGERS.staged, before=load_nbr), BOOKING_KEY, order)
+    earlier = warehouse.read(PASSENGERS.staged, before=load_nbr)
+    fresh = new_rows(records, earlier, BOOKING_KEY, order, batch_size=records.count())
     return warehouse.append(PASSENGERS.staged, fresh.withColumns(dict.fromkeys(FILE_POSITION, F.lit(None))), load_nbr)
 
 

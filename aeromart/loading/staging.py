@@ -30,7 +30,8 @@ def stage_delivery(
     accepted = accepted_records(checked, feed, strict)
     if feed.key:
         earlier = warehouse.read(feed.staged, before=load.number)
-        accepted = new_rows(accepted, earlier if history is None else union_all(earlier, history), feed.key)
+        known = earlier if history is None else union_all(earlier, history)
+        accepted = new_rows(accepted, known, feed.key, batch_size=records.count())
     arrival = {
         "record_id": F.col("record_id") + warehouse.highest(feed.staged, "record_id", before=load.number),
         "load_nbr": F.lit(load.number),

@@ -51,6 +51,6 @@ def _cluster(distinct: DataFrame, segments: int) -> KMeansModel:
     for seed in count():
         start = "random" if seed else "k-means||"
         kmeans = KMeans(k=segments, weightCol="weight", predictionCol="segment", initMode=start, seed=seed)
-        model = kmeans.setTol(0.005).setMaxIter(200).fit(distinct)
+        model = kmeans.setTol(0.001).setMaxIter(200).fit(distinct)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             return model

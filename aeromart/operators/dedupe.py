@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_HASHES = 1_000_000
+
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """The first `n` rows of each key, numbered from 1 in the column `rank`."""
@@ -33,8 +35,20 @@ def same_key(left: str, right: str, keys: Sequence[str]) -> Column:
 
 
 def new_rows(
-    batch: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str] = ("record_id",)
+    batch: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = ("record_id",),
+    batch_size: int | None = None,
 ) -> DataFrame:
-    """The earliest row of each key in `batch` that `stored` does not hold yet."""
-    seen = stored.select(*keys).distinct().alias("seen")
-    return keep_first(batch, keys, order).alias("batch").join(seen, same_key("batch", "seen", keys), "left_anti")
+    """The earliest row of each key in `batch` that `stored` does not hold yet.
+
+    If `batch_size`, an upper bound of its rows, is small, the batch's key hashes filter `stored` as it is scanned.
+    A small load then does not shuffle years of history.
+    """
+    seen = stored.select(*keys)
+    if batch_size is not None and batch_size <= MAX_BROADCAST_HASHES:
+        hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
+        seen = seen.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    earliest = keep_first(batch, keys, order).alias("batch")
+    return earliest.join(seen.distinct().alias("seen"), same_key("batch", "seen", keys), "left_anti")

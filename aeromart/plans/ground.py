@@ -31,11 +31,15 @@ def distinct_operations(operations: DataFrame) -> DataFrame:
 
 def summary(dim_operations: DataFrame) -> DataFrame:
     """Operations, distinct flights and distinct phone numbers by airport and type, with every subtotal."""
-    axes = ["airport_code_txt", "operation_type_txt"]
+    axes, counted = ["airport_code_txt", "operation_type_txt"], ["flight_id_txt", "operator_contact_txt"]
     level = F.get(F.lit(["airport_type", "airport", "type", "all"]), F.grouping_id().cast("int"))
-    totals = dim_operations.cube(*axes).agg(
+    # Counting each flight and each phone number per cell first leaves few rows for the cube to multiply.
+    cells = dim_operations.groupingSets([[*axes, name] for name in counted], *axes, *counted).agg(
+        F.when(F.grouping("flight_id_txt") == 0, F.count("*")).alias("operations")
+    )
+    totals = cells.cube(*axes).agg(
         level.alias("level"),
-        F.count("*").alias("operations"),
+        F.sum("operations").alias("operations"),
         F.count_distinct(blank_to_null(F.col("flight_id_txt"))).alias("flights"),
         F.count_distinct("operator_contact_txt").alias("contacts"),
     )

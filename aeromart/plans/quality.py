@@ -19,24 +19,23 @@ DURATION_TOLERANCE_MINUTES = 2.5
 def discarded_repeats(feed: DataFrame) -> DataFrame:
     """Each booking record that repeats an earlier one, with the fields in which it differs from the kept record."""
     compared = [name for name in PASSENGERS.fields if name not in BOOKING_KEY]
-    first_ids = feed.groupBy(*BOOKING_KEY).agg(F.min("record_id").alias("record_id"), F.count("*").alias("records"))
     # As JSON the key is one value that is never null, yet tells null from empty text.
-    keyed = feed.withColumn("booking", F.to_json(F.array(*BOOKING_KEY)))
-    kept = keyed.join(first_ids.where(F.col("records") > 1), "record_id", "left_semi").select(
-        "booking", F.struct("record_id", "load_nbr", *compared).alias("kept")
-    )
+    booking = F.to_json(F.array(*BOOKING_KEY))
+    groups = feed.groupBy(*BOOKING_KEY).agg(F.min("record_id").alias("first_id"), F.count("*").alias("records"))
+    repeated = groups.where("records > 1").select(booking.alias("booking"), "first_id")
+    members = salted_join(feed.withColumn("booking", booking), repeated, ["booking"])
+    members = materialize(members.select("first_id", "record_id", "load_nbr", "flight_id", *compared))
+
+    is_kept = F.col("record_id") == F.col("first_id")
+    kept = members.where(is_kept).select("first_id", F.struct("load_nbr", *compared).alias("kept"))
     differences = (F.when(~F.col(name).eqNullSafe(F.col(f"kept.{name}")), name) for name in compared)
-    return (
-        salted_join(keyed, kept, ["booking"])
-        .where(F.col("record_id") != F.col("kept.record_id"))
-        .select(
-            "record_id",
-            "load_nbr",
-            "flight_id",
-            F.col("kept.record_id").alias("kept_record_id"),
-            F.col("kept.load_nbr").alias("kept_load_nbr"),
-            F.concat_ws(",", *differences).alias("changed_fields"),
-        )
+    return salted_join(members.where(~is_kept), kept, ["first_id"]).select(
+        "record_id",
+        "load_nbr",
+        "flight_id",
+        F.col("first_id").alias("kept_record_id"),
+        F.col("kept.load_nbr").alias("kept_load_nbr"),
+        F.concat_ws(",", *differences).alias("changed_fields"),
     )
 
 

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -26,6 +28,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def derived_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster that differs in some settings. The given session is left as it is."""
+    derived = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - derived.conf.getAll.items():
+        # Spark refuses to set what belongs to the whole application; the new session shares that anyway.
+        with suppress(AnalysisException):
+            derived.conf.set(name, value)
+    return derived
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Submit independent actions at once so that they share the cluster, and return their results in order.
 

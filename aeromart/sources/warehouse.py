@@ -90,7 +90,8 @@ class Warehouse:
         """Store the table's present content in one folder, so that readers can skip all loads up to now."""
         folders = self._folders(table)
         if folders and folders[-1].kind != _SNAPSHOT:
-            self._write(table, self.read(table), folders[-1].load, _SNAPSHOT)
+            newest = folders[-1].load
+            self._write(table, self.read(table, before=newest + 1), newest, _SNAPSHOT)
 
     def read(self, table: Table, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """A table's rows, now or as they were `before` a load; a table without loads is empty.

@@ -21,6 +21,7 @@ from aeromart.streaming.runner import start, start_upserts, watch_feed
 
 # A record is timely if it arrives after its event, and at most this much later.
 TIMELY_HOURS = 24
+RESEND_SALTS = 1024
 PREPARATION_MINUTES = 180
 ALERT_WINDOW = "7 days"
 ALERT_MIN_RESPONSES = 5
@@ -88,11 +89,19 @@ def count_hourly_operations(warehouse: Warehouse, inbox: str, every: str | None
     records = records.withColumn("time", parse_timestamp(F.col("operation_time")))
     timely = (
         records.where(_is_timely())
-        .select("airport_code", "operation_id", as_instant(hour_start(F.col("time"))).alias("hour"))
+        .select("record_id", "airport_code", "operation_id", as_instant(hour_start(F.col("time"))).alias("hour"))
         .withWatermark("hour", f"{TIMELY_HOURS + 2} hours")
     )
     sightings = timely.withColumns({"records": F.lit(1), "operations": (~filled("operation_id")).cast("int")})
-    first_sightings = timely.where(filled("operation_id")).dropDuplicates().withColumn("operations", F.lit(1))
+    operation = ["airport_code", "hour", "operation_id"]
+    # Streams do not drop duplicates before the shuffle, so a flood of resends is first thinned out under a salt.
+    first_sightings = (
+        timely.where(filled("operation_id"))
+        .select(*operation, F.pmod(F.xxhash64("record_id"), F.lit(RESEND_SALTS)).alias("salt"))
+        .dropDuplicates()
+        .dropDuplicates(operation)
+        .withColumn("operations", F.lit(1))
+    )
     hourly = (
         union_all(sightings, first_sightings)
         .groupBy("airport_code", "hour")

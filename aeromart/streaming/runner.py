@@ -10,13 +10,15 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from aeromart.operators.layout import union_all
 from aeromart.schemas import Feed, Table
-from aeromart.session import side_by_side
+from aeromart.session import derived_session, side_by_side
 from aeromart.sources.replay import instalments
-from aeromart.sources.scratch import scratch_scope
+from aeromart.sources.scratch import scratch_path, scratch_scope
 from aeromart.sources.warehouse import Warehouse
 
 REPLAY_INSTALMENTS = 3
+MIN_RECORDS_PER_PARTITION = 20_000
 
 # Starts the queries that keep some tables of a warehouse current from an inbox folder.
 Starter = Callable[[Warehouse, str], list[StreamingQuery]]
@@ -79,19 +81,24 @@ def finish(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-def replay(
-    records: Mapping[Feed, DataFrame],
-    order: Column,
-    inbox: str,
-    start_queries: Callable[[], Iterable[StreamingQuery]],
-    count: int = REPLAY_INSTALMENTS,
-) -> None:
-    """Deliver archived records to an inbox in instalments, resuming the queries from their checkpoints for each."""
-    tables = list(records.values())
+def replay(records: Mapping[Feed, DataFrame], order: Column, warehouse: Warehouse, starter: Starter) -> None:
+    """Deliver archived records to a new inbox in instalments, resuming the queries from their checkpoints for each."""
+    spark, tables = warehouse.spark, list(records.values())
+    inbox = scratch_path(spark, "inbox")
+    streamed = Warehouse(_sized_session(spark, union_all(*tables).count()), warehouse.root)
 
     def deliver(feed: Feed, due: Column) -> None:
         records[feed].where(due).write.mode("append").parquet(f"{inbox}/{feed.name}")
 
-    for due in instalments(tables, order, count):
-        side_by_side(tables[0].sparkSession, *(partial(deliver, feed, due) for feed in records))
-        finish(start_queries())
+    for due in instalments(tables, order, REPLAY_INSTALMENTS):
+        side_by_side(spark, *(partial(deliver, feed, due) for feed in records))
+        finish(starter(streamed, inbox))
+
+
+def _sized_session(spark: SparkSession, records: int) -> SparkSession:
+    """Spark never merges small partitions of stream state, so a replay of known size uses no more than it can fill."""
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 + records // MIN_RECORDS_PER_PARTITION)
+    return derived_session(
+        spark,
+        {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.streaming.noDataMicroBatches.enabled": "false"},
+    )

@@ -170,7 +170,9 @@ def test_null_keys_are_keys_like_any_other(spark):
     rows = [{"record_id": 9 - i, "key": key} for i, key in enumerate(keys)]
     batch = frame(spark, rows, "record_id bigint, key string")
     assert column(keep_first(batch, ["key"]), "record_id") == [4, 5, 6, 7]
-    assert column(new_rows(batch, batch.where("key IS NULL OR key = 'a'"), ["key"]), "key") == ["b", ""]
+    stored = batch.where("key IS NULL OR key = 'a'")
+    for batch_size in (None, len(rows)):
+        assert column(new_rows(batch, stored, ["key"], batch_size=batch_size), "key") == ["b", ""]
 
 
 def test_ranges_may_be_long_or_empty(spark):
