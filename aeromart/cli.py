@@ -85,8 +85,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _jobs(_: argparse.Namespace) -> None:
     """List the jobs."""
-    for name, job in all_jobs().items():
-        print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}" for name, job in all_jobs().items()))
 
 
 def _run(options: argparse.Namespace) -> None:

@@ -7,7 +7,6 @@ are combined. A row's slice is a function of its own values, so a retried task c
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -61,19 +60,17 @@ def with_running(
     group and order columns, `rows` itself is sampled and should be stored.
     """
     sample = sample or KeySample.of(rows, [*group, *order])
-    cuts, cut_count = sample.cut_points(rows, group, order)
-    if group and not cut_count:
+    hot = sample.hot_groups(rows, group)
+    if group and hot is None:
         return _within(rows, group, order, columns)
-    slice_key = [*group, "_slice"]
-    sliced = partial(_with_slice, position=F.struct(*group, *order), cuts=cuts, cut_count=cut_count)
+    sliced, slice_key = sample.slicer(rows, group, order), [*group, "_slice"]
     within = _within(sliced(rows), slice_key, order, columns)
-    if not cut_count:
+    if hot is None:
         return within.drop("_slice")
 
-    hot_rows = rows
+    hot_rows = rows.alias("member")
     if group:
-        hot = F.broadcast(sample.hot_groups(rows, group)).alias("hot")
-        hot_rows = rows.alias("member").join(hot, same_key("member", "hot", group), "left_semi")
+        hot_rows = hot_rows.join(F.broadcast(hot).alias("hot"), same_key("member", "hot", group), "left_semi")
     # One row per slice of a hot group, so the sample's fixed size bounds this broadcast.
     beyond = (
         sliced(hot_rows)
@@ -114,13 +111,3 @@ def _frame(column: Running, partition: Sequence[str], order: Sequence[str]) -> W
     # Spark evaluates frames that end at "unbounded following" in quadratic time, so looking ahead reverses the sort.
     direction = F.desc if column.looks_ahead else F.asc
     return Window.partitionBy(*partition).orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _with_slice(rows: DataFrame, position: Column, cuts: Column, cut_count: int) -> DataFrame:
-    """Add the number of cuts at or before each row's position: a binary search, unrolled so that it is compiled."""
-    found = F.lit(0)
-    for bit in reversed(range(max(cut_count, 1).bit_length())):
-        further = found + (1 << bit)
-        rows = rows.withColumn("_slice", F.when(F.get(cuts, further - 1) <= position, further).otherwise(found))
-        found = F.col("_slice")
-    return rows

@@ -6,13 +6,15 @@ spread: whatever the sample holds, the operators that use it return the same row
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.operators.layout import constant_rows, small_table
+from aeromart.sources.scratch import materialize
 
 # A slice is the share of a hot group that one task gets. It is never made smaller than this setting says.
 MIN_SLICE_ROWS_SETTING = "spark.aeromart.minSliceRows"
@@ -21,6 +23,9 @@ SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
 SAMPLED_PER_SLICE = 16
 
+_EVERY_SLICE = slice(SAMPLED_PER_SLICE, None, SAMPLED_PER_SLICE)
+_MAX_CONSTANT_CUTS = 64
+
 
 @dataclass(frozen=True)
 class KeySample:
@@ -49,15 +54,31 @@ class KeySample:
         sizes = [(*key, len(members) // SAMPLED_PER_SLICE) for key, members in self._hot(group)]
         return small_table(table.sparkSession, sizes, _types(table, group) | {"_slices": "int"}) if sizes else None
 
-    def cut_points(self, table: DataFrame, group: Sequence[str], order: Sequence[str]) -> tuple[Column, int]:
-        """A sorted constant array, and its length, of the (group, order) values at which new slices begin."""
-        columns = [*group, *order]
-        cuts = []
-        for _, members in self._hot(group):
-            members.sort(key=lambda row: [(name in row, row.get(name)) for name in order])
-            cuts += members[SAMPLED_PER_SLICE::SAMPLED_PER_SLICE]
-        points = constant_rows(([row.get(name) for name in columns] for row in cuts), _types(table, columns))
-        return F.sort_array(points), len(cuts)
+    def slicer(self, table: DataFrame, group: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+        """A function that adds `_slice`, a number that rises in steps along the sort order of each hot group.
+
+        A row looks itself up among the sampled cuts by binary search. Large constants slow planning down, so only
+        the main cuts are one; the finer cuts between them come from a broadcast table.
+        """
+        layout = _types(table, [*group, *order])
+        cuts = [row for _, members in self._hot(group) for row in _sorted(members, layout)[_EVERY_SLICE]]
+        cuts = [[row.get(name) for name in layout] for row in _sorted(cuts, layout)]
+        stride, position = len(cuts) // _MAX_CONSTANT_CUTS + 1, F.struct(*layout)
+        main = F.sort_array(constant_rows(cuts[stride - 1 :: stride], layout))
+        by_main_cuts = partial(_count_at_most, name="_slice", values=main, length=len(cuts) // stride, limit=position)
+        if stride == 1:
+            return by_main_cuts
+
+        between = [(*cut, i // stride) for i, cut in enumerate(cuts)]
+        fine = small_table(table.sparkSession, between, layout | {"_slice": "int"})
+        fine = materialize(fine.groupBy("_slice").agg(F.sort_array(F.collect_list(position)).alias("_cuts")))
+
+        def by_all_cuts(rows: DataFrame) -> DataFrame:
+            paged = by_main_cuts(rows).join(F.broadcast(fine), "_slice", "left")
+            counted = _count_at_most(paged, "_fine", F.col("_cuts"), stride, position)
+            return counted.select(*rows.columns, (F.col("_slice") * stride + F.col("_fine")).alias("_slice"))
+
+        return by_all_cuts
 
     def _hot(self, group: Sequence[str]) -> list[tuple[tuple, list[dict]]]:
         members = defaultdict(list)
@@ -73,3 +94,17 @@ NO_HOT_GROUPS = KeySample()
 def _types(table: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     types = dict(table.dtypes)
     return {name: types[name] for name in columns}
+
+
+def _sorted(rows: list[dict], columns: Iterable[str]) -> list[dict]:
+    return sorted(rows, key=lambda row: [(row.get(name) is not None, row.get(name)) for name in columns])
+
+
+def _count_at_most(rows: DataFrame, name: str, values: Column, length: int, limit: Column) -> DataFrame:
+    """Add how many entries of a sorted array are at most `limit`. The search is unrolled so that it is compiled."""
+    found = F.lit(0)
+    for bit in reversed(range(max(length, 1).bit_length())):
+        further = found + (1 << bit)
+        rows = rows.withColumn(name, F.when(F.get(values, further - 1) <= limit, further).otherwise(found))
+        found = F.col(name)
+    return rows

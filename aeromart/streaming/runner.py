@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aeromart.operators.layout import union_all
 from aeromart.schemas import Feed, Table
 from aeromart.session import derived_session, side_by_side
+from aeromart.sources.folders import make_folder
 from aeromart.sources.replay import instalments
 from aeromart.sources.scratch import scratch_path, scratch_scope
 from aeromart.sources.warehouse import Warehouse
@@ -26,7 +27,9 @@ Starter = Callable[[Warehouse, str], list[StreamingQuery]]
 
 def watch_feed(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
     """The records of the Parquet files that appear in the feed's folder of an inbox."""
-    return spark.readStream.schema(feed.received.ddl).parquet(f"{inbox}/{feed.name}")
+    folder = f"{inbox}/{feed.name}"
+    make_folder(spark, folder)
+    return spark.readStream.schema(feed.received.ddl).parquet(folder)
 
 
 def start(

@@ -46,10 +46,11 @@ def one_per_key_and_time(rows: list[dict]) -> list[dict]:
 
 
 MISLEADING = KeySample([{"key": key, "record_id": -i} for key in ("k1", "absent") for i in range(100)])
+DENSE = KeySample([row | {"time": row["time"].isoformat()} for row in skewed_rows(20_000)])
 
 
 @pytest.mark.parametrize("group", [["key"], []])
-@pytest.mark.parametrize("sample", [None, NO_HOT_GROUPS, MISLEADING], ids=["sampled", "unsplit", "misled"])
+@pytest.mark.parametrize("sample", [None, NO_HOT_GROUPS, MISLEADING, DENSE], ids=["own", "none", "misleading", "dense"])
 def test_running_values_do_not_depend_on_the_sample(spark, group, sample):
     rows, value = skewed_rows(700), F.col("value")
     result = ordered.with_running(
