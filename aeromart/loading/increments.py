@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from aeromart.loading.star import load_passengers, type_staged_bookings
 from aeromart.operators.dedupe import new_rows
-from aeromart.operators.layout import Load, with_audit
+from aeromart.operators.layout import Load
 from aeromart.plans import departures, facts, sketches, travellers
 from aeromart.rules import BOOKING_KEY, DEPARTURE_KEY, TRAVELLER_KEY
 from aeromart.schemas import (
@@ -19,7 +19,6 @@ from aeromart.schemas import (
     counts,
     text,
 )
-from aeromart.sources.scratch import materialize
 from aeromart.sources.warehouse import Warehouse
 
 DEPARTURES = Table("departures", FLIGHTS_TYPED.columns, key=DEPARTURE_KEY)
@@ -100,12 +99,11 @@ def refresh_fact(warehouse: Warehouse, flights: DataFrame, load: Load) -> DataFr
     Unlike the append-only fact, this one lets old bookings gain pairs and lose seats.
     """
     bookings, passengers = (warehouse.read(t, before=load.number + 1) for t in (PASSENGERS_TYPED, DIM_PASSENGER))
-    allocation = facts.allocate(bookings, flights, passengers)
-    changes = facts.changed_pairs(allocation, passengers, warehouse.read(CURRENT_FACT))
-    rows = with_audit(facts.with_fact_names(changes), load).withColumnRenamed("record_id", "booking_record_id")
-    rows = materialize(rows.select(*CURRENT_FACT.columns, "change"))
-    warehouse.append(CURRENT_FACT, rows, warehouse.next_load(CURRENT_FACT), withdrawn=F.col("change") == "delete")
-    return rows
+    changes = facts.fact_changes(bookings, flights, passengers, warehouse.read(CURRENT_FACT), load)
+    version = warehouse.next_load(CURRENT_FACT)
+    inserted = warehouse.append(CURRENT_FACT, changes, version, withdrawn=F.col("change") == "delete")
+    deleted = warehouse.read_withdrawn(CURRENT_FACT, version)
+    return inserted.withColumn("change", F.lit("insert")).unionByName(deleted.withColumn("change", F.lit("delete")))
 
 
 def sketch_new_loads(warehouse: Warehouse, feed: DataFrame) -> DataFrame:

@@ -17,7 +17,11 @@ from aeromart.operators.skew import KeySample
 
 @dataclass(frozen=True)
 class Running:
-    """A value folded over the rows of a group on one side of the current row, which is itself left out."""
+    """A value folded over the rows of a group on one side of the current row, which is itself left out.
+
+    `fold` is the window function. `summarize(value, position)` is the aggregate that stands for a whole slice, and
+    `combine(near, far)` joins the result within the row's slice to that of the slices beyond it.
+    """
 
     value: Column
     fold: Callable[[Column], Column]

@@ -55,7 +55,7 @@ def monthly_reasons(departures: DataFrame, delays: DataFrame) -> DataFrame:
 
 
 def worst_routes(departures: DataFrame, top: int = 10, min_departures: int = 20) -> DataFrame:
-    """Each airline's `top` routes by share of disrupted departures, among those flown often enough to judge."""
+    """Each airline's `top` routes by share of disrupted departures, among those with `min_departures` or more."""
     routes = (
         departures.where(filled("airline", *ROUTE))
         .groupBy("airline", *ROUTE)

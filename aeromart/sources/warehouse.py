@@ -110,8 +110,11 @@ class Warehouse:
 
     def read_load(self, table: Table, load: int) -> DataFrame:
         """The rows that one load added or replaced."""
-        folders = [folder for folder in self._folders(table) if (folder.load, folder.kind) == (load, _CHANGES)]
-        return self._visible(table, self._scan(table, folders))
+        return self._visible(table, self._scan_load(table, load))
+
+    def read_withdrawn(self, table: Table, load: int) -> DataFrame:
+        """The rows that one load removed from a table with a key."""
+        return self._scan_load(table, load).where("_withdrawn").select(*table.columns)
 
     def highest(self, table: Table, column: str, before: int) -> int:
         """The highest id that the loads before the given one have used, or 0."""
@@ -143,6 +146,9 @@ class Warehouse:
             return self.spark.read.schema(layout.ddl).parquet(*(folder.path for folder in folders))
         return no_rows(self.spark, layout)
 
+    def _scan_load(self, table: Table, load: int) -> DataFrame:
+        return self._scan(table, [f for f in self._folders(table) if (f.load, f.kind) == (load, _CHANGES)])
+
     @staticmethod
     def _visible(table: Table, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("_withdrawn")).select(*table.columns) if table.key else rows

@@ -57,12 +57,12 @@ def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path):
     assert dict(checked.select("record_no", "reason").collect()) == expected
 
 
-def test_a_file_replayed_in_parts_keeps_its_records_and_their_numbers(spark, tmp_path):
-    texts = ["header", *(f'\ufeffD{n},"a\nb"' if n % 5 else "" for n in range(1, 120))]
-    deliver_csv(archive(spark, DELAYS, *texts), DELAYS, str(tmp_path), "\r\n", part_size=9)
+def test_a_file_replayed_in_parts_keeps_its_records_and_their_numbers(spark, tmp_path, tiny_splits):
+    texts = ["header", *(f'\ufeffD{n},"a\nb"' if n % 5 else "" for n in range(1, 9000))]
+    deliver_csv(archive(spark, DELAYS, *texts), DELAYS, str(tmp_path), "\r\n", part_size=701)
     records = read_records(spark, str(tmp_path), "\r\n")
     assert column(records, "record_text") == texts[1:]
-    assert column(records, "record_no") == list(range(1, 120))
+    assert column(records, "record_no") == list(range(1, 9000))
 
 
 @pytest.mark.parametrize(
