@@ -13,6 +13,7 @@ from aeromart.functions.times import epoch_minutes
 from aeromart.jobs import inputs
 from aeromart.operators.layout import union_all
 from aeromart.plans.reconciliation import file_totals
+from aeromart.rules import OVERALL
 from aeromart.schemas import DIM_FLIGHT, FEEDS, FLIGHTS, OPERATIONS, PASSENGERS, PASSENGERS_TYPED, Feed
 from aeromart.session import side_by_side
 from aeromart.sources.feeds import read_archived_delivery, read_feed
@@ -64,7 +65,9 @@ def stream_hourly_operations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_poor_feedback_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep alerts for the flights and weeks with five or more overall ratings, at least 40% of them poor."""
-    warehouse = _backfill(spark, data_dir, [PASSENGERS], _arrival_time(), monitors.raise_feedback_alerts)
+    warehouse = Warehouse.at(spark)
+    ratings = read_feed(spark, data_dir, PASSENGERS).select("received_at", "flight_id", OVERALL)
+    replay({PASSENGERS: ratings}, _arrival_time(), warehouse, monitors.raise_feedback_alerts)
     return warehouse.read(monitors.FEEDBACK_ALERTS)
 
 

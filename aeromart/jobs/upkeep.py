@@ -1,7 +1,7 @@
 """Tables that change with every load.
 
-The load-by-load jobs first catch up on all loads before the newest in one pass, which does nothing if the warehouse
-has them, and then apply the newest load to what is stored.
+The load-by-load jobs first catch up on all loads before the newest in one pass, which changes nothing if the
+warehouse has them, and then apply the newest load to what is stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession

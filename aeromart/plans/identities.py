@@ -51,13 +51,14 @@ def _typo_links(spellings: DataFrame) -> DataFrame:
 
     gap, name = F.col("gap"), F.col("name")
     before, after = F.floor(gap / 2).cast("int"), F.ceil(gap / 2).cast("int")
-    form = F.to_json(F.array("block", F.left(name, before), F.substr(name, after + 1)))
+    form = [F.col("block"), F.left(name, before), F.substr(name, after + 1)]
     gapped = names.withColumn("gap", F.explode(F.sequence(F.lit(0), 2 * F.length(name))))
-    forms = materialize(gapped.select("node", F.sha2(form, 256).alias("form")))
-    return _sharing(forms, "form").select("node", "lowest").toDF("a", "b")
+    # A 128-bit fingerprint stands for each form, so a long name does not cost its length squared in the shuffle.
+    forms = materialize(gapped.select("node", F.xxhash64(*form).alias("high"), F.xxhash64(*form[::-1]).alias("low")))
+    return _sharing(forms, "high", "low").select("node", "lowest").toDF("a", "b")
 
 
-def _sharing(rows: DataFrame, column: str) -> DataFrame:
-    """The stored rows that share their value of a column with another row, with the `lowest` node among them."""
-    shared = rows.groupBy(column).agg(F.min("node").alias("lowest"), F.count("*").alias("rows")).where("rows > 1")
-    return salted_join(rows, shared.drop("rows"), [column], spread_by=["node"])
+def _sharing(rows: DataFrame, *key: str) -> DataFrame:
+    """The stored rows that share their key with another row, with the `lowest` node among them."""
+    shared = rows.groupBy(*key).agg(F.min("node").alias("lowest"), F.count("*").alias("rows")).where("rows > 1")
+    return salted_join(rows, shared.drop("rows"), key, spread_by=["node"])
