@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -32,6 +32,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. It is an error if one is there already."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def make_session_folder(spark: SparkSession, parent: str) -> str:
     """Create a new, uniquely named folder in `parent` that is removed when the application ends."""
     path = f"{parent.rstrip('/')}/aeromart-{uuid4().hex}"

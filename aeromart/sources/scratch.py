@@ -1,10 +1,10 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from pathlib import Path
 from uuid import uuid4
 
@@ -23,14 +23,15 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     return Path(tempfile.gettempdir()).as_uri()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts as long as the application, or the enclosing `scratch_scope`."""
-    return f"{_scope.get() or _session_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
+def scratch_path(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """An unused path that ends with the enclosing `scratch_scope` or, if `lasting` or in none, with the application."""
+    scope = None if lasting else _scope.get()
+    return f"{scope or _session_folder(spark, shared_folder(spark))}/{label}-{uuid4().hex}"
 
 
 @contextmanager
@@ -49,7 +50,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy is Parquet rather than an RDD checkpoint, so each later reader scans only the columns it needs.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "table")
+    return _store(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an operator on DataFrames so that its result is stored and all its other scratch tables are freed."""
+
+    @wraps(operator)
+    def tidy(rows: DataFrame, *args, **kwargs) -> DataFrame:
+        path = scratch_path(rows.sparkSession, "table")
+        with scratch_scope(rows.sparkSession):
+            return _store(operator(rows, *args, **kwargs), path)
+
+    return tidy
+
+
+def _store(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
