@@ -150,8 +150,9 @@ def in_format_of(body: Column, kind: Column, surrogate: Column) -> Column:
         digit = F.when(zero > 0, F.substring(F.lit(DIGITS), zero + new.try_cast("int") + 1, 1))
         return F.concat_ws("", place["gap"], F.coalesce(digit, F.when(old != F.lower(old), F.upper(new)), new))
 
+    name = F.when(body == F.upper(body), F.upper(surrogate)).otherwise(F.initcap(surrogate))
     return (
         F.when(kind == "secret", surrogate)
-        .when(kind.startswith("name"), F.when(body == F.upper(body), F.upper(surrogate)).otherwise(F.initcap(surrogate)))
+        .when(kind.startswith("name"), name)
         .otherwise(F.array_join(F.transform(places, styled), ""))
     )

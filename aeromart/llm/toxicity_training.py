@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +43,8 @@ class ToxicityTraining:
     max_examples: int = 50_000
     max_lexicon: int = 200_000
     prior: float = 1.0
-    min_log_odds: float = 3.5
-    min_likelihood_ratio: float = 8.0
+    min_log_odds: float = 3.0
+    min_likelihood_ratio: float = 10.0
 
 
 def fit_toxicity(
@@ -99,21 +100,26 @@ def _by_cell(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]
 def _count_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for cell, texts in _by_cell(batches):
         words = plain_words(texts)
-        tokens = np.column_stack([words.hashes, words.stems()])
-        present = [distinct(tokens[start:end].ravel()) for start, end in pairwise(words.bounds)]
-        hashes, counts = np.unique(np.concatenate(present), return_counts=True)
-        yield pa.record_batch({"hash": hashes.view(np.int64), "cell": np.full(len(hashes), cell), "count": counts})
+        codes, hashes = pd.factorize(words.hashes.view(np.int64))
+        stems = np.empty_like(hashes)
+        stems[codes] = words.stems().view(np.int64)
+        counts = np.bincount(np.concatenate([distinct(codes[start:end]) for start, end in pairwise(words.bounds)]))
+        yield pa.record_batch({"hash": hashes, "stem": stems, "cell": np.full(len(hashes), cell), "count": counts})
 
 
 def _count_tokens(examples: DataFrame, training: ToxicityTraining) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted hashes of tokens that lean toxic, their counts by (fold, token, label), and totals by (fold, label)."""
     cells = [f"cell_{cell}" for cell in range(2 * _FOLDS)]
     sums = (F.sum(F.when(F.col("cell") == i, F.col("count")).otherwise(0)).alias(name) for i, name in enumerate(cells))
-    partial_counts = examples.mapInArrow(_count_slices, "hash long, cell long, count long")
-    counts = materialize(partial_counts.groupBy("hash").agg(*sums))
-    totals = np.array(counts.agg(*(F.zeroifnull(F.sum(name)) for name in cells)).first()).reshape(_FOLDS, 2)
+    partial_counts = examples.mapInArrow(_count_slices, "hash long, stem long, cell long, count long")
+    words = materialize(partial_counts.groupBy("hash", "stem").agg(*sums))
+    totals = np.array(words.agg(*(F.zeroifnull(F.sum(name)) for name in cells)).first()).reshape(_FOLDS, 2)
 
     harmless, toxic = (F.expr(" + ".join(cells[label::2])) for label in (0, 1))
+    # A stem speaks for words that are not listed, so its most toxic word is no evidence for it.
+    strongest = F.max(F.struct(toxic, "hash", *cells))
+    stems = words.groupBy("stem").agg(*(F.sum(name) - strongest[name] for name in cells))
+    counts = words.drop("stem").union(stems)
     all_harmless, all_toxic = map(float, totals.sum(axis=0))
     leaning = counts.where((toxic > 1) & (toxic * all_harmless > 2 * harmless * all_toxic))
     table = leaning.orderBy(F.desc(toxic / (harmless + 1)), "hash").limit(training.max_lexicon).toArrow()
