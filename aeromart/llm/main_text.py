@@ -11,7 +11,9 @@ the markup itself declares to be such counts for the page's statistics but is ne
 """
 
 import re
+from collections import deque
 from collections.abc import Iterator
+from itertools import pairwise
 from math import e, log
 
 import pyarrow as pa
@@ -33,6 +35,10 @@ FURNITURE_WORDS = frozenset(
 # Elements that make up running text rather than the layout of a page.
 PROSE_TAGS = HEADINGS | frozenset("blockquote dl figure ol p pre table ul".split())
 
+_RUNNING_TEXT = PROSE_TAGS - HEADINGS | {None}
+_SINGLE_BLOCKS = HEADINGS | {None, "p", "li", "td", "th", "dd", "dt"}
+# Text of this length is more than a byline or a date.
+_PARAGRAPH_CHARS = 80
 # The share of the core's density sum that blocks beside it need in order to join it.
 _JOINING_SHARE = 0.2
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -77,12 +83,16 @@ def composite_density(node: Node, body: Node) -> float:
 
 class _Page:
     def __init__(self, nodes: list[Node]):
-        self._density = {node: composite_density(node, nodes[0]) for node in nodes}
+        self._body = nodes[0]
+        self._density = {node: composite_density(node, self._body) for node in nodes}
         self._children = _without_furniture(nodes)
         self._sums = {node: sum(map(self._density.get, children)) for node, children in self._children.items()}
+        headlines = (node for node in self._children if node.tag == "h1" and not node.link_chars)
+        self._headline = max(headlines, key=lambda node: node.chars, default=None)
+        self._above_headline = dict.fromkeys(_path_up(self._headline) if self._headline else ())
 
     def article_blocks(self) -> Iterator[str]:
-        path = _path_up(self._core())
+        path = _path_up(max(self._subtree(self._frame()), key=self._sums.get))
         if not self._sums[path[0]] and path[0].link_chars:
             return
         threshold = min(map(self._density.get, path))
@@ -93,69 +103,89 @@ class _Page:
                 yield node.text
             pending += [child for child in reversed(self._children[node]) if not self._is_link_list(child, threshold)]
 
-    def _core(self) -> Node:
-        """The subtree with the maximum sum. If that only frames a declared article, the maximum within the article."""
+    def _frame(self) -> Node:
+        """Where to look for the core, so that a long discussion cannot outweigh a short article.
+
+        That is the lowest element around the headline that is a declared article or holds running text. Failing that,
+        it is the best subtree of all or, if that has no running text of its own, a declared article within it.
+        """
+        paragraphs = 0
+        for inner, outer in pairwise(self._above_headline):
+            beside = (node for child in self._children[outer] if child is not inner for node in self._subtree(child))
+            paragraphs += sum(len(node.text) - node.link_chars >= _PARAGRAPH_CHARS for node in beside)
+            if _is_article(outer) or paragraphs > 1 and outer is not self._body:
+                return outer
         best = max(self._sums, key=self._sums.get)
-        if any(child.tag in PROSE_TAGS - HEADINGS or child.text for child in self._children[best]):
-            return best
-        below, declared = {best}, {}
-        for node, total in self._sums.items():
-            if node.parent in below:
-                below.add(node)
-                if node.parent in declared or _is_article(node) and 2 * node.link_chars < node.chars:
-                    declared[node] = total
-        return max(declared, key=declared.get, default=best)
+        declared = (node for node in self._subtree(best) if _is_article(node) and 2 * node.link_chars < node.chars)
+        return best if self._prose_sum(best) else max(declared, key=self._sums.get, default=best)
 
     def _grow(self, path: list[Node], threshold: float) -> list[Node]:
         """The subtrees that make up the article around the core, in page order."""
         if declared := next((node for node in path if node.tag == "article"), None):
             return [declared]
-        chosen, weight = path[:1], self._sums[path[0]]
-        for inner, outer in zip(path, path[1:]):
+        chosen, least = deque(path[:1]), _JOINING_SHARE * self._sums[path[0]]
+        for inner, outer in pairwise(path):
             if outer.tag in PROSE_TAGS - {"table"}:
-                chosen = [outer]
+                chosen = deque([outer])
                 continue
             siblings = self._children[outer]
             place = siblings.index(inner)
-            joins = [self._joins(node, inner, i < place, threshold, weight) for i, node in enumerate(siblings)]
-            beside = [(i, node) for i, node in enumerate(siblings) if joins[i]]
-            chosen = [node for i, node in beside if i < place] + chosen + [node for i, node in beside if i > place]
-        return chosen
-
-    def _joins(self, node: Node, inner: Node, is_above: bool, threshold: float, weight: float) -> bool:
-        """Whether a sibling of `inner`, which holds the core, continues the article or is its headline."""
-        if self._is_link_list(node, threshold):
+            for others, add in ((siblings[:place][::-1], chosen.appendleft), (siblings[place + 1 :], chosen.append)):
+                for node in others:
+                    if self._continues(node, inner, threshold, least):
+                        add(node)
+                    elif node in self._above_headline:
+                        add(self._headline)
+        return list(chosen)
+
+    def _continues(self, node: Node, inner: Node, threshold: float, least: float) -> bool:
+        """Whether a sibling of `inner`, which holds the core, belongs to the same text."""
+        is_prose, is_dense = node.tag in PROSE_TAGS or bool(node.text), self._density[node] >= threshold
+        if inner.tag in PROSE_TAGS and is_prose or node.tag == inner.tag == "section" and self._prose_sum(node):
+            return not self._is_link_list(node, threshold)
+        if inner in self._above_headline:
             return False
-        if node.tag in PROSE_TAGS or node.text:
-            is_headline = is_above and node.tag == "h1" and not node.link_chars
-            stands_loose = node.parent.tag == "body" and inner.tag not in PROSE_TAGS
-            return is_headline or inner.tag in PROSE_TAGS or not stands_loose and self._density[node] >= threshold
-        is_twin = (node.tag, node.attributes.get("class")) == (inner.tag, inner.attributes.get("class"))
-        return is_twin and self._density[node] >= threshold and self._sums[node] >= _JOINING_SHARE * weight
+        under_headline = node.parent in self._above_headline and node.parent is not self._body
+        is_twin = "class" in inner.attributes and node.attributes.get("class") == inner.attributes["class"]
+        if is_prose:
+            return under_headline and (is_dense or node.tag in HEADINGS)
+        return is_twin or under_headline and is_dense and self._prose_sum(node) >= least
+
+    def _prose_sum(self, node: Node) -> float:
+        return sum(self._density[child] for child in self._children[node] if child.tag in _RUNNING_TEXT)
 
     def _is_link_list(self, node: Node, threshold: float) -> bool:
-        is_prose = node.text or node.tag == "p" or node.tag in HEADINGS or node.tag in ("li", "td", "th", "dd", "dt")
-        mostly_links = 2 * node.link_chars > node.chars and node.link_tags > (2 if is_prose else 0)
+        mostly_links = 2 * node.link_chars > node.chars and node.link_tags > (2 if node.tag in _SINGLE_BLOCKS else 0)
         return mostly_links and self._density[node] < threshold
 
+    def _subtree(self, root: Node) -> Iterator[Node]:
+        pending = [root]
+        while pending:
+            yield (node := pending.pop())
+            pending += reversed(self._children[node])
+
 
 def _without_furniture(nodes: list[Node]) -> dict[Node, list[Node]]:
     """The children of every node, in page order, in the tree that is left without declared furniture."""
     # Layout classes such as "has-sidebar" and page-wide forms wrap the article, and must not take it with them.
-    wrappers, titled = set(), set()
+    body, wrappers, titled = nodes[0], set(), set()
     for node in reversed(nodes[1:]):
         if node.tag == "h1" or node in titled:
             titled.update((node, node.parent))
-        is_bulk = node.tag != "header" and 2 * (node.chars - node.link_chars) > nodes[0].chars - nodes[0].link_chars
+        is_bulk = node.tag != "header" and 2 * (node.chars - node.link_chars) > body.chars - body.link_chars
         if node in wrappers or node.tag == "main" or node in titled and (is_bulk or _is_article(node)):
             wrappers.update((node, node.parent))
-    children, in_article = {nodes[0]: []}, set()
+
+    children, in_main, in_story = {body: []}, set(), set()
     for node in nodes[1:]:
-        if node.parent not in children or not node.chars:
+        # By the HTML standard, an article within an article is a comment on it.
+        if node.parent not in children or not node.chars or node.tag == "article" and node.parent in in_story:
             continue
-        if node.parent in in_article or _is_article(node):
-            in_article.add(node)
-        if node in wrappers or node in in_article and node in titled or not _is_furniture(node):
+        if node.parent in in_main or _is_article(node):
+            in_main.add(node)
+        if node.parent in in_story or node.tag == "article" and node in titled:
+            in_story.add(node)
+        if node in wrappers or node in in_main and node in titled or not _is_furniture(node):
             children[node.parent].append(node)
             children[node] = []
     return children
