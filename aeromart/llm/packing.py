@@ -72,7 +72,7 @@ def pack(pieces: DataFrame, packing: Packing = Packing(), length_column: str = "
     partitioned. A row whose length is null, below 1 or above the capacity fits no sequence and gets nulls.
     """
     ship_library(pieces.sparkSession)
-    table = Carried(pieces)
+    table = Carried(pieces.drop("sequence_id", "offset"))
     rows = materialize(table.rows).withColumn("length", F.col(table.slot(length_column)).cast("long"))
     fits = F.zeroifnull("length").between(1, packing.capacity)
     done, rows = [rows.where(~fits)], rows.where(fits)
