@@ -68,14 +68,15 @@ def forecast_flight_bookings(spark: SparkSession, data_dir: str, warehouse_dir:
 def fill_missing_feedback(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give every booking all eight scores, estimating those without a valid answer and naming them in `estimated`.
 
-    A tenth of the bookings is kept out of the fit to measure its error; all bookings are filled.
+    A tenth of the bookings is kept out of a first fit to measure its error. The estimates come from all bookings.
     """
     answers = imputation.with_circumstances(inputs.bookings(spark, data_dir), inputs.departures(spark, data_dir))
     held_out = F.pmod(F.xxhash64("record_id"), F.lit(10)) == 0
     imputer = imputation.Imputer.fit(answers.where(~held_out))
     errors = training.errors(imputer.trial(answers.where(held_out)), "actual", "estimate", "baseline", squared=True)
     _record(Warehouse.at(spark, warehouse_dir), "feedback_imputation", errors)
-    return imputer.fill(answers).select("record_id", "flight_id", "travel_class", *ASPECTS, "estimated")
+    complete = imputation.Imputer(imputer.products + imputation.Imputer.fit(answers.where(held_out)).products)
+    return complete.fill(answers).select("record_id", "flight_id", "travel_class", *ASPECTS, "estimated")
 
 
 def _record(warehouse: Warehouse, name: str, errors: DataFrame, model: PipelineModel | None = None) -> None:

@@ -137,9 +137,9 @@ def _transitions(edges: DataFrame, damping: float) -> DataFrame:
 
 
 def _joiner(transitions: DataFrame, broadcast_limit: int) -> Callable[[DataFrame], DataFrame]:
-    """Joins nodes to their transitions. A graph that fits one partition is not shuffled between steps."""
+    """Joins nodes to their transitions, which are broadcast if they measure little."""
     if fits_broadcast(transitions, broadcast_limit):
-        return lambda state: state.coalesce(1).join(F.broadcast(transitions), "node")
+        return lambda state: state.join(F.broadcast(transitions), "node")
     sample = KeySample.of(transitions, ["node"])
     return lambda state: salted_join(transitions, state, ["node"], spread_by=["target"], sample=sample)
 

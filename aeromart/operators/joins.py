@@ -101,7 +101,11 @@ def line_up(key: str, *summaries: DataFrame) -> DataFrame:
 
 
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
-    """One copy of each row per number from `first` to `last`, without ever holding a long range in memory."""
+    """One copy of each row per number from `first` to `last`, without ever holding a long range in memory.
+
+    The pieces of the ranges are dealt over all tasks before they grow.
+    """
     starts = rows.where(first <= last).withColumn(name, F.explode(F.sequence(first, last, F.lit(_NUMBERS_PER_ARRAY))))
+    starts = starts.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     end = F.least(F.col(name) + _NUMBERS_PER_ARRAY - 1, last)
     return starts.withColumn(name, F.explode(F.sequence(F.col(name), end)))

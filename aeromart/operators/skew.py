@@ -35,10 +35,10 @@ class KeySample:
     table_size: int | None = None
 
     @classmethod
-    def of(cls, table: DataFrame, columns: Sequence[str]) -> "KeySample":
-        """Sample some columns. This scans the table twice, so it should be stored or cheap to compute."""
+    def of(cls, table: DataFrame, columns: Sequence[str], size: int | None = None) -> "KeySample":
+        """Sample some columns. Without its `size` this scans the table twice, so it should be stored or cheap."""
         settings = table.sparkSession.conf
-        size = table.count()
+        size = table.count() if size is None else size
         slices = min(
             int(settings.get("spark.sql.shuffle.partitions")) * SLICES_PER_PARTITION,
             size // int(settings.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
