@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.functions.parsing import ISO_DATE
 from aeromart.jobs import all_jobs
-from aeromart.loading import increments, star
+from aeromart.loading import increments, star, takeover
+from aeromart.schemas import FEEDS
 from aeromart.session import build_session
 from aeromart.sources.csv_export import write_csv
 from aeromart.sources.database import Database
@@ -66,6 +67,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--crlf", action="store_true", help="records end with CRLF, which occurs in no field")
     load.add_argument("--strict", action="store_true", help="fail on a faulty record instead of setting it aside")
 
+    take_over = command(_import)
+    take_over.add_argument("--jdbc-url", required=True)
+    take_over.add_argument("--dob-format", default=ISO_DATE)
+    for feed in FEEDS:
+        take_over.add_argument(f"--{feed.name}", required=True, metavar="TABLE", help="the feed's staging table")
+
     command(_calendar).add_argument("--year", type=int, required=True)
 
     watch = command(_watch)
@@ -119,6 +126,13 @@ def _load(options: argparse.Namespace) -> None:
     _show(star.warehouse_totals(warehouse))
 
 
+def _import(options: argparse.Namespace) -> None:
+    """Take over a database's all-text staging tables into staging and the typed layer."""
+    database = Database(_session(options), options.jdbc_url)
+    tables = {feed.name: getattr(options, feed.name) for feed in FEEDS}
+    _show(takeover.import_staging(database, tables, options.warehouse, options.dob_format))
+
+
 def _calendar(options: argparse.Namespace) -> None:
     """Add a year to the date dimension."""
     days = star.load_calendar_year(_warehouse(options), options.year)
@@ -155,4 +169,4 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(truncate=40)
+    rows.show(40, truncate=40)

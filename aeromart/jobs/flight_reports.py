@@ -1,11 +1,16 @@
 """Reports on punctuality, traffic and the network."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from aeromart.jobs import inputs
+from aeromart.jobs import inputs, star
 from aeromart.operators.layout import Load
-from aeromart.plans import facts, network, punctuality, revenue
+from aeromart.plans import disruptions, network, punctuality, revenue
 from aeromart.rules import OVERALL
+from aeromart.schemas import DIM_FLIGHT, DIM_PASSENGER, FACT, TICKETS
+from aeromart.session import side_by_side
+from aeromart.sources.feeds import read_received
 from aeromart.sources.warehouse import Warehouse
 
 
@@ -15,6 +20,20 @@ def delay_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     return Warehouse.at(spark, warehouse_dir).publish("delay_summary", summary)
 
 
+def disruption_impact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the trips and fares that each airline's cancellations, diversions and delays hit, by month of travel.
+
+    The report reads the warehouse's fact and dimensions and the data folder's tickets. A warehouse that lacks these
+    tables is first loaded from the data folder.
+    """
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    if not (warehouse.loads(FACT) and warehouse.loads(DIM_FLIGHT)):
+        loads = (star.load_booking_fact, star.load_dim_flight)
+        side_by_side(spark, *(partial(load, spark, data_dir, warehouse.root) for load in loads))
+    stored = map(warehouse.read, (FACT, DIM_PASSENGER, DIM_FLIGHT))
+    return warehouse.publish("disruption_impact", disruptions.impact(*stored, read_received(spark, data_dir, TICKETS)))
+
+
 def monthly_delay_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order each month's delay codes by the departures that they delayed."""
     return punctuality.monthly_reasons(inputs.departures(spark, data_dir), inputs.delays(spark, data_dir))
@@ -47,7 +66,7 @@ def knock_on_delay_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the fact, the flight dimension and the operations dimension in one row per flight number."""
-    fact, load = facts.weighted_fact(inputs.allocation(spark, data_dir, "total_fare", OVERALL)), Load()
+    fact, load = inputs.weighted_fact(spark, data_dir, "total_fare", OVERALL), Load()
     return revenue.scorecard(
         fact, inputs.dim_flight(spark, data_dir, load), inputs.dim_operations(spark, data_dir, load)
     )

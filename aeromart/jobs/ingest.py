@@ -1,4 +1,7 @@
-"""CSV deliveries into staging. An archived delivery is written back to files and then read like a live one."""
+"""CSV deliveries into staging. An archived delivery is written back to files and then read like a live one.
+
+Without a load number, a delivery that is staged already is a rerun, and any other is the next load.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,32 +10,34 @@ from aeromart.operators.layout import Load
 from aeromart.schemas import DELAYS, FLIGHTS, OPERATIONS, PASSENGERS, Feed
 from aeromart.sources.csv_files import read_records
 from aeromart.sources.feeds import read_archived_delivery, read_feed
-from aeromart.sources.replay import deliver_csv, safe_line_end
-from aeromart.sources.scratch import scratch_path
+from aeromart.sources.replay import deliver_csv
+from aeromart.sources.scratch import scratch_path, scratch_scope
 from aeromart.sources.warehouse import Warehouse
 
 
-def ingest_delays(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_nbr: int = 1) -> DataFrame:
+def ingest_delays(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_nbr: int | None = None
+) -> DataFrame:
     """Stage the delivered delay reasons as text and return the rows added, each with its file."""
     return _ingest(Warehouse.at(spark, warehouse_dir), data_dir, DELAYS, load_nbr)
 
 
 def ingest_flights(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_nbr: int = 1
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_nbr: int | None = None
 ) -> DataFrame:
     """Stage the delivered flight reports as text and return the rows added, each with its file."""
     return _ingest(Warehouse.at(spark, warehouse_dir), data_dir, FLIGHTS, load_nbr)
 
 
 def ingest_operations(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_nbr: int = 1
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_nbr: int | None = None
 ) -> DataFrame:
     """Stage the delivered ground operations as text and return the rows added, each with its file."""
     return _ingest(Warehouse.at(spark, warehouse_dir), data_dir, OPERATIONS, load_nbr)
 
 
 def ingest_passengers(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_nbr: int = 1
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_nbr: int | None = None
 ) -> DataFrame:
     """Stage the delivered bookings that were not received before and return them, each with its file."""
     history = read_feed(spark, data_dir, PASSENGERS)
@@ -40,11 +45,11 @@ def ingest_passengers(
 
 
 def _ingest(
-    warehouse: Warehouse, data_dir: str, feed: Feed, load_nbr: int, history: DataFrame | None = None
+    warehouse: Warehouse, data_dir: str, feed: Feed, load_nbr: int | None, history: DataFrame | None = None
 ) -> DataFrame:
-    spark = warehouse.spark
-    archived, folder = read_archived_delivery(spark, data_dir, feed), scratch_path(spark, "delivery")
-    line_end = safe_line_end(archived)
-    deliver_csv(archived, feed, folder, line_end)
-    staged = stage_delivery(warehouse, feed, read_records(spark, folder, line_end), Load(load_nbr), history=history)
+    spark, load = warehouse.spark, None if load_nbr is None else Load(load_nbr)
+    with scratch_scope(spark):
+        folder = scratch_path(spark, "delivery")
+        deliver_csv(read_archived_delivery(spark, data_dir, feed), feed, folder)
+        staged = stage_delivery(warehouse, feed, read_records(spark, folder), load, history=history)
     return staged.select("file_name", *feed.fields)

@@ -1,24 +1,50 @@
-"""The typed views of a data folder from which most jobs start."""
+"""The views of a data folder from which most jobs start.
+
+In a warehouse they are its stored typed and star tables. From received records they are derived as they are read.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from aeromart.loading.steps import TYPING
+from aeromart.operators.dedupe import keep_first
 from aeromart.operators.layout import Load
-from aeromart.plans import cleaning, dimensions, facts, ground
+from aeromart.plans import dimensions, facts, ground
 from aeromart.plans.departures import latest_reports
 from aeromart.rules import CAPACITY_GROUP, LOOKUP_WITH_POINTS
-from aeromart.schemas import DELAYS, FLIGHTS, OPERATIONS, PASSENGERS
-from aeromart.sources.feeds import read_feed
+from aeromart.schemas import (
+    DELAYS,
+    DIM_FLIGHT,
+    DIM_OPERATIONS,
+    DIM_PASSENGER,
+    FACT,
+    FLIGHTS,
+    OPERATIONS,
+    PASSENGERS,
+    TYPED,
+    Feed,
+)
+from aeromart.sources.feeds import read_feed, warehouse_with
 from aeromart.sources.scratch import materialize
 
 
+def typed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """A feed's typed rows. Loads that a warehouse has only staged so far are typed by the default rules."""
+    if warehouse := warehouse_with(spark, data_dir, feed, TYPED[feed]):
+        only_staged = set(warehouse.loads(feed.staged)) - set(warehouse.loads(TYPED[feed]))
+        return warehouse.read(TYPED[feed]).union(TYPING[feed](warehouse.read_load(feed.staged, *only_staged)))
+    records = read_feed(spark, data_dir, feed)
+    return TYPING[feed](keep_first(records, feed.key) if feed.key else records)
+
+
 def bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking once, typed."""
-    return cleaning.clean_bookings(read_feed(spark, data_dir, PASSENGERS))
+    return typed(spark, data_dir, PASSENGERS)
 
 
 def flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flight report, typed."""
-    return cleaning.type_flights(read_feed(spark, data_dir, FLIGHTS))
+    return typed(spark, data_dir, FLIGHTS)
 
 
 def departures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +54,7 @@ def departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every operation record, typed."""
-    return cleaning.type_operations(read_feed(spark, data_dir, OPERATIONS))
+    return typed(spark, data_dir, OPERATIONS)
 
 
 def distinct_operations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +64,14 @@ def distinct_operations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing of a delay reason."""
-    return cleaning.type_delays(read_feed(spark, data_dir, DELAYS))
+    return typed(spark, data_dir, DELAYS)
 
 
 def stored_bookings(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """A scratch copy of the bookings with the columns that decide their place in the fact, and the given ones."""
+    """The bookings, cheap to read again, with the columns that decide their place in the fact, and the given ones."""
     needed = dict.fromkeys(("record_id", *LOOKUP_WITH_POINTS, *CAPACITY_GROUP, *columns))
-    return materialize(bookings(spark, data_dir).select(*needed))
+    rows = bookings(spark, data_dir).select(*needed)
+    return rows if warehouse_with(spark, data_dir, PASSENGERS, TYPED[PASSENGERS]) else materialize(rows)
 
 
 def allocation(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -52,16 +79,31 @@ def allocation(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return facts.allocate(stored_bookings(spark, data_dir, *columns), flights(spark, data_dir))
 
 
-def dim_passenger(spark: SparkSession, data_dir: str, load: Load) -> DataFrame:
-    """The rows of the passenger dimension."""
-    return dimensions.passenger_dimension(stored_bookings(spark, data_dir, "gender"), load)
+def weighted_fact(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Fact rows that stand for `copies` rows each, with at least the given columns of their bookings."""
+    if warehouse := warehouse_with(spark, data_dir, PASSENGERS, FACT):
+        return warehouse.read(FACT).withColumn("copies", F.lit(1).cast("bigint"))
+    return facts.weighted_fact(allocation(spark, data_dir, *columns))
+
+
+def passengers_and_fact(spark: SparkSession, data_dir: str, load: Load) -> tuple[DataFrame, DataFrame]:
+    """The rows of the passenger dimension and of the fact."""
+    if warehouse := warehouse_with(spark, data_dir, PASSENGERS, FACT):
+        return warehouse.read(DIM_PASSENGER), warehouse.read(FACT)
+    stored = materialize(bookings(spark, data_dir))
+    passengers = materialize(dimensions.passenger_dimension(stored, load))
+    return passengers, facts.booking_fact(stored, flights(spark, data_dir), passengers, load)
 
 
 def dim_flight(spark: SparkSession, data_dir: str, load: Load) -> DataFrame:
     """The rows of the flight dimension."""
+    if warehouse := warehouse_with(spark, data_dir, FLIGHTS, DIM_FLIGHT):
+        return warehouse.read(DIM_FLIGHT)
     return dimensions.flight_dimension(flights(spark, data_dir), delays(spark, data_dir), load)
 
 
 def dim_operations(spark: SparkSession, data_dir: str, load: Load) -> DataFrame:
     """The rows of the operations dimension."""
+    if warehouse := warehouse_with(spark, data_dir, OPERATIONS, DIM_OPERATIONS):
+        return warehouse.read(DIM_OPERATIONS)
     return dimensions.operation_dimension(operations(spark, data_dir), load)

@@ -1,7 +1,8 @@
 """Backfills of the live tables.
 
 Each job delivers archived data to a streaming query in instalments, stopping and resuming the query in between, and
-returns the table that the query keeps. For live operation, start the queries of `aeromart.streaming` directly.
+returns the table that the query keeps. The inbox lies in the warehouse, so a backfill that stopped can be started
+again, and repeating a finished one adds nothing. For live operation, start the queries of `aeromart.streaming`.
 """
 
 from functools import partial
@@ -13,75 +14,78 @@ from aeromart.functions.times import epoch_minutes
 from aeromart.jobs import inputs
 from aeromart.operators.layout import union_all
 from aeromart.plans.reconciliation import file_totals
-from aeromart.rules import OVERALL
-from aeromart.schemas import DIM_FLIGHT, FEEDS, FLIGHTS, OPERATIONS, PASSENGERS, PASSENGERS_TYPED, Feed
+from aeromart.schemas import DIM_FLIGHT, FEEDS, FLIGHTS, OPERATIONS, PASSENGERS, PASSENGERS_TYPED, Feed, Table
 from aeromart.session import side_by_side
 from aeromart.sources.feeds import read_archived_delivery, read_feed
-from aeromart.sources.replay import deliver_csv, file_instalments, safe_line_end
-from aeromart.sources.scratch import scratch_path
+from aeromart.sources.replay import INSTALMENT, deliver_csv, file_instalments, instalments, with_instalment
 from aeromart.sources.warehouse import Warehouse
 from aeromart.streaming import ingest, monitors
-from aeromart.streaming.runner import REPLAY_INSTALMENTS, Starter, finish, replay
+from aeromart.streaming.runner import REPLAY_INSTALMENTS, Starter, replay
 
 
-def stream_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stage the files of all four feeds as they arrive, and total the rows and text that each file contributed."""
-    warehouse, inbox = Warehouse.at(spark), scratch_path(spark, "inbox")
+    warehouse = Warehouse.at(spark, warehouse_dir)
+
+    def write(feed: Feed, archived: DataFrame, folder: str) -> None:
+        deliver_csv(with_instalment(archived, file_instalments(archived, REPLAY_INSTALMENTS)), feed, folder)
 
     def deliver_and_stage(feed: Feed) -> DataFrame:
-        archived = read_archived_delivery(spark, data_dir, feed)
-        line_end = safe_line_end(archived)
-        for due in file_instalments(archived, REPLAY_INSTALMENTS):
-            deliver_csv(archived.where(due), feed, f"{inbox}/{feed.name}", line_end)
-            finish(ingest.stage_files(warehouse, inbox, feeds=[feed], line_end=line_end))
+        archived = {feed: read_archived_delivery(spark, data_dir, feed)}
+        replay(archived, write, warehouse, "files", partial(ingest.stage_files, feeds=[feed]))
         return file_totals(warehouse.read(feed.staged), feed)
 
     return union_all(*side_by_side(spark, *(partial(deliver_and_stage, feed) for feed in FEEDS)))
 
 
-def stream_first_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_bookings(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the typed booking table from a stream, ignoring repeats at any distance."""
-    warehouse = _backfill(spark, data_dir, [PASSENGERS], F.col("record_id"), ingest.type_first_bookings)
-    return warehouse.read(PASSENGERS_TYPED)
+    warehouse, order = Warehouse.at(spark, warehouse_dir), F.col("record_id")
+    return _backfill(warehouse, data_dir, [PASSENGERS], ingest.type_first_bookings, PASSENGERS_TYPED, order)
 
 
-def stream_dim_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dim_flight(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the flight dimension from a stream of reports and the known delay reasons."""
     starter = partial(ingest.extend_flight_dimension, delays=inputs.delays(spark, data_dir))
-    return _backfill(spark, data_dir, [FLIGHTS], F.col("record_id"), starter).read(DIM_FLIGHT)
+    return _backfill(Warehouse.at(spark, warehouse_dir), data_dir, [FLIGHTS], starter, DIM_FLIGHT, F.col("record_id"))
 
 
-def stream_airport_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_airport_status_board(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep each airport's daily departures by status current while reports and corrections stream in."""
-    warehouse = _backfill(spark, data_dir, [FLIGHTS], _arrival_time(), monitors.keep_status_board)
-    return warehouse.read(monitors.STATUS_BOARD)
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    return _backfill(warehouse, data_dir, [FLIGHTS], monitors.keep_status_board, monitors.STATUS_BOARD)
 
 
-def stream_hourly_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_operations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep hourly counts of the records and distinct operations that reach the stream within a day."""
-    warehouse = _backfill(spark, data_dir, [OPERATIONS], _arrival_time(), monitors.count_hourly_operations)
-    return warehouse.read(monitors.HOURLY_OPERATIONS)
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    return _backfill(warehouse, data_dir, [OPERATIONS], monitors.count_hourly_operations, monitors.HOURLY_OPERATIONS)
 
 
-def stream_poor_feedback_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_poor_feedback_alerts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep alerts for the flights and weeks with five or more overall ratings, at least 40% of them poor."""
-    warehouse = Warehouse.at(spark)
-    ratings = read_feed(spark, data_dir, PASSENGERS).select("received_at", "flight_id", OVERALL)
-    replay({PASSENGERS: ratings}, _arrival_time(), warehouse, monitors.raise_feedback_alerts)
-    return warehouse.read(monitors.FEEDBACK_ALERTS)
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    return _backfill(warehouse, data_dir, [PASSENGERS], monitors.raise_feedback_alerts, monitors.FEEDBACK_ALERTS)
 
 
-def stream_disrupted_flight_operations(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_disrupted_flight_operations(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Match two streams to count the ground work in the three hours before each delayed or cancelled departure."""
-    warehouse = _backfill(spark, data_dir, [FLIGHTS, OPERATIONS], _arrival_time(), monitors.explain_disruptions)
-    return warehouse.read(monitors.DISRUPTED_FLIGHT_OPERATIONS)
+    warehouse, table = Warehouse.at(spark, warehouse_dir), monitors.DISRUPTED_FLIGHT_OPERATIONS
+    return _backfill(warehouse, data_dir, [FLIGHTS, OPERATIONS], monitors.explain_disruptions, table)
 
 
-def _arrival_time() -> Column:
-    return epoch_minutes(F.col("received_at"))
+def _backfill(
+    warehouse: Warehouse, data_dir: str, feeds: list[Feed], starter: Starter, table: Table, order: Column | None = None
+) -> DataFrame:
+    """Replay the records of some feeds by a numeric `order`, by default the time of their arrival."""
+    records = {feed: read_feed(warehouse.spark, data_dir, feed) for feed in feeds}
+    order = epoch_minutes(F.col("received_at")) if order is None else order
+    conditions = instalments(list(records.values()), order, REPLAY_INSTALMENTS)
 
+    def write(_: Feed, rows: DataFrame, folder: str) -> None:
+        with_instalment(rows, conditions).write.partitionBy(INSTALMENT).parquet(folder)
 
-def _backfill(spark: SparkSession, data_dir: str, feeds: list[Feed], order: Column, starter: Starter) -> Warehouse:
-    warehouse, records = Warehouse.at(spark), {feed: read_feed(spark, data_dir, feed) for feed in feeds}
-    replay(records, order, warehouse, starter)
-    return warehouse
+    replay(records, write, warehouse, table.name, starter)
+    return warehouse.read(table)

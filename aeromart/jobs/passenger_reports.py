@@ -12,9 +12,7 @@ from aeromart.sources.warehouse import Warehouse
 
 def experience_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the main dashboard's table: the fact's rows, fares and mean scores by each attribute and overall."""
-    fact = facts.weighted_fact(
-        inputs.allocation(spark, data_dir, "total_fare", *text_suffixes(FACT), *FEEDBACK_COLUMNS.values())
-    )
+    fact = inputs.weighted_fact(spark, data_dir, "total_fare", *text_suffixes(FACT), *FEEDBACK_COLUMNS.values())
     return Warehouse.at(spark, warehouse_dir).publish("experience_summary", experience.summary(fact))
 
 

@@ -16,9 +16,10 @@ def departure_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_departure_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each fact row to its booking, its place in the queue and the flight report that seats it."""
     bookings, flights = inputs.stored_bookings(spark, data_dir, "gender"), inputs.flights(spark, data_dir)
-    passengers = materialize(dimensions.passenger_dimension(bookings, Load()))
+    matches = facts.numbered_matches(materialize(dimensions.passenger_dimension(bookings, Load())))
+    allocation = materialize(facts.allocate(bookings, flights, matches))
     pair = ["passenger_sk", "flight_id", "travel_class", "booking_rank", "bucket"]
-    pairs = materialize(facts.seated_pairs(facts.allocate(bookings, flights), passengers).select("record_id", *pair))
+    pairs = materialize(facts.seated_pairs(allocation, matches).select("record_id", *pair))
     linked = facts.with_departures(pairs, departures.slots(flights))
     return linked.select("booking_record_id", *pair, "departure_record_id", "scheduled_departure")
 
@@ -39,5 +40,5 @@ def meal_orders_by_departure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rebook_cancelled_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find free seats, direct or with one change, for the passengers of cancelled departures."""
+    """Find the free seats that arrive soonest, with any number of changes, for passengers of cancelled departures."""
     return rebooking.rebook(inputs.bookings(spark, data_dir), inputs.departures(spark, data_dir))

@@ -1,44 +1,44 @@
-"""First loads of the typed layer from all received records. Each job returns the rows that it stored."""
+"""Appending to the typed layer, by the rules in `appending`. Each job returns the rows of its load."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aeromart.jobs import inputs
-from aeromart.plans.cleaning import rejected_bookings
-from aeromart.schemas import (
-    DELAYS_TYPED,
-    FLIGHTS_TYPED,
-    OPERATIONS_TYPED,
-    PASSENGERS,
-    PASSENGERS_QUARANTINE,
-    PASSENGERS_TYPED,
-)
-from aeromart.session import side_by_side
-from aeromart.sources.feeds import read_feed
+from aeromart.jobs.appending import append_typed, is_own_input
+from aeromart.loading.steps import type_staged
+from aeromart.schemas import DELAYS, FLIGHTS, OPERATIONS, PASSENGERS, TYPED, Feed
+from aeromart.sources.scratch import scratch_scope
 from aeromart.sources.warehouse import Warehouse
 
 
-def clean_delays(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def clean_delays(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_nbr: int | None = None
+) -> DataFrame:
     """Carry the delay reasons over to the typed layer exactly as they came."""
-    return Warehouse.at(spark, warehouse_dir).append(DELAYS_TYPED, inputs.delays(spark, data_dir))
+    return _clean(Warehouse.at(spark, warehouse_dir), data_dir, DELAYS, load_nbr)
 
 
-def clean_flights(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def clean_flights(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_nbr: int | None = None
+) -> DataFrame:
     """Give every flight report typed times and a numeric duration, null where the text is unreadable."""
-    return Warehouse.at(spark, warehouse_dir).append(FLIGHTS_TYPED, inputs.flights(spark, data_dir))
+    return _clean(Warehouse.at(spark, warehouse_dir), data_dir, FLIGHTS, load_nbr)
 
 
-def clean_operations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def clean_operations(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_nbr: int | None = None
+) -> DataFrame:
     """Bring the phone number of every operation record into one form."""
-    return Warehouse.at(spark, warehouse_dir).append(OPERATIONS_TYPED, inputs.operations(spark, data_dir))
+    return _clean(Warehouse.at(spark, warehouse_dir), data_dir, OPERATIONS, load_nbr)
 
 
-def clean_passengers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def clean_passengers(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_nbr: int | None = None
+) -> DataFrame:
     """Type each booking's first record, and quarantine it if its birth date or one of its numbers is unreadable."""
-    warehouse = Warehouse.at(spark, warehouse_dir)
-    rejected = rejected_bookings(read_feed(spark, data_dir, PASSENGERS))
-    typed, _ = side_by_side(
-        spark,
-        lambda: warehouse.append(PASSENGERS_TYPED, inputs.bookings(spark, data_dir)),
-        lambda: warehouse.append(PASSENGERS_QUARANTINE, rejected),
-    )
-    return typed
+    return _clean(Warehouse.at(spark, warehouse_dir), data_dir, PASSENGERS, load_nbr)
+
+
+def _clean(warehouse: Warehouse, data_dir: str, feed: Feed, load_nbr: int | None) -> DataFrame:
+    if is_own_input(warehouse, data_dir):
+        return type_staged(warehouse, feed, load_nbr)
+    with scratch_scope(warehouse.spark):
+        return warehouse.read_load(TYPED[feed], append_typed(warehouse, data_dir, feed, load_nbr))

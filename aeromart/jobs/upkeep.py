@@ -1,39 +1,37 @@
-"""Tables that change with every load.
+"""Tables that change with every load."""
 
-The load-by-load jobs first catch up on all loads before the newest in one pass, which changes nothing if the
-warehouse has them, and then apply the newest load to what is stored.
-"""
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.jobs import inputs
 from aeromart.loading import increments
-from aeromart.operators.layout import Load
-from aeromart.plans import identities, travellers
-from aeromart.schemas import DIM_PASSENGER, PASSENGERS
-from aeromart.sources.feeds import read_feed
+from aeromart.loading.facts import load_facts, stored_changes
+from aeromart.loading.withdrawal import withdraw_bookings
+from aeromart.plans import identities, reconciliation, travellers
+from aeromart.schemas import DIM_PASSENGER, FACT, FLIGHTS, FLIGHTS_TYPED, PASSENGERS
+from aeromart.session import side_by_side
+from aeromart.sources.feeds import read_feed, read_received
 from aeromart.sources.warehouse import Warehouse
 
 
 def load_bookings_incrementally(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Extend the passenger dimension load by load, never changing a key that was given, and return it."""
-    warehouse, feed = Warehouse.at(spark, warehouse_dir), read_feed(spark, data_dir, PASSENGERS)
-    newest = increments.newest_load(feed)
-    for load_nbr in (newest - 1, newest):
-        increments.apply_booking_load(warehouse, feed, load_nbr)
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    increments.type_received(warehouse, PASSENGERS, read_feed(spark, data_dir, PASSENGERS))
     return warehouse.read(DIM_PASSENGER)
 
 
 def refresh_booking_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Apply the newest load to the stored fact and return the pairs that it inserts and deletes."""
-    warehouse, feed = Warehouse.at(spark, warehouse_dir), read_feed(spark, data_dir, PASSENGERS)
-    flights, newest = inputs.flights(spark, data_dir), increments.newest_load(feed)
-    if not warehouse.loads(increments.CURRENT_FACT):
-        increments.apply_booking_load(warehouse, feed, newest - 1)
-        increments.refresh_fact(warehouse, flights.where(F.col("load_nbr") < newest), Load(newest - 1))
-    increments.apply_booking_load(warehouse, feed, newest)
-    return increments.refresh_fact(warehouse, flights, Load(newest)).selectExpr(
+    """Apply the newest booking load to the stored fact and return the pairs that it inserts and deletes."""
+    warehouse = Warehouse.at(spark, warehouse_dir)
+    last = _take_bookings_and_flights(warehouse, data_dir)
+    newest = max(warehouse.loads(DIM_PASSENGER), default=last)
+    if all(number < newest for number in warehouse.loads(FACT)):
+        load_facts(warehouse, newest - 1, [FACT])
+    load_facts(warehouse, last, [FACT])
+    return stored_changes(warehouse, FACT, last).selectExpr(
         "booking_record_id",
         "passenger_sk",
         "change",
@@ -43,8 +41,26 @@ def refresh_booking_fact(spark: SparkSession, data_dir: str, warehouse_dir: str
     )
 
 
+def withdraw_booking_load(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, load_nbr: int | None = None
+) -> DataFrame:
+    """Take a booking load, by default the first, out of the warehouse and list each passenger row's share of the fact.
+
+    The data folder has to hold the received booking feed. A warehouse without a fact is first loaded from it.
+    """
+    warehouse, received = Warehouse.at(spark, warehouse_dir), read_received(spark, data_dir, PASSENGERS)
+    if not warehouse.loads(FACT):
+        load_facts(warehouse, _take_bookings_and_flights(warehouse, data_dir), [FACT])
+    for number in warehouse.loads(DIM_PASSENGER)[:1] if load_nbr is None else [load_nbr]:
+        withdraw_bookings(warehouse, number, received)
+    return reconciliation.passenger_totals(warehouse.read(DIM_PASSENGER, lineage=True), warehouse.read(FACT))
+
+
 def upsert_flight_status(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the flight reports into a table with the latest report of each departure, and return it."""
+    """Merge the flight reports into a table with the latest report of each departure, and return it.
+
+    The order of reports does not matter, so all loads before the newest are merged in one pass.
+    """
     warehouse, flights = Warehouse.at(spark, warehouse_dir), inputs.flights(spark, data_dir)
     is_newest = F.col("load_nbr") == increments.newest_load(flights)
     for loads in (~is_newest, is_newest):
@@ -55,10 +71,7 @@ def upsert_flight_status(spark: SparkSession, data_dir: str, warehouse_dir: str
 def upsert_travellers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the bookings into a dimension with one row and one lasting key per person, and return it."""
     warehouse = Warehouse.at(spark, warehouse_dir)
-    bookings = inputs.stored_bookings(spark, data_dir, "load_nbr", "gender", "passenger_type")
-    newest = increments.newest_load(bookings)
-    for load_nbr in (newest - 1, newest):
-        increments.merge_travellers(warehouse, bookings, load_nbr)
+    increments.merge_travellers(warehouse, inputs.bookings(spark, data_dir))
     return warehouse.read(increments.TRAVELLERS).drop("last_record_id")
 
 
@@ -77,3 +90,10 @@ def remove_repeated_operations(spark: SparkSession, data_dir: str, warehouse_dir
 def resolve_traveller_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one person id to the spellings of a name that share a birth date and differ by typos."""
     return identities.resolve(inputs.bookings(spark, data_dir))
+
+
+def _take_bookings_and_flights(warehouse: Warehouse, data_dir: str) -> int:
+    """Store all that the fact is built from, load by load, and return the last load's number."""
+    spark, take = warehouse.spark, partial(increments.type_received, warehouse)
+    side_by_side(spark, *(partial(take, feed, read_feed(spark, data_dir, feed)) for feed in (PASSENGERS, FLIGHTS)))
+    return warehouse.next_load(DIM_PASSENGER, FLIGHTS_TYPED) - 1

@@ -3,25 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.loading.star import load_passengers, type_staged_bookings
-from aeromart.operators.dedupe import new_rows
-from aeromart.operators.layout import Load
-from aeromart.plans import departures, facts, sketches, travellers
-from aeromart.rules import BOOKING_KEY, DEPARTURE_KEY, TRAVELLER_KEY
-from aeromart.schemas import (
-    DIM_PASSENGER,
-    FACT,
-    FILE_POSITION,
-    FLIGHTS_TYPED,
-    PASSENGERS,
-    PASSENGERS_TYPED,
-    Table,
-    counts,
-    text,
-)
+from aeromart.loading.batches import split_by_load
+from aeromart.loading.staging import stage_batch
+from aeromart.loading.steps import DIMENSION_STEPS, type_staged
+from aeromart.plans import departures, sketches, travellers
+from aeromart.rules import DEPARTURE_KEY, TRAVELLER_KEY
+from aeromart.schemas import FLIGHTS_TYPED, PASSENGERS, Feed, Table, counts, text
+from aeromart.sources.scratch import materialize, scratch_scope
 from aeromart.sources.warehouse import Warehouse
 
-DEPARTURES = Table("departures", FLIGHTS_TYPED.columns, key=DEPARTURE_KEY)
+DEPARTURES = Table(
+    "departures", FLIGHTS_TYPED.columns, key=DEPARTURE_KEY, cluster="unix_date(date(scheduled_departure))"
+)
 TRAVELLERS = Table(
     "travellers",
     {"traveller_sk": "bigint"}
@@ -32,10 +25,7 @@ TRAVELLERS = Table(
     | {"first_load_nbr": "int", "last_load_nbr": "int", "last_record_id": "bigint"},
     key=TRAVELLER_KEY,
 )
-CURRENT_FACT = Table(
-    "fact_current", {"booking_record_id": "bigint", **FACT.columns}, key=("booking_record_id", "passenger_sk")
-)
-MERGED_TABLES = (DEPARTURES, TRAVELLERS, CURRENT_FACT)
+MERGED_TABLES = (DEPARTURES, TRAVELLERS)
 LOAD_SKETCHES = Table("traveller_sketches", {"load_nbr": "int", "records": "bigint", "sketch": "binary"})
 
 
@@ -44,81 +34,59 @@ def newest_load(feed: DataFrame) -> int:
     return feed.agg(F.coalesce(F.max("load_nbr"), F.lit(1))).first()[0]
 
 
-def stage_new_bookings(warehouse: Warehouse, records: DataFrame, load_nbr: int, order: list[str]) -> DataFrame:
-    """Stage the first of these feed records for each booking that no earlier load had, and return them."""
-    earlier = warehouse.read(PASSENGERS.staged, before=load_nbr)
-    fresh = new_rows(records, earlier, BOOKING_KEY, order, batch_size=records.count())
-    return warehouse.append(PASSENGERS.staged, fresh.withColumns(dict.fromkeys(FILE_POSITION, F.lit(None))), load_nbr)
+def type_received(warehouse: Warehouse, feed: Feed, records: DataFrame) -> None:
+    """Stage and type every load of one feed's records, in ascending order and each under its own number.
+
+    Bookings also get their passenger rows. A finished load is left alone and a stopped one is finished. Which record
+    wins and which key it gets depend on the order, so a load that comes after a higher one is refused.
+    """
+    with scratch_scope(warehouse.spark):
+        for number, batch in split_by_load(records).items():
+            stage_batch(warehouse, feed, batch, number)
+            type_staged(warehouse, feed, number)
+            if feed is PASSENGERS:
+                DIMENSION_STEPS[feed].catch_up(warehouse, number)
 
 
 def apply_booking_load(warehouse: Warehouse, feed: DataFrame, load_nbr: int) -> None:
-    """Add one load of the booking feed to staging, the typed table and the passenger dimension.
+    """`type_received` for one load of the booking feed, after any lower ones that are still outstanding."""
+    type_received(warehouse, PASSENGERS, feed.where(F.col("load_nbr") <= load_nbr))
+
+
+def merge_travellers(warehouse: Warehouse, bookings: DataFrame, up_to: int | None = None) -> None:
+    """Merge each load of typed bookings, or those `up_to` a number, into the table of travellers.
 
-    Lower loads that are still outstanding are caught up in the same pass, with the same result as one by one.
-    A load that was staged but stopped before the dimension is finished first, and a finished one is left alone.
+    A load that is merged already is not counted again, and one that comes after a higher one is refused.
     """
-    outstanding = _outstanding(warehouse, PASSENGERS.staged, feed, load_nbr)
-    if outstanding is not None:
-        stage_new_bookings(warehouse, outstanding, load_nbr, ["load_nbr", "record_id"])
-    finished = warehouse.loads(DIM_PASSENGER)
-    for number in warehouse.loads(PASSENGERS.staged):
-        if number not in finished:
-            typed = type_staged_bookings(warehouse, warehouse.read_load(PASSENGERS.staged, number), number)
-            load_passengers(warehouse, typed, Load(number))
-
-
-def merge_travellers(warehouse: Warehouse, bookings: DataFrame, load_nbr: int) -> None:
-    """Merge one load of typed bookings, and any outstanding lower ones, into the table of travellers."""
-    outstanding = _outstanding(warehouse, TRAVELLERS, bookings, load_nbr)
-    if outstanding is not None:
-        arrivals = travellers.summarize(outstanding)
-        known = warehouse.read(TRAVELLERS, matching=arrivals)
-        warehouse.append(TRAVELLERS, travellers.merge(known, arrivals), load_nbr)
-
-
-def merge_departures(
-    warehouse: Warehouse, flights: DataFrame, table: Table = DEPARTURES, version: int | None = None
-) -> DataFrame:
+    with scratch_scope(warehouse.spark):
+        due = bookings if up_to is None else bookings.where(F.col("load_nbr") <= up_to)
+        for number, batch in split_by_load(due.select(*travellers.SUMMARIZED)).items():
+            known = warehouse.read(TRAVELLERS, matching=batch.rows)
+            merged = travellers.merge(known, travellers.summarize(batch.rows))
+            warehouse.append(TRAVELLERS, merged, number, source=batch.source)
+
+
+def merge_departures(warehouse: Warehouse, flights: DataFrame) -> DataFrame:
     """Merge typed flight reports into the table of departures and return the rows inserted or replaced.
 
     A report replaces only an older one, so loads may be merged in any order and any number of times.
     """
-    version = version or warehouse.next_load(table)
-    reported = departures.latest_reports(flights)
-    stored = warehouse.read(table, before=version, matching=reported)
-    compared = reported.join(
-        stored.select(*DEPARTURE_KEY, F.col("record_id").alias("stored_id")), list(DEPARTURE_KEY), "left"
-    )
-    newer = compared.where(F.col("stored_id").isNull() | (F.col("record_id") > F.col("stored_id")))
-    return warehouse.append(table, newer, version)
-
+    with scratch_scope(warehouse.spark):
+        return replace_reports(warehouse, flights, DEPARTURES, warehouse.next_load(DEPARTURES))[0]
 
-def refresh_fact(warehouse: Warehouse, flights: DataFrame, load: Load) -> DataFrame:
-    """Make `CURRENT_FACT` equal to a rebuild from the bookings up to this load, and return the pairs that changed.
 
-    Unlike the append-only fact, this one lets old bookings gain pairs and lose seats.
-    """
-    bookings, passengers = (warehouse.read(t, before=load.number + 1) for t in (PASSENGERS_TYPED, DIM_PASSENGER))
-    changes = facts.fact_changes(bookings, flights, passengers, warehouse.read(CURRENT_FACT), load)
-    version = warehouse.next_load(CURRENT_FACT)
-    inserted = warehouse.append(CURRENT_FACT, changes, version, withdrawn=F.col("change") == "delete")
-    deleted = warehouse.read_withdrawn(CURRENT_FACT, version)
-    return inserted.withColumn("change", F.lit("insert")).unionByName(deleted.withColumn("change", F.lit("delete")))
+def replace_reports(warehouse: Warehouse, flights: DataFrame, table: Table, load: int) -> tuple[DataFrame, DataFrame]:
+    """Store the reports that are newer than those in a table of departures. Return them and the ones they replace."""
+    reported = materialize(departures.latest_reports(flights))
+    stored, key = materialize(warehouse.read(table, before=load, matching=reported)), list(DEPARTURE_KEY)
+    compared = reported.join(stored.select(*key, F.col("record_id").alias("stored_id")), key, "left")
+    winners = warehouse.append(table, compared.where("stored_id IS NULL OR record_id > stored_id"), load)
+    return winners, stored.join(winners, key, "left_semi")
 
 
 def sketch_new_loads(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
-    """Store a sketch of the travellers of each booking load that has none yet, and return all stored sketches."""
-    newest = newest_load(feed)
-    outstanding = _outstanding(warehouse, LOAD_SKETCHES, feed, newest)
-    if outstanding is not None:
-        warehouse.append(LOAD_SKETCHES, sketches.traveller_sketches(outstanding, "load_nbr"), newest)
+    """Store a sketch of the travellers of each booking load that has none yet, however late, and return them all."""
+    sketched = [row.load_nbr for row in warehouse.read(LOAD_SKETCHES).select("load_nbr").collect()]
+    fresh = sketches.traveller_sketches(feed.where(~F.col("load_nbr").isin(sketched)), "load_nbr")
+    warehouse.append(LOAD_SKETCHES, fresh, warehouse.next_load(LOAD_SKETCHES))
     return warehouse.read(LOAD_SKETCHES)
-
-
-def _outstanding(warehouse: Warehouse, table: Table, records: DataFrame, load_nbr: int) -> DataFrame | None:
-    """The records up to a load that the table has not seen yet, or None if it has seen that load."""
-    due = records.where(F.col("load_nbr") <= load_nbr)
-    applied = max(warehouse.loads(table), default=None)
-    if applied is None:
-        return due
-    return due.where(F.col("load_nbr") > applied) if applied < load_nbr else None

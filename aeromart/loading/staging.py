@@ -1,14 +1,16 @@
-"""Loading a delivery into a staging table."""
+"""Loading deliveries and received records into the staging tables."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.times import time_literal
-from aeromart.operators.dedupe import new_rows
+from aeromart.loading.batches import Batch, fingerprint
+from aeromart.operators.dedupe import new_rows, rows_like
 from aeromart.operators.layout import Load, union_all
 from aeromart.plans.staging import accepted_records, check_records, rejected_records
-from aeromart.schemas import Feed
+from aeromart.schemas import FILE_POSITION, Feed
 from aeromart.session import side_by_side
+from aeromart.sources.scratch import materialize
 from aeromart.sources.warehouse import Warehouse
 
 
@@ -16,30 +18,55 @@ def stage_delivery(
     warehouse: Warehouse,
     feed: Feed,
     records: DataFrame,
-    load: Load,
+    load: Load | None = None,
     *,
     history: DataFrame | None = None,
     strict: bool = False,
 ) -> DataFrame:
     """Append a delivery's sound records to staging, set the others aside, and return the rows added.
 
-    In a feed with a key, a record is added only if neither an earlier load nor `history`, the records staged
-    before this warehouse existed, has its key. Later loads are not consulted, so a rerun decides as the first run did.
+    Without a `load`, a delivery that is staged already is a rerun, and any other gets the next number. `history` holds
+    the records that were staged before this warehouse existed.
     """
-    checked = check_records(records, feed)
-    accepted = accepted_records(checked, feed, strict)
-    if feed.key:
-        earlier = warehouse.read(feed.staged, before=load.number)
-        known = earlier if history is None else union_all(earlier, history)
-        accepted = new_rows(accepted, known, feed.key, batch_size=records.count())
-    arrival = {
-        "record_id": F.col("record_id") + warehouse.highest(feed.staged, "record_id", before=load.number),
-        "load_nbr": F.lit(load.number),
-        "received_at": time_literal(load.time),
-    }
+    # Every record is split once; only those that are set aside keep their text as well.
+    own_text = F.when(F.col("reason").isNotNull(), F.col("record_text"))
+    checked = materialize(check_records(records, feed).withColumn("record_text", own_text))
+    if strict:
+        accepted_records(checked, feed, strict).count()
+    source = fingerprint(checked)
+    load = load or Load(warehouse.load_for(feed.staged, source))
+    accepted = with_arrival(warehouse, feed, accepted_records(checked, feed), load)
     staged, _ = side_by_side(
         warehouse.spark,
-        lambda: warehouse.append(feed.staged, accepted.withColumns(arrival), load.number),
-        lambda: warehouse.append(feed.rejected, rejected_records(checked, feed), load.number),
+        lambda: stage_batch(warehouse, feed, Batch(accepted, source), load.number, history),
+        lambda: warehouse.append(feed.rejected, rejected_records(checked, feed), load.number, source=source),
     )
     return staged
+
+
+def stage_batch(
+    warehouse: Warehouse, feed: Feed, batch: Batch, load_nbr: int, history: DataFrame | None = None
+) -> DataFrame:
+    """Append records to staging as they are, and return the rows added.
+
+    In a feed with a key, only the first record of a key is added, and only if neither an earlier load nor `history`
+    has it. Later loads are not consulted, so a rerun decides as the first run did.
+    """
+    rows = batch.rows.withColumns({name: F.lit(None) for name in FILE_POSITION if name not in batch.rows.columns})
+    if feed.key:
+        known = warehouse.read(feed.staged, before=load_nbr, matching=rows, on=feed.key)
+        if history is not None:
+            known = union_all(known, rows_like(history, rows, feed.key))
+        rows = new_rows(rows, known, feed.key)
+    return warehouse.append(feed.staged, rows, load_nbr, source=batch.source)
+
+
+def with_arrival(warehouse: Warehouse, feed: Feed, records: DataFrame, load: Load) -> DataFrame:
+    """Stamp records with their load, and move their positive ids behind those that earlier loads staged."""
+    return records.withColumns(
+        {
+            "record_id": F.col("record_id") + warehouse.highest(feed.staged, "record_id", before=load.number),
+            "load_nbr": F.lit(load.number),
+            "received_at": time_literal(load.time),
+        }
+    )

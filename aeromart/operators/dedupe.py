@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aeromart.sources.scratch import materialize
+
 MAX_BROADCAST_HASHES = 1_000_000
 
 
@@ -34,6 +36,19 @@ def same_key(left: str, right: str, keys: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"{left}.`{key}` <=> {right}.`{key}`" for key in keys))
 
 
+def rows_like(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], size: int | None = None) -> DataFrame:
+    """The rows whose key has the same 64-bit hash as that of a `wanted` row, of which there are `size` at most.
+
+    Few hashes filter the rows as they are scanned, so a small load does not shuffle years of history. Without `size`,
+    `wanted` is counted and should be stored.
+    """
+    hashes = wanted.select(F.xxhash64(*keys).alias("_hash"))
+    is_small = (wanted.count() if size is None else size) <= MAX_BROADCAST_HASHES
+    # Stored, the distinct hashes make a plain join, whose hot partitions adaptive execution can split.
+    hashes = F.broadcast(hashes) if is_small else materialize(hashes.distinct())
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
 def new_rows(
     batch: DataFrame,
     stored: DataFrame,
@@ -43,12 +58,8 @@ def new_rows(
 ) -> DataFrame:
     """The earliest row of each key in `batch` that `stored` does not hold yet.
 
-    If `batch_size`, an upper bound of its rows, is small, the batch's key hashes filter `stored` as it is scanned.
-    A small load then does not shuffle years of history.
+    With `batch_size`, an upper bound of its rows, `stored` is first cut down to the `rows_like` those of the batch.
     """
-    seen = stored.select(*keys)
-    if batch_size is not None and batch_size <= MAX_BROADCAST_HASHES:
-        hashes = F.broadcast(batch.select(F.xxhash64(*keys).alias("_hash")))
-        seen = seen.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+    seen = stored.select(*keys) if batch_size is None else rows_like(stored.select(*keys), batch, keys, batch_size)
     earliest = keep_first(batch, keys, order).alias("batch")
     return earliest.join(seen.distinct().alias("seen"), same_key("batch", "seen", keys), "left_anti")

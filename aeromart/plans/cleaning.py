@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from aeromart.functions.parsing import ISO_DATE, or_fail, parse_date, parse_integer, parse_number, parse_timestamp
 from aeromart.functions.text import encode_labels, filled, normalize_phone
-from aeromart.operators.dedupe import keep_first
+from aeromart.operators.dedupe import keep_first, rows_like
 from aeromart.rules import BOOKING_KEY, FEEDBACK_COLUMNS, FEEDBACK_SCALE
 from aeromart.schemas import DELAYS_TYPED, FLIGHTS_TYPED, OPERATIONS_TYPED, PASSENGERS_TYPED
+from aeromart.sources.scratch import materialize
 
 
 def type_delays(delays: DataFrame) -> DataFrame:
@@ -62,9 +63,11 @@ def clean_bookings(feed: DataFrame) -> DataFrame:
 
 
 def rejected_bookings(feed: DataFrame) -> DataFrame:
-    """The first records that `clean_bookings` cannot type. Of all other records only the key is shuffled."""
-    first_ids = feed.groupBy(*BOOKING_KEY).agg(F.min("record_id").alias("record_id"))
-    return untypable_bookings(feed).join(first_ids, "record_id", "left_semi")
+    """The first records that `clean_bookings` cannot type. Only the keys of untypable records are shuffled."""
+    untypable = materialize(untypable_bookings(feed))
+    rivals = rows_like(feed.select(*BOOKING_KEY, "record_id"), untypable, BOOKING_KEY)
+    first_ids = rivals.groupBy(*BOOKING_KEY).agg(F.min("record_id").alias("record_id"))
+    return untypable.join(first_ids, "record_id", "left_semi")
 
 
 def rejected_values(rejected: DataFrame, dob_format: str = ISO_DATE) -> DataFrame:

@@ -18,6 +18,9 @@ from aeromart.sources.scratch import materialize
 _CURRENT_VALUES = ("gender", "passenger_type", "reward_points")
 _VERSIONED_VALUES = ("passenger_type", "reward_points")
 
+# The columns of a booking that `summarize` reads.
+SUMMARIZED = ("record_id", "load_nbr", *TRAVELLER_KEY, *_CURRENT_VALUES)
+
 
 def identified(bookings: DataFrame) -> DataFrame:
     """The bookings that can be attributed to a traveller."""

@@ -38,6 +38,7 @@ CAPACITY_GROUP = ("flight_id", "travel_class", "dob")
 ON_TIME = "On Time"
 DELAYED = "Delayed"
 CANCELLED = "Cancelled"
+DIVERTED = "Diverted"
 DISRUPTED = (DELAYED, CANCELLED)
 
 # The delay code for a late inbound aircraft, and the birth date that senders use for "unknown".

@@ -1,7 +1,7 @@
 """Declared layouts of the four feeds and of the staging, typed and star tables. No schema is ever inferred."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from aeromart.rules import BOOKING_KEY, FEEDBACK_COLUMNS
 
@@ -9,6 +9,9 @@ from aeromart.rules import BOOKING_KEY, FEEDBACK_COLUMNS
 FIELD_LIMIT = 100
 WIDE_FIELD_LIMITS = {"operation_id": 250, "description": 250}
 
+# Staged bookings are clustered in this many buckets by their key.
+KEY_BUCKETS = 4096
+
 # Order, load and time in which a record reached the warehouse.
 ARRIVAL = {"record_id": "bigint", "load_nbr": "int", "received_at": "timestamp_ntz"}
 FILE_POSITION = {"file_name": "string", "record_no": "bigint"}
@@ -29,14 +32,19 @@ def counts(*names: str) -> dict[str, str]:
 class Table:
     """A stored table.
 
-    With a `key`, a later load replaces the rows that have the same key; without one, loads only add rows.
-    With an `order`, each load is written sorted.
+    With a `key`, a later load replaces the rows that have the same key. If it is `rewritten`, each load replaces all
+    rows. Otherwise loads only add rows. With an `order`, each load is written sorted. `cluster` is an SQL expression
+    with few distinct integer values; files are sorted by it, so that a lookup skips most of their pages. `lineage`
+    columns are stored for later loads but are no part of what the table shows.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
+    cluster: str = ""
+    lineage: Mapping[str, str] = field(default_factory=dict)
+    rewritten: bool = False
 
     @property
     def ddl(self) -> str:
@@ -55,7 +63,7 @@ class Feed:
 
     @property
     def limits(self) -> dict[str, int]:
-        return {field: WIDE_FIELD_LIMITS.get(field, FIELD_LIMIT) for field in self.fields}
+        return {name: WIDE_FIELD_LIMITS.get(name, FIELD_LIMIT) for name in self.fields}
 
     @property
     def received(self) -> Table:
@@ -69,7 +77,8 @@ class Feed:
 
     @property
     def staged(self) -> Table:
-        return Table(f"{self.name}_staged", ARRIVAL | FILE_POSITION | text(*self.fields))
+        bucket = f"pmod(hash({', '.join(self.key)}), {KEY_BUCKETS})" if self.key else ""
+        return Table(f"{self.name}_staged", ARRIVAL | FILE_POSITION | text(*self.fields), cluster=bucket)
 
     @property
     def rejected(self) -> Table:
@@ -137,6 +146,9 @@ OPERATIONS = Feed(
 DELAYS = Feed("delays", "delay", ("delay_code", "description"))
 FEEDS = (PASSENGERS, FLIGHTS, OPERATIONS, DELAYS)
 
+# Tickets give bookings their date of travel. They come as records only and are not loaded into the warehouse.
+TICKETS = Feed("tickets", "ticket", (*BOOKING_KEY, "scheduled_departure"))
+
 REJECTED_RECORDS = Table(
     "rejected_csv_records",
     text("feed") | FILE_POSITION | {"reason": "string", "field_count": "int", "record_text": "string"},
@@ -149,7 +161,7 @@ _SCHEDULE = {"scheduled_departure": "timestamp_ntz", "scheduled_arrival": "times
 PASSENGERS_TYPED = Table(
     "passengers_typed",
     ARRIVAL
-    | text(*("total_fare" if field == "total_fare_amount" else field for field in PASSENGERS.fields))
+    | text(*("total_fare" if name == "total_fare_amount" else name for name in PASSENGERS.fields))
     | {"dob": "date", "total_fare": "double", "reward_points": "bigint", "luggage_weight": "double"}
     | dict.fromkeys(FEEDBACK_COLUMNS.values(), "int"),
 )
@@ -158,6 +170,7 @@ FLIGHTS_TYPED = Table(
 )
 OPERATIONS_TYPED = Table("operations_typed", _LINEAGE | text(*OPERATIONS.fields))
 DELAYS_TYPED = Table("delays_typed", _LINEAGE | text(*DELAYS.fields))
+TYPED = dict(zip(FEEDS, (PASSENGERS_TYPED, FLIGHTS_TYPED, OPERATIONS_TYPED, DELAYS_TYPED)))
 
 DIM_PASSENGER = Table(
     "dim_passenger",
@@ -166,6 +179,7 @@ DIM_PASSENGER = Table(
     | {"dob": "date", "reward_points": "bigint"}
     | AUDIT
     | text("filename_txt"),
+    lineage={"record_id": "bigint"},
 )
 DIM_FLIGHT = Table(
     "dim_flight",
@@ -201,6 +215,8 @@ FACT = Table(
     | dict.fromkeys(FACT_SCORES.values(), "int")
     | {"payment_method_txt": "string", "total_fare_amount": "double", "luggage_weight": "double"}
     | AUDIT,
+    key=("booking_record_id", "passenger_sk"),
     order=("passenger_sk",),
+    lineage={"booking_record_id": "bigint", "queue": "bigint"},
 )
-FACT_WITHOUT_POINTS = Table("fact_without_points", FACT.columns, order=FACT.order)
+FACT_WITHOUT_POINTS = replace(FACT, name="fact_without_points")

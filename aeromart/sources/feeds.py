@@ -12,13 +12,22 @@ def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
     `data_dir` holds either Parquet tables such as `flight_feed.parquet` or a warehouse with staging tables.
     """
-    if not exists(spark, _path(data_dir, feed.received)):
-        warehouse = Warehouse.at(spark, data_dir)
-        if warehouse.loads(feed.staged):
-            return warehouse.read(feed.staged).select(*feed.received.columns)
+    if warehouse := warehouse_with(spark, data_dir, feed, feed.staged):
+        return warehouse.read(feed.staged).select(*feed.received.columns)
+    return read_received(spark, data_dir, feed)
+
+
+def read_received(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """A feed's Parquet table. Unlike staging, it also holds the repeats of bookings."""
     return spark.read.schema(feed.received.ddl).parquet(_path(data_dir, feed.received))
 
 
+def warehouse_with(spark: SparkSession, data_dir: str, feed: Feed, table: Table) -> Warehouse | None:
+    """The data folder as a warehouse, if it has loads of the table in place of the feed's Parquet table."""
+    warehouse = Warehouse.at(spark, data_dir)
+    return warehouse if not exists(spark, _path(data_dir, feed.received)) and warehouse.loads(table) else None
+
+
 def read_archived_delivery(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A delivery that is kept as a table, such as `flight_csv.parquet`, with one row per CSV record."""
     return spark.read.schema(feed.archived.ddl).parquet(_path(data_dir, feed.archived))

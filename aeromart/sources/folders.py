@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_same_place(spark: SparkSession, one: str, other: str) -> bool:
+    """Whether two spellings of a path, such as a relative and an absolute one, mean the same."""
+    first, second = (system.makeQualified(path) for system, path in (_resolve(spark, one), _resolve(spark, other)))
+    return first.equals(second)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a glob pattern."""
     literal_folder = re.sub(r"([*?\[\]{}])", r"\\\1", folder)
@@ -32,6 +38,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a folder a new, unused name on the same file system."""
+    (file_system, location), (_, new_location) = _resolve(spark, path), _resolve(spark, target)
+    file_system.mkdirs(new_location.getParent())
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"{path} could not be moved to {target}")
+
+
 def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. It is an error if one is there already."""
     file_system, location = _resolve(spark, path)

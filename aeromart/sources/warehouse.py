@@ -1,21 +1,24 @@
 """Parquet tables that grow by numbered loads, each visible completely or not at all.
 
-Every attempt at a load writes a folder of its own, `<table>/<load>-<kind>-<attempt>`, and only folders with Spark's
-`_SUCCESS` marker are read. Nothing is renamed, overwritten or deleted, so this holds on object stores too, readers
-are never disturbed, and repeating a finished load does nothing. A table takes one writer at a time.
+Every write goes to a folder of its own, and only folders with Spark's `_SUCCESS` marker are read. Nothing is renamed,
+overwritten or deleted, so this holds on object stores too and readers are never disturbed. A folder's name records
+the `source` of its rows: repeating a finished load does nothing, and using its number for other input is an error.
+A table takes one writer at a time.
 """
 
 import logging
-import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from threading import Lock
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.functions.times import utc_now
-from aeromart.operators.dedupe import keep_last, same_key
+from aeromart.operators.dedupe import keep_last, rows_like
 from aeromart.operators.layout import Load, conform, no_rows
 from aeromart.schemas import Table
 from aeromart.sources.folders import find, make_folder
@@ -23,14 +26,23 @@ from aeromart.sources.scratch import scratch_path
 
 log = logging.getLogger(__name__)
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+# `merge_recent` joins this many folders of one generation into one of the next.
+FOLDERS_PER_MERGE = 8
+
+_CHANGES, _AMENDMENT, _SNAPSHOT, _MERGED = "changes", "amendment", "snapshot", "merged"
+_MAX_CLUSTERS_IN_FILTER = 1024
 _TIME_IN_PATHS = "%Y%m%dT%H%M%S.%f"
+_remembering = Lock()
 
 
 class _Folder(NamedTuple):
+    """A table's `version`-th write. It stands in for all earlier ones from the version `first` on."""
+
+    version: int
+    first: int
     load: int
     kind: str
+    source: str
     path: str
 
 
@@ -48,97 +60,170 @@ class Warehouse:
 
     def remember(self, name: str, value: str) -> str:
         """The value that was first given for a name, by this run or an earlier one."""
-        folder = f"{self.root}/_remembered/{name}"
-        if not find(self.spark, folder, "*"):
-            make_folder(self.spark, f"{folder}/{value}")
-        return find(self.spark, folder, "*")[0].rpartition("/")[2]
+        with _remembering:
+            if self._recall(name) is None:
+                make_folder(self.spark, f"{self.root}/_remembered/{name}/{value}")
+            return self._recall(name)
 
     def begin(self, load_nbr: int = 1) -> Load:
         """A load with the time of its first start, so that a restart stamps the remaining tables alike."""
         started = self.remember(f"load_{load_nbr}_started", utc_now().strftime(_TIME_IN_PATHS))
         return Load(load_nbr, datetime.strptime(started, _TIME_IN_PATHS))
 
+    def sources(self, table: Table) -> dict[int, str]:
+        """The source of each of a table's finished loads, by ascending number."""
+        return {folder.load: folder.source for folder in self._folders(table) if folder.kind == _CHANGES}
+
     def loads(self, table: Table) -> list[int]:
         """The numbers of a table's finished loads, ascending."""
-        return sorted({folder.load for folder in self._folders(table)})
+        return list(self.sources(table))
+
+    def next_load(self, *tables: Table) -> int:
+        """The number after the highest load of any of the tables."""
+        return max((load for table in tables for load in self.loads(table)), default=0) + 1
+
+    def load_for(self, table: Table, source: str, least: int = 1) -> int:
+        """The load that holds a source already, or else the table's next one but no less than `least`."""
+        known = [load for load, stored in self.sources(table).items() if stored == source]
+        return known[-1] if known else max(self.next_load(table), least)
 
-    def next_load(self, table: Table) -> int:
-        """The number after the table's highest load."""
-        return max(self.loads(table), default=0) + 1
+    def latest_source(self, table: Table, before: int | None = None) -> str | None:
+        """The source of the last load or amendment; None if there is none."""
+        return next((f.source for f in self._folders(table, before)[::-1] if f.kind in (_CHANGES, _AMENDMENT)), None)
 
-    def append(self, table: Table, rows: DataFrame, load: int = 1, withdrawn: Column | None = None) -> DataFrame:
+    def append(
+        self, table: Table, rows: DataFrame, load: int = 1, withdrawn: Column | None = None, source: str = ""
+    ) -> DataFrame:
         """Store a load unless it is there already, matching columns by name, and return its stored rows.
 
         In a table with a key, the rows replace those of earlier loads, or remove them where `withdrawn` is true.
         """
-        stored = self.loads(table)
+        stored = self.sources(table)
+        if stored.get(load, source) != source:
+            raise ValueError(f"Load {load} of {table.name} is already stored from other input")
         if load in stored:
             log.info("Load %s of %s is already stored", load, table.name)
-        elif stored and load < stored[-1]:
-            raise ValueError(f"Load {load} cannot be added to {table.name}, which already has load {stored[-1]}")
+        elif stored and load < max(stored):
+            raise ValueError(f"Load {load} cannot be added to {table.name}, which already has load {max(stored)}")
         else:
-            self._write(table, rows, load, _CHANGES, withdrawn)
+            self._write(table, rows, load, _CHANGES, source, withdrawn, first=0 if table.rewritten else None)
         return self.read_load(table, load)
 
+    def amend(self, table: Table, rows: DataFrame, source: str, withdrawn: Column | None = None) -> None:
+        """Correct a table once per source, without using up a load number.
+
+        The rows are changes, as in `append`, for a table with a key, and the whole new content for any other.
+        """
+        folders = self._folders(table)
+        if not any((folder.kind, folder.source) == (_AMENDMENT, source) for folder in folders):
+            self._write(table, rows, folders[-1].load, _AMENDMENT, source, withdrawn, first=None if table.key else 0)
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole content of a table, such as a dashboard summary, and return them as stored."""
-        table = Table(name, dict(rows.dtypes))
-        self._write(table, rows, self.next_load(table), _SNAPSHOT)
-        return self.read(table)
+        table = Table(name, dict(rows.dtypes), rewritten=True)
+        return self.append(table, rows, self.next_load(table))
 
     def compact(self, table: Table) -> None:
         """Store the table's present content in one folder, so that readers can skip all loads up to now."""
-        folders = self._folders(table)
-        if folders and folders[-1].kind != _SNAPSHOT:
-            newest = folders[-1].load
-            self._write(table, self.read(table, before=newest + 1), newest, _SNAPSHOT)
-
-    def read(self, table: Table, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        live = self._live(table)
+        if len(live) > 1:
+            self._write(table, self.read(table, lineage=True), live[-1].load, _SNAPSHOT, first=0)
+
+    def merge_recent(self, table: Table) -> None:
+        """Keep the folders to be read logarithmic in the loads, while rewriting each row only as often."""
+        while len(recent := self._live(table)[-FOLDERS_PER_MERGE:]) == FOLDERS_PER_MERGE:
+            generations = {int(f.source) if f.kind == _MERGED else 0 if f.kind == _CHANGES else -1 for f in recent}
+            if len(generations) > 1:
+                return
+            rows, generation = _current(table, self._scan(table, recent)), str(generations.pop() + 1)
+            self._write(table, rows, recent[-1].load, _MERGED, generation, F.col("_withdrawn"), recent[0].first)
+
+    def read(
+        self,
+        table: Table,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        on: Sequence[str] = (),
+        lineage: bool = False,
+    ) -> DataFrame:
         """A table's rows, now or as they were `before` a load; a table without loads is empty.
 
-        `matching` limits a table with a key to the keys that occur in the given rows.
+        With `matching`, only `rows_like` those in the columns `on`, by default the key, are read. The scan skips
+        all other clusters of the table, and nothing else is shuffled.
         """
-        folders = [folder for folder in self._folders(table) if before is None or folder.load < before]
-        start = max((i for i, folder in enumerate(folders) if folder.kind == _SNAPSHOT), default=0)
-        rows = self._scan(table, folders[start:])
-        if matching is not None:
-            keys = matching.select(*table.key).alias("wanted")
-            rows = rows.alias("stored").join(keys, same_key("stored", "wanted", table.key), "left_semi")
-        if table.key and len(folders) - start > 1:
-            rows = keep_last(rows, table.key, ["_load"])
-        return self._visible(table, rows)
-
-    def read_load(self, table: Table, load: int) -> DataFrame:
-        """The rows that one load added or replaced."""
-        return self._visible(table, self._scan_load(table, load))
+        live = self._live(table, before)
+        rows = self._scan(table, live)
+        if matching is not None and live:
+            size, clusters = matching.agg(F.count("*"), F.collect_set(F.expr(table.cluster or "0"))).first()
+            if table.cluster and 0 < len(clusters) <= _MAX_CLUSTERS_IN_FILTER:
+                rows = rows.where(f"_cluster IN ({', '.join(map(str, clusters))})")
+            rows = rows_like(rows, matching, on or table.key, size)
+        return _visible(table, _current(table, rows) if len(live) > 1 else rows, lineage)
+
+    def read_load(self, table: Table, *loads: int, lineage: bool = False) -> DataFrame:
+        """The rows that some loads added or replaced."""
+        return _visible(table, self._scan_loads(table, loads), lineage)
 
     def read_withdrawn(self, table: Table, load: int) -> DataFrame:
-        """The rows that one load removed from a table with a key."""
-        return self._scan_load(table, load).where("_withdrawn").select(*table.columns)
-
-    def highest(self, table: Table, column: str, before: int) -> int:
-        """The highest id that the loads before the given one have used, or 0."""
-        if not any(load < before for load in self.loads(table)):
-            return 0
-        return self.read(table, before).agg(F.max(column)).first()[0] or 0
-
-    def _folders(self, table: Table) -> list[_Folder]:
-        first_attempts = {}
+        """The rows, with their lineage, that one load removed from a table with a key."""
+        return self._scan_loads(table, [load]).where("_withdrawn").select(*table.columns, *table.lineage)
+
+    def highest(self, table: Table, column: str, before: int | None = None) -> int:
+        """The highest id ever stored, or `before` a load; 0 if there is none. It is noted, so no load is read twice."""
+        unread, highest = [], 0
+        for folder in self._folders(table, before)[::-1]:
+            if folder.kind in (_CHANGES, _AMENDMENT):
+                if noted := self._recall(f"highest_{column}_of_{table.name}/{folder.version}"):
+                    highest = int(noted)
+                    break
+                unread.append(folder)
+        if unread:
+            highest = max(highest, self._scan(table, unread).agg(F.max(column)).first()[0] or 0)
+            self.remember(f"highest_{column}_of_{table.name}/{unread[0].version}", str(highest))
+        return highest
+
+    def _recall(self, name: str) -> str | None:
+        values = find(self.spark, f"{self.root}/_remembered/{name}", "*")
+        return values[0].rpartition("/")[2] if values else None
+
+    def _folders(self, table: Table, before: int | None = None) -> list[_Folder]:
+        by_version = {}
         for marker in find(self.spark, f"{self.root}/{table.name}", "*/_SUCCESS"):
             path = marker.removesuffix("/_SUCCESS")
-            load, kind, _ = path.rpartition("/")[2].rsplit("-", 2)
-            first_attempts.setdefault((int(load), kind), path)
-        return sorted(_Folder(load, kind, path) for (load, kind), path in first_attempts.items())
-
-    def _write(self, table: Table, rows: DataFrame, load: int, kind: str, withdrawn: Column | None = None) -> None:
+            load, kind, details = path.rpartition("/")[2].rsplit("-", 2)
+            version, first, source, _ = details.split("_")
+            by_version.setdefault(version, _Folder(int(version), int(first), int(load), kind, source, path))
+        return sorted(folder for folder in by_version.values() if before is None or folder.load < before)
+
+    def _live(self, table: Table, before: int | None = None) -> list[_Folder]:
+        live = []
+        for folder in self._folders(table, before)[::-1]:
+            if not live or folder.version < live[-1].first:
+                live.append(folder)
+        return live[::-1]
+
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        load: int,
+        kind: str,
+        source: str = "",
+        withdrawn: Column | None = None,
+        first: int | None = None,
+    ) -> None:
+        version = max((folder.version for folder in self._folders(table)), default=0) + 1
         if table.key:
             withdrawn = F.lit(False) if withdrawn is None else withdrawn
-            rows = rows.withColumns({"_load": F.lit(load), "_withdrawn": withdrawn})
-        rows = conform(rows, _on_disk(table))
+            rows = rows.withColumns({"_version": F.lit(version), "_withdrawn": withdrawn})
+        rows = conform(rows.withColumn("_cluster", F.expr(table.cluster)) if table.cluster else rows, _on_disk(table))
         if table.order:
             rows = rows.orderBy(*table.order)
-        path = f"{self.root}/{table.name}/{load:08d}-{kind}-{time.time_ns()}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        elif table.cluster:
+            rows = rows.orderBy("_cluster") if kind in (_MERGED, _SNAPSHOT) else rows.sortWithinPartitions("_cluster")
+        name = f"{load:08d}-{kind}-{version}_{version if first is None else first}_{source}_{uuid4().hex[:8]}"
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.root}/{table.name}/{name}")
 
     def _scan(self, table: Table, folders: list[_Folder]) -> DataFrame:
         layout = _on_disk(table)
@@ -146,14 +231,20 @@ class Warehouse:
             return self.spark.read.schema(layout.ddl).parquet(*(folder.path for folder in folders))
         return no_rows(self.spark, layout)
 
-    def _scan_load(self, table: Table, load: int) -> DataFrame:
-        return self._scan(table, [f for f in self._folders(table) if (f.load, f.kind) == (load, _CHANGES)])
+    def _scan_loads(self, table: Table, loads: Sequence[int]) -> DataFrame:
+        return self._scan(table, [f for f in self._folders(table) if f.kind == _CHANGES and f.load in loads])
+
+
+def _current(table: Table, rows: DataFrame) -> DataFrame:
+    return keep_last(rows, table.key, ["_version"]) if table.key else rows
+
 
-    @staticmethod
-    def _visible(table: Table, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("_withdrawn")).select(*table.columns) if table.key else rows
+def _visible(table: Table, rows: DataFrame, lineage: bool) -> DataFrame:
+    present = rows.where(~F.col("_withdrawn")) if table.key else rows
+    return present.select(*table.columns, *(table.lineage if lineage else ()))
 
 
 def _on_disk(table: Table) -> Table:
-    versioning = {"_load": "bigint", "_withdrawn": "boolean"} if table.key else {}
-    return Table(table.name, {**table.columns, **versioning})
+    versioning = {"_version": "bigint", "_withdrawn": "boolean"} if table.key else {}
+    clustering = {"_cluster": "int"} if table.cluster else {}
+    return Table(table.name, {**table.columns, **table.lineage, **versioning, **clustering})

@@ -1,22 +1,25 @@
 """The batch loads applied to data as it arrives."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aeromart.loading.increments import stage_new_bookings
-from aeromart.loading.staging import stage_delivery
-from aeromart.loading.star import type_staged_bookings
+from aeromart.loading.batches import Batch
+from aeromart.loading.staging import stage_batch, stage_delivery
+from aeromart.loading.steps import type_staged
 from aeromart.operators.layout import Load
 from aeromart.plans.cleaning import type_flights
 from aeromart.plans.dimensions import flight_dimension
-from aeromart.schemas import DELAYS_TYPED, DIM_FLIGHT, FEEDS, FLIGHTS, PASSENGERS, Feed
-from aeromart.sources.csv_files import records_of, watch_lines
+from aeromart.schemas import DELAYS_TYPED, DIM_FLIGHT, FEEDS, FLIGHTS, PASSENGERS, PASSENGERS_QUARANTINE, TYPED, Feed
+from aeromart.sources.csv_files import hidden_files, records_of, watch_lines
 from aeromart.sources.warehouse import Warehouse
 from aeromart.streaming.runner import start, watch_feed
 
+log = logging.getLogger(__name__)
+
 
 def stage_files(
     warehouse: Warehouse,
@@ -25,14 +28,23 @@ def stage_files(
     feeds: Sequence[Feed] = FEEDS,
     line_end: str | None = None,
 ) -> list[StreamingQuery]:
-    """Stage the CSV files that appear in each feed's folder of an inbox."""
+    """Stage the CSV files that appear in each feed's folder of an inbox.
+
+    Files whose names start with `_` or `.` count as uploads in progress. They are logged, and read once renamed.
+    """
 
     def watch(feed: Feed) -> StreamingQuery:
+        def report_hidden() -> None:
+            if hidden := hidden_files(warehouse.spark, f"{inbox}/{feed.name}"):
+                log.warning("These %s files are not read until they are renamed: %s", feed.name, ", ".join(hidden))
+
         def store(lines: DataFrame, load_nbr: int) -> None:
+            report_hidden()
             stage_delivery(warehouse, feed, records_of(lines, line_end), Load(load_nbr))
 
         arriving = watch_lines(warehouse.spark, f"{inbox}/{feed.name}", line_end)
-        return start(arriving, warehouse, feed.staged, store, every)
+        report_hidden()
+        return start(arriving, warehouse, feed.staged, store, every, [feed.rejected])
 
     return [watch(feed) for feed in feeds]
 
@@ -41,13 +53,16 @@ def type_first_bookings(warehouse: Warehouse, inbox: str, every: str | None = No
     """Add the first record of each booking to the typed table.
 
     A repeat may come at any time, so no watermark could ever release a key from stream state. The staging table is
-    the memory instead; it also knows the bookings that failed typing.
+    the memory instead; it also knows the bookings that failed typing. A batch reads only the key columns of the
+    buckets that its own keys fall into.
     """
 
     def store(records: DataFrame, load_nbr: int) -> None:
-        type_staged_bookings(warehouse, stage_new_bookings(warehouse, records, load_nbr, ["record_id"]), load_nbr)
+        stage_batch(warehouse, PASSENGERS, Batch(records, "stream"), load_nbr)
+        type_staged(warehouse, PASSENGERS, load_nbr)
 
-    return [start(watch_feed(warehouse.spark, inbox, PASSENGERS), warehouse, PASSENGERS.staged, store, every)]
+    arriving = watch_feed(warehouse.spark, inbox, PASSENGERS)
+    return [start(arriving, warehouse, PASSENGERS.staged, store, every, [TYPED[PASSENGERS], PASSENGERS_QUARANTINE])]
 
 
 def extend_flight_dimension(

@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from aeromart.functions.parsing import parse_timestamp
 from aeromart.functions.text import filled
 from aeromart.functions.times import as_instant, from_instant, hour_start, time_literal
-from aeromart.loading.increments import DEPARTURES, merge_departures
+from aeromart.loading.increments import DEPARTURES, replace_reports
 from aeromart.operators.layout import union_all
 from aeromart.plans.cleaning import type_flights
 from aeromart.plans.ground import work_before_departure
 from aeromart.plans.punctuality import BOARD_STATUSES, daily_statuses, is_disrupted
 from aeromart.rules import FEEDBACK_SCALE, OVERALL
 from aeromart.schemas import FLIGHTS, OPERATIONS, PASSENGERS, Table, counts, text
+from aeromart.sources.scratch import materialize
 from aeromart.sources.warehouse import Warehouse
 from aeromart.streaming.runner import start, start_upserts, watch_feed
 
@@ -32,6 +33,7 @@ STATUS_BOARD = Table(
     "airport_status_board",
     {"airport_code": "string", "flight_date": "date"} | counts(*_BOARD_COUNTS),
     key=("airport_code", "flight_date"),
+    cluster="unix_date(flight_date)",
 )
 BOARD_DEPARTURES = replace(DEPARTURES, name="airport_status_board_departures")
 HOURLY_OPERATIONS = Table(
@@ -63,21 +65,21 @@ def keep_status_board(warehouse: Warehouse, inbox: str, every: str | None = None
     """Count each airport's departures per day by status, with corrections replacing earlier reports.
 
     A batch adds the counts of the reports that win and takes off those of the reports that they replace, so only
-    the lines of the board that change are written.
+    the lines of the board that change are read and written. Both stored tables are clustered by day.
     """
 
     def store(flights: DataFrame, load_nbr: int) -> None:
-        winners = merge_departures(warehouse, flights, BOARD_DEPARTURES, load_nbr)
-        replaced = daily_statuses(warehouse.read(BOARD_DEPARTURES, before=load_nbr, matching=winners))
-        change = daily_statuses(winners).unionByName(replaced.withColumns({c: -F.col(c) for c in _BOARD_COUNTS}))
+        added, replaced = map(daily_statuses, replace_reports(warehouse, flights, BOARD_DEPARTURES, load_nbr))
+        change = materialize(added.unionByName(replaced.withColumns({name: -F.col(name) for name in _BOARD_COUNTS})))
         lines = (
-            union_all(change.withColumn("changed", F.lit(True)), warehouse.read(STATUS_BOARD, before=load_nbr))
+            union_all(change, warehouse.read(STATUS_BOARD, before=load_nbr, matching=change))
             .groupBy(*STATUS_BOARD.key)
-            .agg(*(F.sum(name).alias(name) for name in _BOARD_COUNTS), F.bool_or("changed").alias("changed"))
+            .agg(*(F.sum(name).alias(name) for name in _BOARD_COUNTS))
         )
-        warehouse.append(STATUS_BOARD, lines.where("changed"), load_nbr, withdrawn=F.col("departures") == 0)
+        warehouse.append(STATUS_BOARD, lines, load_nbr, withdrawn=F.col("departures") == 0)
 
-    return [start(type_flights(watch_feed(warehouse.spark, inbox, FLIGHTS)), warehouse, STATUS_BOARD, store, every)]
+    arriving = type_flights(watch_feed(warehouse.spark, inbox, FLIGHTS))
+    return [start(arriving, warehouse, STATUS_BOARD, store, every, [BOARD_DEPARTURES])]
 
 
 def count_hourly_operations(warehouse: Warehouse, inbox: str, every: str | None = None) -> list[StreamingQuery]:
@@ -166,7 +168,7 @@ def explain_disruptions(warehouse: Warehouse, inbox: str, every: str | None = No
         counted = work_before_departure(affected, recent.where("NOT is_flight"), PREPARATION_MINUTES)
         warehouse.append(DISRUPTED_FLIGHT_OPERATIONS, counted.withColumn("scheduled_departure", time), load_nbr)
 
-    return [start(events, warehouse, DISRUPTION_EVENTS, store, every)]
+    return [start(events, warehouse, DISRUPTION_EVENTS, store, every, [DISRUPTED_FLIGHT_OPERATIONS])]
 
 
 def _is_timely() -> Column:

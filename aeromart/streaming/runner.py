@@ -4,22 +4,21 @@ Each micro-batch becomes one numbered load. Spark repeats an unfinished batch wi
 warehouse skips what is stored already, so every record counts exactly once.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from aeromart.operators.layout import union_all
+from aeromart.loading.batches import fingerprint
 from aeromart.schemas import Feed, Table
 from aeromart.session import derived_session, side_by_side
 from aeromart.sources.folders import make_folder
-from aeromart.sources.replay import instalments
-from aeromart.sources.scratch import scratch_path, scratch_scope
+from aeromart.sources.replay import Shipment
+from aeromart.sources.scratch import scratch_scope
 from aeromart.sources.warehouse import Warehouse
 
 REPLAY_INSTALMENTS = 3
-MIN_RECORDS_PER_PARTITION = 20_000
 
 # Starts the queries that keep some tables of a warehouse current from an inbox folder.
 Starter = Callable[[Warehouse, str], list[StreamingQuery]]
@@ -29,7 +28,7 @@ def watch_feed(spark: SparkSession, inbox: str, feed: Feed) -> DataFrame:
     """The records of the Parquet files that appear in the feed's folder of an inbox."""
     folder = f"{inbox}/{feed.name}"
     make_folder(spark, folder)
-    return spark.readStream.schema(feed.received.ddl).parquet(folder)
+    return spark.readStream.schema(feed.received.ddl).parquet(folder, recursiveFileLookup=True)
 
 
 def start(
@@ -38,16 +37,20 @@ def start(
     table: Table,
     store: Callable[[DataFrame, int], object],
     every: str | None = None,
+    also_writes: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Call `store(batch, load_nbr)` for each batch, with load numbers that continue those of `table`.
 
     The query runs at the interval `every`, such as "1 minute". Without one it handles what has arrived and ends.
+    The small folders that batches leave in `table`, and in those that it `also_writes`, are merged as they pile up.
     """
     first_load = int(warehouse.remember(f"{table.name}_first_streamed_load", str(warehouse.next_load(table))))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
             store(batch, first_load + batch_id)
+        for written in (table, *also_writes):
+            warehouse.merge_recent(written)
 
     return (
         stream.writeStream.outputMode("update")
@@ -84,24 +87,27 @@ def finish(queries: Iterable[StreamingQuery]) -> None:
             query.stop()
 
 
-def replay(records: Mapping[Feed, DataFrame], order: Column, warehouse: Warehouse, starter: Starter) -> None:
-    """Deliver archived records to a new inbox in instalments, resuming the queries from their checkpoints for each."""
-    spark, tables = warehouse.spark, list(records.values())
-    inbox = scratch_path(spark, "inbox")
-    streamed = Warehouse(_sized_session(spark, union_all(*tables).count()), warehouse.root)
-
-    def deliver(feed: Feed, due: Column) -> None:
-        records[feed].where(due).write.mode("append").parquet(f"{inbox}/{feed.name}")
+def replay(
+    records: Mapping[Feed, DataFrame],
+    write: Callable[[Feed, DataFrame, str], None],
+    warehouse: Warehouse,
+    name: str,
+    starter: Starter,
+) -> None:
+    """Deliver archived records to the warehouse's inbox `_inbox/<name>`, resuming the queries for each instalment.
 
-    for due in instalments(tables, order, REPLAY_INSTALMENTS):
-        side_by_side(spark, *(partial(deliver, feed, due) for feed in records))
+    `write(feed, records, folder)` makes the files of a `Shipment`. Records that were delivered before are not again.
+    """
+    spark, inbox = warehouse.spark, f"{warehouse.root}/_inbox/{name}"
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    streamed = Warehouse(derived_session(spark, settings), warehouse.root)
+
+    def prepare(feed: Feed) -> Shipment:
+        outbox = f"{warehouse.root}/_outbox/{name}/{feed.name}-{fingerprint(records[feed])}"
+        return Shipment.prepare(spark, outbox, partial(write, feed, records[feed]))
+
+    shipments = side_by_side(spark, *(partial(prepare, feed) for feed in records))
+    for instalment in range(REPLAY_INSTALMENTS):
+        for feed, shipment in zip(records, shipments):
+            shipment.hand_over(instalment, f"{inbox}/{feed.name}")
         finish(starter(streamed, inbox))
-
-
-def _sized_session(spark: SparkSession, records: int) -> SparkSession:
-    """Spark never merges small partitions of stream state, so a replay of known size uses no more than it can fill."""
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 + records // MIN_RECORDS_PER_PARTITION)
-    return derived_session(
-        spark,
-        {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.streaming.noDataMicroBatches.enabled": "false"},
-    )

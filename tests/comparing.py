@@ -6,12 +6,12 @@ import duckdb
 import pyarrow as pa
 
 from aeromart.jobs.statements import statement
-from aeromart.schemas import FEEDS
+from aeromart.schemas import FEEDS, TICKETS
 
 
 def duck(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in (table for feed in FEEDS for table in (feed.received, feed.archived)):
+        for table in (TICKETS.received, *(table for feed in FEEDS for table in (feed.received, feed.archived))):
             connection.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
         return pa.table(connection.sql(sql))
 

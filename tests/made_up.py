@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from aeromart.rules import FEEDBACK_COLUMNS
-from aeromart.schemas import DELAYS, FEEDS, FLIGHTS, OPERATIONS, PASSENGERS, Feed, Table
+from aeromart.schemas import DELAYS, FEEDS, FLIGHTS, OPERATIONS, PASSENGERS, TICKETS, Feed, Table
 
 ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "timestamp_ntz": pa.timestamp("us")}
 
@@ -56,12 +56,18 @@ def feed_frame(spark, feed: Feed, *changes: dict):
 
 
 def write_tables(folder: Path, rows: dict[str, list[dict]]) -> str:
-    """Write all eight input tables; those not named are empty."""
-    for table in (table for feed in FEEDS for table in (feed.received, feed.archived)):
+    """Write all nine input tables; those not named are empty."""
+    folder.mkdir(exist_ok=True)
+    for table in (TICKETS.received, *(table for feed in FEEDS for table in (feed.received, feed.archived))):
         pq.write_table(arrow_table(table, rows.get(table.name, [])), folder / f"{table.name}.parquet")
     return str(folder)
 
 
+def write_feeds(folder: Path, **changes: list[dict]) -> str:
+    """A data folder with the `records` of some feeds, given by the feed's name."""
+    return write_tables(folder, {feed.received.name: records(feed, *changes.get(feed.name, [])) for feed in FEEDS})
+
+
 def csv_line(values, quote_all: bool = False) -> str:
     def field(value: str) -> str:
         needs_quotes = quote_all or value.startswith('"') or any(c in value for c in ",\r\n")
@@ -78,7 +84,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     for feed, make in makers.items():
         tables[feed.received.name] = maker.received(make())
         tables[feed.archived.name] = maker.archived(feed, make())
-    return tables
+    tickets = maker.tickets(tables[PASSENGERS.received.name], tables[FLIGHTS.received.name])
+    return tables | {TICKETS.received.name: maker.received(tickets)}
 
 
 class _Awkward(random.Random):
@@ -188,6 +195,14 @@ class _Awkward(random.Random):
         listed += [(None, "No code"), ("", "Blank code"), ("D04", "x" * 250), ("D05", "x" * 251)]
         return [{"delay_code": c, "description": d, "received_at": self.moment()} for c, d in listed]
 
+    def tickets(self, bookings: list[dict], flights: list[dict]) -> list[dict]:
+        def departure(flight_id: str | None) -> str | None:
+            times = [flight["scheduled_departure"] for flight in flights if flight["flight_id"] == flight_id]
+            return self.mostly(self.choice(times or [None]), self.TIMES)
+
+        ticketed = self.choices(bookings, k=2 * len(bookings))
+        return [booking | {"scheduled_departure": departure(booking["flight_id"])} for booking in ticketed]
+
     def received(self, rows: list[dict]) -> list[dict]:
         ids = self.sample(range(-1000, 10**12), len(rows))
         loads = (self.choice([1, 2, 4, 7]) if self.random() < 0.2 else [1, 2, 4, 7][i * 4 // 10**12] for i in ids)

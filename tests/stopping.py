@@ -9,9 +9,9 @@ from aeromart.sources.warehouse import Warehouse
 
 
 @contextmanager
-def stopped_before(table: Table):
+def stopped_before(table: Table, method: str = "append"):
     """Expect the enclosed run to stop when it is about to write to the table."""
-    yield from _stopped(table, written=False)
+    yield from _stopped(table, written=False, method=method)
 
 
 @contextmanager
@@ -20,8 +20,8 @@ def stopped_after(table: Table):
     yield from _stopped(table, written=True)
 
 
-def _stopped(table: Table, written: bool):
-    append = Warehouse.append
+def _stopped(table: Table, written: bool, method: str = "append"):
+    append = getattr(Warehouse, method)
 
     def append_or_stop(warehouse, target, *arguments, **options):
         stored = append(warehouse, target, *arguments, **options) if written or target != table else None
@@ -30,5 +30,5 @@ def _stopped(table: Table, written: bool):
         return stored
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(Warehouse, "append", append_or_stop)
+        patch.setattr(Warehouse, method, append_or_stop)
         yield

@@ -57,6 +57,44 @@ def test_a_stray_quote_costs_only_its_own_record(spark, tmp_path):
     assert dict(checked.select("record_no", "reason").collect()) == expected
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_quoted_line_ends_of_every_kind_survive(spark, tmp_path, line_end):
+    values = ["a\r\nb", "a\rb", "a\nb", "\r", "\r\n\r\n"]
+    (tmp_path / "a.csv").write_bytes(line_end.join(["code,text", *(f'D,"{value}"' for value in values), ""]).encode())
+    staged = accepted_records(check_records(read_records(spark, str(tmp_path)), DELAYS), DELAYS)
+    assert column(staged, "description") == values
+
+
+def test_a_quoted_field_of_any_length_is_one_record(spark, tmp_path):
+    endless = '"' + "D9,invented\n" * 20_000 + '"'
+    (tmp_path / "a.csv").write_text(f"code,text\nD1,{endless}\nD2,ignored extra field,{endless}\nD3,last\n")
+    checked = check_records(read_records(spark, str(tmp_path)), DELAYS)
+    assert column(checked, "reason") == ["too_long", None, None]
+    assert column(checked, "field_count") == [2, 3, 2]
+
+
+def test_files_that_cannot_be_read_are_reported(spark, warehouse, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    files = {"_jan.csv": "h\nD1,a\n", "mac.csv": "h\rD2,b\r", "sound.csv": "h\nD3,c\n", "_SUCCESS": ""}
+    for name, content in files.items():
+        (folder / name).write_bytes(content.encode())
+    with pytest.raises(Exception, match="is rejected: unreadable_file"):
+        stage_delivery(warehouse, DELAYS, read_records(spark, str(folder)), strict=True)
+    assert column(stage_delivery(warehouse, DELAYS, read_records(spark, str(folder))), "delay_code") == ["D3"]
+    rejected = warehouse.read(DELAYS.rejected).select("file_name", "reason").collect()
+    assert dict(rejected) == {"_jan.csv": "unreadable_file", "mac.csv": "unreadable_file"}
+
+
+def test_replayed_records_neither_merge_nor_fall_apart(spark, tmp_path, tiny_splits):
+    dice = random.Random(0)
+    archived = archive(spark, DELAYS, *(hostile_text(dice, 'a,,""\n\r') for _ in range(3000)))
+    deliver_csv(archived, DELAYS, str(tmp_path), part_size=1100)
+    direct, replayed = (check_records(records, DELAYS) for records in (archived, read_records(spark, str(tmp_path))))
+    for name in ("fields", "reason"):
+        assert column(replayed, name) == column(direct, name)
+
+
 def test_a_file_replayed_in_parts_keeps_its_records_and_their_numbers(spark, tmp_path, tiny_splits):
     texts = ["header", *(f'\ufeffD{n},"a\nb"' if n % 5 else "" for n in range(1, 9000))]
     deliver_csv(archive(spark, DELAYS, *texts), DELAYS, str(tmp_path), "\r\n", part_size=701)
@@ -96,6 +134,15 @@ def test_a_booking_delivered_again_is_not_staged_again(spark, warehouse):
     assert [row.record_text for row in warehouse.read_load(PASSENGERS.rejected, 1).collect()] == ["short"]
 
 
+def test_deliveries_without_a_number_are_told_apart_by_their_content(spark, warehouse):
+    first, second = (archive(spark, DELAYS, "header", record) for record in ("D1,Fog", "D2,Ice"))
+    for delivery in (first, second, first):
+        stage_delivery(warehouse, DELAYS, delivery)
+    assert column(warehouse.read(DELAYS.staged), "delay_code") == ["D1", "D2"]
+    with pytest.raises(ValueError, match="already stored from other input"):
+        stage_delivery(warehouse, DELAYS, second, Load(1))
+
+
 def test_exported_values_survive_spark_and_the_csv_module(spark, tmp_path):
     table = Table("sample", {"a": "string", "n": "double", "day": "date", "time": "timestamp_ntz", "b": "string"})
     dice, letters = random.Random(0), 'a 𝒜,"\n\r\t\\#\ufeff\x00'

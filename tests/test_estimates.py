@@ -52,6 +52,12 @@ def test_any_range_of_loads_is_answered_without_the_old_records(spark, data, war
     assert sketches.travellers_in_loads(stored, 4, 9).first()[0] == close_to(exact_travellers(data("sf0.01"), 4, 9))
 
 
+def test_a_load_that_comes_late_gets_its_sketch(spark, data, warehouse):
+    feed = read_feed(spark, data("sf0.001"), PASSENGERS)
+    sketch_new_loads(warehouse, feed.where("load_nbr <> 3"))
+    assert sorted(row.load_nbr for row in sketch_new_loads(warehouse, feed).collect()) == list(range(1, 13))
+
+
 def test_fare_quantiles_are_fares_of_nearly_the_right_rank(spark, folder):
     fares = defaultdict(list)
     for booking in stated(folder, "bookings_with_flights"):

@@ -1,20 +1,25 @@
 """Loads that are repeated, reordered and stopped half-way. All records are made up."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from aeromart.cli import main
-from aeromart.jobs import inputs, typed
+from aeromart.jobs import inputs, passenger_reports, typed, upkeep
 from aeromart.loading import increments, star
+from aeromart.loading.facts import FACTS, load_facts, stored_changes, waiting_list
 from aeromart.operators.layout import Load
 from aeromart.plans import cleaning, facts
+from aeromart.rules import LOOKUP_WITH_POINTS, LOOKUP_WITHOUT_POINTS
 from aeromart.schemas import (
     DIM_DATE,
     DIM_PASSENGER,
     FACT,
     FEEDS,
+    FLIGHTS,
+    FLIGHTS_TYPED,
     PASSENGERS,
     PASSENGERS_QUARANTINE,
     PASSENGERS_TYPED,
@@ -27,15 +32,22 @@ from tests.made_up import csv_line, feed_frame, records
 from tests.stopping import stopped_before
 
 
-def write_delivery(folder, *bookings: dict) -> str:
+def write_delivery(folder, *bookings: dict, flights=({"delay_code": "D01"},)) -> str:
     for feed in FEEDS:
-        rows = records(feed, *(bookings if feed is PASSENGERS else [{"delay_code": "D01"}]))
+        rows = records(feed, *{PASSENGERS: bookings, FLIGHTS: flights}.get(feed, [{}]))
         lines = [",".join(feed.fields), *(csv_line(row[name] for name in feed.fields) for row in rows)]
         (folder / feed.name).mkdir(parents=True)
         (folder / feed.name / "delivery.csv").write_text("\n".join(lines) + "\n")
     return str(folder)
 
 
+def assert_facts_equal_a_rebuild(warehouse, tables) -> None:
+    layers = [warehouse.read(table) for table in (PASSENGERS_TYPED, FLIGHTS_TYPED, DIM_PASSENGER)]
+    for table, lookup in zip(tables, (LOOKUP_WITH_POINTS, LOOKUP_WITHOUT_POINTS)):
+        rebuilt = facts.booking_fact(*layers, Load(), lookup=lookup)
+        assert_same_rows(*(rows_of(rows.drop("etl_load_nbr")) for rows in (warehouse.read(table), rebuilt)))
+
+
 def test_two_deliveries_with_a_stop_and_a_rerun(spark, warehouse, tmp_path, capsys):
     untypable = {"first_name": "Bad", "dob": "junk"}
     first = write_delivery(tmp_path / "1", {}, {"first_name": "Two\nLines"}, untypable)
@@ -81,6 +93,8 @@ def test_booking_loads_one_by_one_with_a_stop_and_repeats(spark, data, warehouse
         increments.apply_booking_load(warehouse, feed, load_nbr)
 
     assert_same_rows(rows_of(warehouse.read(DIM_PASSENGER)), stated(data("awkward"), "load_bookings_incrementally"))
+    assert warehouse.loads(DIM_PASSENGER) == [1, 2, 4, 7]
+    assert warehouse.read(DIM_PASSENGER).select("etl_loaded_date").distinct().count() == 4
     assert files_of_first_load < set(warehouse.read(DIM_PASSENGER).inputFiles())
 
 
@@ -109,25 +123,97 @@ def test_travellers_keep_their_keys_and_count_a_repeated_load_once(spark, data,
 
 
 def test_a_refreshed_fact_equals_a_rebuild_and_a_second_refresh_changes_nothing(spark, data, warehouse):
-    feed, flights = read_feed(spark, data("awkward"), PASSENGERS), inputs.flights(spark, data("awkward"))
+    for feed in (PASSENGERS, FLIGHTS):
+        increments.type_received(warehouse, feed, read_feed(spark, data("awkward"), feed))
     for load_nbr in (2, 7):
-        increments.apply_booking_load(warehouse, feed, load_nbr)
-        changes = increments.refresh_fact(warehouse, flights.where(F.col("load_nbr") <= load_nbr), Load(load_nbr))
-    assert {row.change for row in changes.select("change").distinct().collect()} == {"insert", "delete"}
-    assert increments.refresh_fact(warehouse, flights, Load(7)).count() == 0
-
-    rebuilt = facts.booking_fact(warehouse.read(PASSENGERS_TYPED), flights, warehouse.read(DIM_PASSENGER), Load())
-    stored = warehouse.read(increments.CURRENT_FACT).drop("booking_record_id", "etl_load_nbr")
-    assert_same_rows(rows_of(stored), rows_of(rebuilt.drop("etl_load_nbr")))
+        load_facts(warehouse, load_nbr, [FACT])
+    assert set(column(stored_changes(warehouse, FACT, 7), "change", "passenger_sk")) == {"insert", "delete"}
+    files = set(warehouse.read(FACT).inputFiles())
+    for load_nbr in (7, 8):
+        load_facts(warehouse, load_nbr, [FACT])
+    assert set(warehouse.read(FACT).inputFiles()) == files
+    assert_facts_equal_a_rebuild(warehouse, [FACT])
+
+
+def test_capacity_holds_across_deliveries_and_only_touched_queues_are_rebuilt(spark, warehouse, tmp_path, monkeypatch):
+    def cabin(prefix: str) -> list[dict]:
+        return [{"first_name": f"{prefix}{i:02}", "travel_class": "Business"} for i in range(80)]
+
+    rebuilt, seat_bookings = [], facts.seat_bookings
+
+    def counting(bookings, *arguments, **options):
+        rebuilt.append(bookings.count())
+        return seat_bookings(bookings, *arguments, **options)
+
+    early = {"flight_id": "F2", "dob": "1950-05-05"}
+    deliveries = [
+        ([*cabin("M"), early, {"first_name": "Bystander", "dob": "1960-06-06"}], [{}], 80 + 1),
+        ([*cabin("A"), early | {"flight_id": "F1", "reward_points": "7"}], [], 80 + 1 + 1),
+        ([], [{"flight_id": "F2"}], 80 + 1 + 2),
+    ]
+    for number, (bookings, flights, fact_rows) in enumerate(deliveries, 1):
+        folder = write_delivery(tmp_path / str(number), *bookings, flights=flights)
+        with monkeypatch.context() as patch:
+            patch.setattr(facts, "seat_bookings", counting)
+            star.load_delivery(spark, folder, warehouse.root, number)
+        assert warehouse.read(FACT).count() == fact_rows
+    assert rebuilt == [82, 82, 162, 162, 1, 1]
+    assert_facts_equal_a_rebuild(warehouse, FACTS)
+    assert max(row.fact_rows for row in passenger_reports.experience_summary(spark, warehouse.root).collect()) == 83
+
+    with pytest.raises(ValueError, match="already stored from other input"):
+        star.load_delivery(spark, str(tmp_path / "1"), warehouse.root, 3)
+
+
+def test_reports_read_the_stored_layers_of_a_warehouse_with_another_date_format(spark, warehouse, tmp_path):
+    folder = write_delivery(tmp_path / "in", {"dob": "31.01.1990"})
+    main(["load", "--input", folder, "--warehouse", warehouse.root, "--load-nbr", "1", "--dob-format", "dd.MM.yyyy"])
+    revenue = passenger_reports.route_revenue(spark, warehouse.root)
+    assert {row.total_fare for row in revenue.collect()} == {100.0}
+    views = {
+        "passengers_typed": inputs.bookings(spark, warehouse.root),
+        "fact": inputs.weighted_fact(spark, warehouse.root),
+        "dim_flight": inputs.dim_flight(spark, warehouse.root, Load()),
+    }
+    for name, view in views.items():
+        assert {path.split("/")[-3] for path in view.inputFiles()} == {name}
+
+
+def test_a_booking_load_that_comes_late_or_changed_is_refused(spark, warehouse):
+    feed = feed_frame(spark, PASSENGERS, *({"first_name": str(n), "load_nbr": n} for n in (1, 2, 3)))
+    bookings = cleaning.type_bookings(feed)
+    for apply, rows in ((increments.apply_booking_load, feed), (increments.merge_travellers, bookings)):
+        apply(warehouse, rows.where("load_nbr <> 2"), 3)
+        with pytest.raises(ValueError, match="Load 2 cannot be added"):
+            apply(warehouse, rows, 3)
+        with pytest.raises(ValueError, match="Load 1 of .* is already stored from other input"):
+            apply(warehouse, rows.withColumn("gender", F.lit("Other")), 1)
+
+
+def test_a_withdrawal_that_stops_twice_is_finished_and_then_changes_nothing(spark, data, warehouse):
+    withdraw = partial(upkeep.withdraw_booking_load, spark, data("awkward"), warehouse.root)
+    for table in (PASSENGERS_TYPED, waiting_list(FACT)):
+        with stopped_before(table, "amend"):
+            withdraw()
+    for _ in range(2):
+        assert_same_rows(rows_of(withdraw()), stated(data("awkward"), "withdraw_booking_load"))
+    assert_facts_equal_a_rebuild(warehouse, [FACT])
+    sorted_out = [column(warehouse.read(table), "record_id") for table in (PASSENGERS_TYPED, PASSENGERS_QUARANTINE)]
+    assert sorted(sum(sorted_out, [])) == column(warehouse.read(PASSENGERS.staged).where("load_nbr > 1"), "record_id")
+    with pytest.raises(ValueError, match="Booking load 3 is not in the warehouse"):
+        withdraw(load_nbr=3)
 
 
 def test_independent_loads_retry_once_and_survive_each_others_failures(spark, warehouse):
+    def load(table: Table, build):
+        return warehouse.append(table, build())
+
     sound, flaky, broken = (Table(name, {"id": "bigint"}) for name in ("sound", "flaky", "broken"))
     failing = spark.range(9).where(F.assert_true(F.col("id") < 8, "lost").isNull())
     flaky_tries, broken_tries = iter([failing, spark.range(9)]), iter([failing, failing, "unused"])
     builders = [(broken, broken_tries.__next__), (flaky, flaky_tries.__next__), (sound, lambda: spark.range(5))]
     with pytest.raises(Exception, match="lost"):
-        star.load_independently(warehouse, builders, 1)
+        star.load_independently(spark, [partial(load, *builder) for builder in builders])
     assert [warehouse.read(table).count() for table in (sound, flaky, broken)] == [5, 9, 0]
     assert next(broken_tries) == "unused"
 

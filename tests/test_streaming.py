@@ -1,19 +1,20 @@
 """Every stream, stopped after writing a batch but before Spark has recorded it, ends with the batch result."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from aeromart.functions.times import epoch_minutes
-from aeromart.jobs import inputs
+from aeromart.jobs import inputs, live
 from aeromart.schemas import DELAYS, DIM_FLIGHT, FLIGHTS, OPERATIONS, PASSENGERS, PASSENGERS_TYPED
 from aeromart.sources.feeds import read_feed
 from aeromart.sources.replay import instalments
 from aeromart.streaming import ingest, monitors
 from aeromart.streaming.runner import finish
 from tests.comparing import assert_same_rows, column, rows_of, stated
-from tests.made_up import feed_frame
+from tests.made_up import feed_frame, write_feeds
 from tests.stopping import stopped_after
 
 
@@ -77,6 +78,43 @@ def test_disruptions_with_either_side_first(interrupted_run, assert_holds):
     assert_holds(monitors.DISRUPTED_FLIGHT_OPERATIONS, "stream_disrupted_flight_operations")
 
 
+@pytest.mark.parametrize(
+    "starter, feed, varying",
+    [
+        (ingest.type_first_bookings, PASSENGERS, ["first_name"]),
+        (monitors.keep_status_board, FLIGHTS, ["flight_id", "source_airport_code"]),
+    ],
+)
+def test_a_batch_of_one_row_does_not_shuffle_stored_history(spark, warehouse, tmp_path, starter, feed, varying):
+    def shuffled_by(start: int, end: int) -> int:
+        records = feed_frame(spark, feed, {}).withColumn("record_id", F.expr(f"explode(sequence({start}L, {end}L))"))
+        records = records.withColumns(dict.fromkeys(varying, F.expr("string(record_id % 5000)")))
+        records.write.mode("append").parquet(f"{tmp_path}/inbox/{feed.name}")
+        (query,) = starter(warehouse, f"{tmp_path}/inbox")
+        finish([query])
+        tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        stages = {stage for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds}
+        known = (stage for stage in stages if tracker.getStageInfo(stage))
+        return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+    assert shuffled_by(1, 5000) >= 5000
+    assert 0 < shuffled_by(5001, 5001) < 30
+
+
+def test_a_backfill_keeps_its_tables_and_takes_each_input_once(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("aeromart.sources.warehouse.FOLDERS_PER_MERGE", 2)
+    first = write_feeds(tmp_path / "1", flights=[{"flight_id": name} for name in "ABC"])
+    second = write_feeds(tmp_path / "2", flights=[{"flight_id": "D", "record_id": 9}])
+    with stopped_after(DIM_FLIGHT):
+        live.stream_dim_flight(spark, first, warehouse.root)
+    for folder in (first, second, first):
+        live.stream_dim_flight(spark, folder, warehouse.root)
+    stored = warehouse.read(DIM_FLIGHT)
+    assert column(stored, "flight_id_txt", "flight_id_txt") == list("ABCD")
+    assert len({Path(path).parent for path in stored.inputFiles()}) < len(warehouse.loads(DIM_FLIGHT))
+
+
 def test_watched_files_continue_a_table_that_batch_loads_began(spark, warehouse, tmp_path):
     earlier = feed_frame(spark, DELAYS, {"delay_code": "D0"}).selectExpr("*", "'old.csv' file_name", "1 record_no")
     warehouse.append(DELAYS.staged, earlier, 1)

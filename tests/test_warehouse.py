@@ -65,6 +65,18 @@ def test_later_loads_replace_and_withdraw_keyed_rows_also_across_a_compaction(sp
     assert warehouse.read(KEYED, before=2).count() == 4
 
 
+def test_merging_keeps_few_folders_to_read_and_the_same_rows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("aeromart.sources.warehouse.FOLDERS_PER_MERGE", 3)
+    folders = []
+    for load in range(1, 11):
+        warehouse.append(KEYED, numbers(spark, load - 1, load + 2, str(load)), load, withdrawn=F.col("id") % 4 == 0)
+        warehouse.merge_recent(KEYED)
+        folders.append(len({Path(path).parent for path in warehouse.read(KEYED).inputFiles()}))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert dict(warehouse.read(KEYED).collect()) == {i: str(min(i + 1, 10)) for i in range(12) if i % 4}
+    assert dict(warehouse.read(KEYED, before=3).collect()) == {1: "2", 2: "2", 3: "2"}
+
+
 def test_publishing_replaces_the_whole_table(spark, warehouse):
     warehouse.publish("report", numbers(spark, 0, 5))
     assert column(warehouse.publish("report", numbers(spark, 7, 9)), "id", "id") == [7, 8]
