@@ -106,3 +106,16 @@ def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     articles = with_main_text(read_table(spark, data_dir, "pages"))
     return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+JOBS = (
+    group_similar_embeddings,
+    pseudonymise_documents,
+    find_benchmark_leaks,
+    group_similar_documents,
+    archive_pages,
+    shard_documents,
+    pack_documents,
+    score_toxicity,
+    extract_articles,
+)
