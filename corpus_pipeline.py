@@ -14,7 +14,7 @@ from aeromart.llm.near_duplicates import drop_near_duplicates
 from aeromart.llm.surrogates import replace_personal_data
 from aeromart.llm.tables import Carried
 from aeromart.llm.toxicity import drop_toxic
-from aeromart.sources.scratch import materialize
+from aeromart.sources.scratch import keeps_only_its_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,7 +58,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's documents through all stages. Each result is written as Parquet and read by the next stage."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return _through(jobs.read_table(spark, sf_dir, "documents"), STAGES, sf_dir)
+
+
+@keeps_only_its_result
+def _through(docs: DataFrame, stages: list, sf_dir: str) -> DataFrame:
+    """Run the last stage on the stored result of the others, which is freed as soon as it has been used."""
+    *earlier, (_, last) = stages
+    return last(docs.sparkSession, _through(docs, earlier, sf_dir) if earlier else docs, sf_dir)
