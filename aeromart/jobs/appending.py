@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from aeromart.jobs import inputs
 from aeromart.loading.batches import fingerprint
+from aeromart.loading.staging import shift_past_stored_ids
 from aeromart.loading.steps import DIMENSION_STEPS
 from aeromart.operators.layout import Load
 from aeromart.plans.cleaning import rejected_bookings
@@ -36,9 +37,7 @@ def append_typed(warehouse: Warehouse, data_dir: str, feed: Feed, load_nbr: int
     received = read_feed(spark, data_dir, feed)
     source = fingerprint(received)
     number = warehouse.load_for(table, source, least_nbr) if load_nbr is None else load_nbr
-    shift = 0
-    if highest := warehouse.highest(table, "record_id", before=number):
-        shift = max(0, highest + 1 - (received.agg(F.min("record_id")).first()[0] or 0))
+    shift = shift_past_stored_ids(warehouse, table, received, number)
 
     def store(target: Table, rows: DataFrame) -> None:
         warehouse.append(target, rows.withColumn("record_id", F.col("record_id") + shift), number, source=source)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.loading.batches import split_by_load
-from aeromart.loading.staging import stage_batch
+from aeromart.loading.staging import stage_received
 from aeromart.loading.steps import DIMENSION_STEPS, type_staged
 from aeromart.plans import departures, sketches, travellers
 from aeromart.rules import DEPARTURE_KEY, TRAVELLER_KEY
@@ -42,7 +42,7 @@ def type_received(warehouse: Warehouse, feed: Feed, records: DataFrame) -> None:
     """
     with scratch_scope(warehouse.spark):
         for number, batch in split_by_load(records).items():
-            stage_batch(warehouse, feed, batch, number)
+            stage_received(warehouse, feed, batch, number)
             type_staged(warehouse, feed, number)
             if feed is PASSENGERS:
                 DIMENSION_STEPS[feed].catch_up(warehouse, number)

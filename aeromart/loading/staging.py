@@ -8,7 +8,7 @@ from aeromart.loading.batches import Batch, fingerprint
 from aeromart.operators.dedupe import new_rows, rows_like
 from aeromart.operators.layout import Load, union_all
 from aeromart.plans.staging import accepted_records, check_records, rejected_records
-from aeromart.schemas import FILE_POSITION, Feed
+from aeromart.schemas import FILE_POSITION, Feed, Table
 from aeromart.session import side_by_side
 from aeromart.sources.scratch import materialize
 from aeromart.sources.warehouse import Warehouse
@@ -44,6 +44,23 @@ def stage_delivery(
     return staged
 
 
+def stage_received(warehouse: Warehouse, feed: Feed, batch: Batch, load_nbr: int) -> DataFrame:
+    """`stage_batch` for a load of received records. They keep their ids unless an earlier load has used one of them."""
+    rows = batch.rows.withColumn("load_nbr", F.lit(load_nbr))
+    if shift := shift_past_stored_ids(warehouse, feed.staged, rows, load_nbr):
+        if not rows_like(warehouse.read(feed.staged, before=load_nbr), rows, ["record_id"]).isEmpty():
+            rows = rows.withColumn("record_id", F.col("record_id") + shift)
+    return stage_batch(warehouse, feed, Batch(rows, batch.source), load_nbr)
+
+
+def shift_past_stored_ids(warehouse: Warehouse, table: Table, records: DataFrame, load_nbr: int) -> int:
+    """What has to be added to the records' ids to put them all behind those of the table's earlier loads."""
+    if not any(number < load_nbr for number in warehouse.loads(table)):
+        return 0
+    lowest = records.agg(F.min("record_id")).first()[0]
+    return 0 if lowest is None else max(0, warehouse.highest(table, "record_id", before=load_nbr) + 1 - lowest)
+
+
 def stage_batch(
     warehouse: Warehouse, feed: Feed, batch: Batch, load_nbr: int, history: DataFrame | None = None
 ) -> DataFrame:
