@@ -1,11 +1,14 @@
 """Input cut into loads, each with a fingerprint by which a rerun is told from other input."""
 
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aeromart.session import meanwhile
 from aeromart.sources.scratch import scratch_path
+from aeromart.sources.warehouse import Source
 
 NO_ROWS = "empty"
 
@@ -15,12 +18,12 @@ class Batch:
     """The `rows` of one load and their `fingerprint`."""
 
     rows: DataFrame
-    source: str
+    source: Source
 
 
-def fingerprint(rows: DataFrame) -> str:
-    """A short name for the content of a table, whatever its files, partitions and order of rows."""
-    return rows.agg(_digest(rows)).first()[0]
+def fingerprint(rows: DataFrame) -> Future[str]:
+    """Start working out a short name for the content of a table, whatever its files, partitions and order of rows."""
+    return meanwhile(rows.sparkSession, lambda: rows.agg(_digest(rows)).first()[0])
 
 
 def split_by_load(records: DataFrame) -> dict[int, Batch]:

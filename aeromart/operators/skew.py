@@ -18,7 +18,7 @@ from aeromart.sources.scratch import materialize
 
 # A slice is the share of a hot group that one task gets. It is never made smaller than this setting says.
 MIN_SLICE_ROWS_SETTING = "spark.aeromart.minSliceRows"
-MIN_SLICE_ROWS = 4000
+MIN_SLICE_ROWS = 16_000
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 16_384
 SAMPLED_PER_SLICE = 16

@@ -1,7 +1,7 @@
 """The Spark session of the command line, and running independent Spark jobs side by side."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import suppress
 from contextvars import copy_context
 from typing import TypeVar
@@ -12,10 +12,20 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Loads run many similar plans. With one class loader and a larger cache, their generated code is compiled only once.
+# The other settings spare the descriptions of plans and call sites that a batch run shows to nobody.
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. The library needs no particular settings, so any other session serves as well."""
-    builder = SparkSession.builder.appName("aeromart").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("aeromart").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -34,6 +44,14 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Re
 
     Every action runs to its end, whatever happens to the others; the first failure is raised afterwards.
     """
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+    futures = [meanwhile(spark, action) for action in actions]
+    wait(futures)
     return [future.result() for future in futures]
+
+
+def meanwhile(spark: SparkSession, action: Callable[[], Result]) -> Future[Result]:
+    """Start an action whose result is needed only later."""
+    pool = ThreadPoolExecutor(1)
+    future = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+    pool.shutdown(wait=False)
+    return future

@@ -3,14 +3,23 @@
 import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import cache
 from uuid import uuid4
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
+@cache
+def _hadoop(context: SparkContext):
+    """Hadoop's path class and settings. Looking a class up by name costs more than most folder operations."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, settings = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(settings), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from aeromart.sources.folders import make_session_folder, passing_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _session_folder = cache(make_session_folder)
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -66,5 +67,5 @@ def keeps_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., D
 
 
 def _store(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    rows.write.options(**WITHOUT_MARKER).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,13 +1,14 @@
 """Parquet tables that grow by numbered loads, each visible completely or not at all.
 
-Every write goes to a folder of its own, and only folders with Spark's `_SUCCESS` marker are read. Nothing is renamed,
-overwritten or deleted, so this holds on object stores too and readers are never disturbed. A folder's name records
-the `source` of its rows: repeating a finished load does nothing, and using its number for other input is an error.
+Every write goes to a folder of its own, and only folders with a `_SUCCESS` marker are read. Nothing is renamed,
+overwritten or deleted, so this holds on object stores too and readers are never disturbed. The marker's name records
+the `source` of the rows: repeating a finished load does nothing, and using its number for other input is an error.
 A table takes one writer at a time.
 """
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import datetime
 from threading import Lock
@@ -21,11 +22,14 @@ from aeromart.functions.times import utc_now
 from aeromart.operators.dedupe import keep_last, rows_like
 from aeromart.operators.layout import Load, conform, no_rows
 from aeromart.schemas import Table
-from aeromart.sources.folders import find, make_folder
-from aeromart.sources.scratch import scratch_path
+from aeromart.sources.folders import find, make_folder, write_file
+from aeromart.sources.scratch import WITHOUT_MARKER, scratch_path
 
 log = logging.getLogger(__name__)
 
+# What a load was made from. A new load needs it only to commit, so it may be worked out while the rows are written.
+Source = str | Future[str]
+
 # `merge_recent` joins this many folders of one generation into one of the next.
 FOLDERS_PER_MERGE = 8
 
@@ -82,9 +86,9 @@ class Warehouse:
         """The number after the highest load of any of the tables."""
         return max((load for table in tables for load in self.loads(table)), default=0) + 1
 
-    def load_for(self, table: Table, source: str, least: int = 1) -> int:
+    def load_for(self, table: Table, source: Source, least: int = 1) -> int:
         """The load that holds a source already, or else the table's next one but no less than `least`."""
-        known = [load for load, stored in self.sources(table).items() if stored == source]
+        known = [load for load, stored in self.sources(table).items() if stored == _known(source)]
         return known[-1] if known else max(self.next_load(table), least)
 
     def latest_source(self, table: Table, before: int | None = None) -> str | None:
@@ -92,14 +96,14 @@ class Warehouse:
         return next((f.source for f in self._folders(table, before)[::-1] if f.kind in (_CHANGES, _AMENDMENT)), None)
 
     def append(
-        self, table: Table, rows: DataFrame, load: int = 1, withdrawn: Column | None = None, source: str = ""
+        self, table: Table, rows: DataFrame, load: int = 1, withdrawn: Column | None = None, source: Source = ""
     ) -> DataFrame:
         """Store a load unless it is there already, matching columns by name, and return its stored rows.
 
         In a table with a key, the rows replace those of earlier loads, or remove them where `withdrawn` is true.
         """
         stored = self.sources(table)
-        if stored.get(load, source) != source:
+        if load in stored and stored[load] != _known(source):
             raise ValueError(f"Load {load} of {table.name} is already stored from other input")
         if load in stored:
             log.info("Load %s of %s is already stored", load, table.name)
@@ -188,10 +192,10 @@ class Warehouse:
 
     def _folders(self, table: Table, before: int | None = None) -> list[_Folder]:
         by_version = {}
-        for marker in find(self.spark, f"{self.root}/{table.name}", "*/_SUCCESS"):
-            path = marker.removesuffix("/_SUCCESS")
+        for marker in find(self.spark, f"{self.root}/{table.name}", "*/_SUCCESS_*"):
+            path, _, source = marker.rpartition("/_SUCCESS_")
             load, kind, details = path.rpartition("/")[2].rsplit("-", 2)
-            version, first, source, _ = details.split("_")
+            version, first, _ = details.split("_")
             by_version.setdefault(version, _Folder(int(version), int(first), int(load), kind, source, path))
         return sorted(folder for folder in by_version.values() if before is None or folder.load < before)
 
@@ -208,7 +212,7 @@ class Warehouse:
         rows: DataFrame,
         load: int,
         kind: str,
-        source: str = "",
+        source: Source = "",
         withdrawn: Column | None = None,
         first: int | None = None,
     ) -> None:
@@ -221,9 +225,10 @@ class Warehouse:
             rows = rows.orderBy(*table.order)
         elif table.cluster:
             rows = rows.orderBy("_cluster") if kind in (_MERGED, _SNAPSHOT) else rows.sortWithinPartitions("_cluster")
-        name = f"{load:08d}-{kind}-{version}_{version if first is None else first}_{source}_{uuid4().hex[:8]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.root}/{table.name}/{name}")
+        name = f"{load:08d}-{kind}-{version}_{version if first is None else first}_{uuid4().hex[:8]}"
+        path = f"{self.root}/{table.name}/{name}"
+        rows.write.options(**WITHOUT_MARKER).parquet(path)
+        write_file(self.spark, f"{path}/_SUCCESS_{_known(source)}", b"")
 
     def _scan(self, table: Table, folders: list[_Folder]) -> DataFrame:
         layout = _on_disk(table)
@@ -235,6 +240,10 @@ class Warehouse:
         return self._scan(table, [f for f in self._folders(table) if f.kind == _CHANGES and f.load in loads])
 
 
+def _known(source: Source) -> str:
+    return source if isinstance(source, str) else source.result()
+
+
 def _current(table: Table, rows: DataFrame) -> DataFrame:
     return keep_last(rows, table.key, ["_version"]) if table.key else rows
 

@@ -103,7 +103,7 @@ def replay(
     streamed = Warehouse(derived_session(spark, settings), warehouse.root)
 
     def prepare(feed: Feed) -> Shipment:
-        outbox = f"{warehouse.root}/_outbox/{name}/{feed.name}-{fingerprint(records[feed])}"
+        outbox = f"{warehouse.root}/_outbox/{name}/{feed.name}-{fingerprint(records[feed]).result()}"
         return Shipment.prepare(spark, outbox, partial(write, feed, records[feed]))
 
     shipments = side_by_side(spark, *(partial(prepare, feed) for feed in records))
