@@ -1,4 +1,4 @@
-"""What Python tasks need on an executor: the library's code, and access to shared files."""
+"""What Python tasks need on an executor: the library's code, batches of bounded size, and access to shared files."""
 
 import io
 import zipfile
@@ -12,10 +12,19 @@ from pyspark.sql import SparkSession
 from aeromart.sources.folders import write_file
 from aeromart.sources.scratch import scratch_path
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 
 @cache
 def ship_library(spark: SparkSession) -> None:
-    """Send the library to the executors, once per session, so that it need not be installed there."""
+    """Send the library to the executors, once per session, so that it need not be installed there.
+
+    Unless the session sets its own limit, also keep Arrow batches small. Several copies of each lie outside the JVM's
+    heap, where Spark does not account for them.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     package = Path(__file__).resolve().parents[1]
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
