@@ -18,7 +18,8 @@ NUMBER_KINDS = ("iban", "card", "national_id", "phone")
 
 # Scripts without case set no spaces between words, so their letters count as boundaries.
 _WORD = r"\p{Lu}\p{Ll}\p{Nd}"
-_START, _END = rf"(?<![{_WORD}])", rf"(?![{_WORD}])"
+# No mention starts with a plain lower-case word, and saying so spares most words the trial of every kind.
+_START, _END = rf"(?<![a-z{_WORD}])(?!\p{{Ll}}*+[,.]?+\s(?!=))", rf"(?![{_WORD}])"
 _DIGIT = "[" + "".join(f"{DIGITS[zero]}-{DIGITS[zero + 9]}" for zero in range(0, len(DIGITS), 10)) + "]"
 _OCTET, _HEXTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", r"\p{XDigit}{1,4}"
 _SECRET_LABEL = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)["']?(?: ?= ?|: ?(?=\S{0,64}\d))["']?"""
