@@ -8,8 +8,8 @@
    into blocks of bounded size. A task counts collisions within a block, to which the leader is added, confirms pairs
    above the match threshold on their full sets and returns a spanning forest. That connects a group of near copies,
    however large, in linear time.
-5. Members of a bundle of several blocks who are still apart from its leader meet all its other blocks, a tile at a
-   time, so no link is lost. Pairs never leave a task.
+5. Members of a bundle of several blocks who are still apart from its leader, and share enough shingles to have any
+   link at all, meet its other blocks a tile at a time. So no link is lost, and pairs never leave a task.
 """
 
 from functools import partial
@@ -30,6 +30,7 @@ BLOCK_DOCUMENTS = 512
 
 # A longer document counts as several, so that a block's memory is bounded too.
 _SHINGLES_PER_DOCUMENT = 2048
+_ROUNDING_MARGIN = 1e-3
 
 
 def near_duplicate_groups(
@@ -100,7 +101,8 @@ def _groups(texts: DataFrame, minhash: MinHash, block_documents: int) -> DataFra
     crowded = bundles.where("blocks > 1")
     if not crowded.isEmpty():
         roots = connected_components(edges)
-        edges = _link(_remaining_tiles(crowded, roots), sets, minhash).union(roots)
+        tiles = _remaining_tiles(_undecided(crowded, sets, roots, minhash.similarity))
+        edges = _link(tiles, sets, minhash).union(roots)
 
     components = with_components(nodes, edges).select("fingerprint", "root", "component_id")
     labelled = salted_join(rows, components, ["fingerprint"], "left", spread_by=["node"])
@@ -126,11 +128,11 @@ def _prefixes(signatures: DataFrame, min_collisions: int) -> DataFrame:
 def _bundles(suspects: DataFrame, block_documents: int) -> DataFrame:
     """Each `leader` with every `node` of its lists, the `share` of a block that the node takes, and their `blocks`."""
     share = F.ceil(F.col("n_shingles") / _SHINGLES_PER_DOCUMENT) / block_documents
-    postings = suspects.select("node", "typicality", share.alias("share"), F.explode("prefix").alias("entry"))
+    postings = suspects.select("node", "typicality", "n_shingles", F.explode("prefix").alias("entry"))
     leader = F.max(F.struct("typicality", "node"))["node"]
     leaders = postings.groupBy("entry").agg(leader.alias("leader"), F.count("*").alias("length")).where("length > 1")
-    members = salted_join(postings, leaders, ["entry"], spread_by=["node"]).select("leader", "node", "share")
-    members = materialize(members.distinct())
+    members = salted_join(postings, leaders, ["entry"], spread_by=["node"]).select("leader", "node", "n_shingles")
+    members = materialize(members.distinct()).withColumn("share", share)
     sizes = members.groupBy("leader").agg(_blocks(F.lit(True)).alias("blocks"))
     return salted_join(members, sizes, ["leader"], spread_by=["node"])
 
@@ -150,12 +152,29 @@ def _own_blocks(bundles: DataFrame) -> DataFrame:
     return tiles.selectExpr("leader", "block AS low", "block AS high", "block", "node", "node AS root")
 
 
-def _remaining_tiles(bundles: DataFrame, roots: DataFrame) -> DataFrame:
+def _undecided(bundles: DataFrame, sets: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """The members that may still have a link, with their `root` and whether that is `apart` from their leader's.
+
+    Two sets of sizes m and n need similarity * (m + n) / (1 + similarity) shingles in common. Shingles that no other
+    member has do not count, which rules out most heavily edited copies without comparing them with anything.
+    """
+    postings = sets.join(bundles, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+    owners = postings.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("owners"))
+    private = owners.where("owners = 1").groupBy("node").agg(F.count("*").alias("private"))
+    members = bundles.join(private, "node", "left").join(roots, "node", "left")
+    size, shared = F.col("n_shingles"), F.col("n_shingles") - F.zeroifnull("private") + _ROUNDING_MARGIN
+    members = materialize(members.withColumn("root", F.coalesce("root", "node")))
+    summary = members.groupBy("leader").agg(
+        F.min(F.when(shared >= similarity * size, size)).alias("smallest"),
+        F.min(F.when(F.col("node") == F.col("leader"), F.col("root"))).alias("leading_root"),
+    )
+    members = salted_join(members, summary, ["leader"], spread_by=["node"])
+    possible = members.where(shared * (1 + similarity) >= similarity * (size + F.col("smallest")))
+    return materialize(possible.withColumn("apart", F.col("root") != F.col("leading_root")))
+
+
+def _remaining_tiles(members: DataFrame) -> DataFrame:
     """Tiles in which the members outside their leader's component meet each other and those inside it."""
-    members = materialize(bundles.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    led = members.where("node = leader").selectExpr("leader", "root AS leading_root")
-    members = salted_join(members, led, ["leader"], spread_by=["node"])
-    members = materialize(members.withColumn("apart", F.col("root") != F.col("leading_root")))
     apart = F.col("apart")
     sizes = members.groupBy("leader").agg(_blocks(apart).alias("outer"), _blocks(~apart).alias("inner"))
     members = salted_join(members, sizes.where(F.col("outer") > 0), ["leader"], spread_by=["node"])
