@@ -98,9 +98,10 @@ def _groups(texts: DataFrame, minhash: MinHash, block_documents: int) -> DataFra
     sets = materialize(_full_sets(texts, suspects, minhash))
 
     edges = _link(_own_blocks(bundles), sets, minhash)
-    crowded = bundles.where("blocks > 1")
+    crowded = materialize(bundles.where("blocks > 1"))
     if not crowded.isEmpty():
         roots = connected_components(edges)
+        sets = sets.join(broadcast_if_small(crowded.select("node")), "node", "left_semi")
         tiles = _remaining_tiles(_undecided(crowded, sets, roots, minhash.similarity))
         edges = _link(tiles, sets, minhash).union(roots)
 
@@ -158,7 +159,7 @@ def _undecided(bundles: DataFrame, sets: DataFrame, roots: DataFrame, similarity
     Two sets of sizes m and n need similarity * (m + n) / (1 + similarity) shingles in common. Shingles that no other
     member has do not count, which rules out most heavily edited copies without comparing them with anything.
     """
-    postings = sets.join(bundles, "node", "left_semi").select("node", F.explode("shingles").alias("shingle"))
+    postings = sets.select("node", F.explode("shingles").alias("shingle"))
     owners = postings.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("owners"))
     private = owners.where("owners = 1").groupBy("node").agg(F.count("*").alias("private"))
     members = bundles.join(private, "node", "left").join(roots, "node", "left")
