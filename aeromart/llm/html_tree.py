@@ -5,15 +5,17 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+from aeromart.llm.furniture import HEADINGS, interrupts_text
+
 # Elements that start a new block of text. All others, including unknown ones, flow with the text around them.
 BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption figure
     footer form header hgroup legend li main menu nav ol p pre section select summary table tbody td tfoot th thead tr
     ul""".split()
 )
-# Elements whose content is not shown as text.
-OPAQUE = frozenset("script style title textarea template noscript iframe svg canvas object audio video".split())
+# Elements whose content is not shown as text. The first kind may hold others of their own name.
+_NESTING_OPAQUE = frozenset("template svg canvas object audio video".split())
+OPAQUE = _NESTING_OPAQUE | frozenset("script style title textarea noscript noembed noframes iframe".split())
 # A start tag that ends an open element of the first set, unless one of the second set was opened since.
 _IMPLIED_ENDS = {
     "li": (["li"], ["ul", "ol", "menu"]),
@@ -25,12 +27,15 @@ _IMPLIED_ENDS = {
 }
 
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z) | [!?][^>]*>?
+    r"""<(?: !--(?:-?> | .*?(?:--!?>|\Z)) | [!?][^>]*>?
            | (/?) ([a-zA-Z][^\s/>]*) ((?: [^>=]+ | =\s*"[^"]*" | =\s*'[^']*' | = )*) >? )""",
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_END_TAGS = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>?", re.IGNORECASE) for name in OPAQUE}
+_OWN_TAGS = {
+    name: re.compile(rf"<({'/?' if name in _NESTING_OPAQUE else '/'}){name}(?=[\s/>])([^>]*)>?", re.IGNORECASE)
+    for name in OPAQUE
+}
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -65,12 +70,25 @@ def parse_page(html: str) -> list[Node]:
         elif name not in OPAQUE:
             tree.start(name, attributes)
         elif not attributes.endswith("/"):
-            end_tag = _END_TAGS[name].search(html, position)
-            position = end_tag.end() if end_tag else len(html)
+            position = _end_of_opaque(html, name, position)
     tree.text(html[position:])
     return tree.finish()
 
 
+def _end_of_opaque(html: str, name: str, position: int) -> int:
+    depth = 1
+    for tag in _OWN_TAGS[name].finditer(html, position):
+        closes, attributes = tag.groups()
+        depth += -1 if closes else not attributes.endswith("/")
+        if not depth:
+            return tag.end()
+    return len(html)
+
+
+def _attributes(source: str) -> dict[str, str]:
+    return {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(source)} if source else {}
+
+
 class _TreeBuilder:
     def __init__(self):
         self._nodes = [Node("body", None)]
@@ -78,6 +96,8 @@ class _TreeBuilder:
         self._run, self._link_chars, self._link_tags = [], 0, 0
         # How many elements were open when the current link began; 0 outside links.
         self._link_depth = 0
+        # The inline elements open in the current run, by name. One that interrupts it notes the run as it was before.
+        self._inline = defaultdict(list)
 
     def text(self, source: str) -> None:
         text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
@@ -86,6 +106,9 @@ class _TreeBuilder:
             self._link_chars += len(" ".join(text.split()))
 
     def start(self, name: str, source: str) -> None:
+        if name not in BLOCKS:
+            interrupts = source and interrupts_text(name, _attributes(source))
+            self._inline[name].append((len(self._run), self._link_chars, self._link_tags) if interrupts else None)
         if name == "a":
             self._link_depth = len(self._open) if "href" in source.lower() else 0
             self._link_tags += self._link_depth > 0
@@ -98,13 +121,17 @@ class _TreeBuilder:
             if name in _IMPLIED_ENDS:
                 ended, shelter = map(self._innermost, _IMPLIED_ENDS[name])
                 self._close_from(ended if ended > shelter else 0)
-            attributes = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(source)} if source else {}
             self._depths[name].append(len(self._open))
-            self._open.append(self._add(Node(name, self._open[-1], attributes)))
+            self._open.append(self._add(Node(name, self._open[-1], _attributes(source))))
 
     def end(self, name: str) -> None:
+        if self._inline.get(name) and (before := self._inline[name].pop()):
+            pieces, self._link_chars, self._link_tags = before
+            del self._run[pieces:]
         if name == "a":
             self._link_depth = 0
+        elif name == "br":
+            self._end_run()
         elif name in BLOCKS:
             self._end_run()
             self._close_from(self._innermost(HEADINGS if name in HEADINGS else [name]))
@@ -134,6 +161,7 @@ class _TreeBuilder:
             run = self._add(Node(None, self._open[-1], text=text, chars=len(text)))
             run.link_chars, run.tags, run.link_tags = min(self._link_chars, len(text)), self._link_tags, self._link_tags
         self._run, self._link_chars, self._link_tags = [], 0, 0
+        self._inline.clear()
 
     def _add(self, node: Node) -> Node:
         node.parent.children.append(node)

@@ -10,7 +10,6 @@ Density cannot tell an article from prose that merely stands near it, such as co
 the markup itself declares to be such counts for the page's statistics but is never selected.
 """
 
-import re
 from collections import deque
 from collections.abc import Iterator
 from itertools import pairwise
@@ -20,18 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.llm.html_tree import HEADINGS, Node, parse_page
+from aeromart.llm.furniture import HEADINGS, is_furniture
+from aeromart.llm.html_tree import Node, parse_page
 from aeromart.llm.tables import Carried, text_of
 from aeromart.llm.workers import ship_library
 
-# Tags, ARIA roles, and words in a class or id with which pages mark what is not their article.
-FURNITURE_TAGS = frozenset("aside button dialog footer form header menu nav select".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer
-    header masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share
-    sidebar social sponsor sponsored subscribe widget""".split()
-)
 # Elements that make up running text rather than the layout of a page.
 PROSE_TAGS = HEADINGS | frozenset("blockquote dl figure ol p pre table ul".split())
 
@@ -41,8 +33,6 @@ _SINGLE_BLOCKS = HEADINGS | {None, "p", "li", "td", "th", "dd", "dt"}
 _PARAGRAPH_CHARS = 80
 # The share of the core's density sum that blocks beside it need in order to join it.
 _JOINING_SHARE = 0.2
-_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 def with_main_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
@@ -185,25 +175,12 @@ def _without_furniture(nodes: list[Node]) -> dict[Node, list[Node]]:
             in_main.add(node)
         if node.parent in in_story or node.tag == "article" and node in titled:
             in_story.add(node)
-        if node in wrappers or node in in_main and node in titled or not _is_furniture(node):
+        if node in wrappers or node in in_main and node in titled or not is_furniture(node.tag, node.attributes):
             children[node.parent].append(node)
             children[node] = []
     return children
 
 
-def _is_furniture(node: Node) -> bool:
-    if node.tag in FURNITURE_TAGS:
-        return True
-    if not (attributes := node.attributes):
-        return False
-    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    if is_hidden or _HIDING_STYLE.search(attributes.get("style", "")) or attributes.get("role") in FURNITURE_ROLES:
-        return True
-    # The id of a heading is usually made from its words and says nothing about its place.
-    names = attributes.get("class", "") + " " + ("" if node.tag in HEADINGS else attributes.get("id", ""))
-    return any(word.lower() in FURNITURE_WORDS for word in _NAME_WORDS.findall(names))
-
-
 def _is_article(node: Node) -> bool:
     return node.tag in ("article", "main") or node.attributes.get("role") in ("article", "main")
 

@@ -64,6 +64,29 @@ def test_blocks_are_decoded_and_none_of_the_article_is_lost(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("name", ["post has-comments", "content-with-sidebar", "entry tag-cookies", "noAds"])
+def test_a_name_that_only_describes_the_article_does_not_hide_it(name):
+    page = f'{LINKS}<div class="{name}"><h2>Title</h2>{BODY}</div><div class=sidebar>{OTHER}</div>'
+    assert main_text(page) == ARTICLE
+
+
+@pytest.mark.parametrize(
+    "inner, shown",
+    [
+        ("<span class=ad>buy <span>it</span> now</span>", ""),
+        ("<B HIDDEN>x</B><a href=x style='display:none'>y</a>", ""),
+        ("<svg><svg/><svg></svg>label</svg><template><template></template>x</template>", ""),
+        ("<!-->b<!-- x --!> ", "b "),
+        ("<code><span class=comment># b</span></code> ", "# b "),
+        ("<a class=sponsored href=x>b</a> ", "b "),
+        ("<img class=ad>b <span hidden>never closed ", "b never closed "),
+    ],
+    ids=["advert", "hidden", "nested", "odd comments", "code", "link", "no end tag"],
+)
+def test_what_interrupts_a_sentence_goes_and_the_sentence_stays_whole(inner, shown):
+    assert main_text(f"<p>{ONE} {inner}{TWO}</p><p>{THREE}</span></p>") == f"{ONE} {shown}{TWO}\n{THREE}"
+
+
 def test_links_and_tags_lower_the_density():
     nodes = parse_page(f"<div>{ONE}</div><div><p>{ONE[:99]}<p>{ONE[99:]}</div><div><a href=x>{ONE}</a></div>")
     plain, tagged, linked = (composite_density(node, nodes[0]) for node in nodes[0].children)
