@@ -11,6 +11,7 @@ The benchmark goes to the documents, which are never shuffled.
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import product
 from math import ceil, floor
 
 import numpy as np
@@ -32,13 +33,15 @@ class Containment:
     """A document leaks an item if it holds the share `threshold` of the item's distinct `shingle_words`-word shingles.
 
     Such an item is overlooked with probability `miss_rate` at most. The benchmark is measured, and searched for in
-    blocks of about `block_bytes`, each with one pass over the documents.
+    blocks of about `block_bytes`, each with one pass over the documents. An item shorter than a shingle is searched
+    for as one phrase if it has `min_phrase_words`.
     """
 
     threshold: float = 0.8
     shingle_words: int = SHINGLE_WORDS
     miss_rate: float = 1e-9
     block_bytes: int = 32 << 20
+    min_phrase_words: int = 3
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1:
@@ -64,10 +67,10 @@ def with_leaks(
 ) -> DataFrame:
     """Add `leaks`: the `item_id` and exact `containment` of every item that a document leaks, by ascending id.
 
-    Case and punctuation do not count, and texts are searched whole. A text shorter than a shingle is one shingle, so
-    an item such as "Yes" matches only a document that says nothing else. Null and wordless texts match nothing, on
-    either side, and without items no document has leaks. Repeated documents each get their leaks; a repeated item
-    counts once. All columns are kept, except that an earlier `leaks` is replaced.
+    Case and punctuation do not count, and texts are searched whole. An item too short to be a phrase, such as "Yes",
+    matches only a document that says nothing else. Null and wordless texts match nothing, on either side, and without
+    items no document has leaks. Repeated documents each get their leaks; a repeated item counts once. All columns are
+    kept, except that an earlier `leaks` is replaced.
     """
     ship_library(docs.sparkSession)
     items = items.select(F.col(item_id_column).alias("item_id"), text_of(item_text_column).alias("text")).distinct()
@@ -84,11 +87,12 @@ def with_leaks(
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, rule: Containment = Containment(), text_column: str = "text"
+    docs: DataFrame, items: DataFrame, rule: Containment = Containment(), text_column: str = "text", **item_columns: str
 ) -> DataFrame:
     """The rows, with all their columns, in which `with_leaks` finds nothing."""
     table = Carried(docs)
-    return table.restore(with_leaks(table.rows, items, rule, table.slot(text_column)).where("size(leaks) = 0"))
+    searched = with_leaks(table.rows, items, rule, table.slot(text_column), **item_columns)
+    return table.restore(searched.where("size(leaks) = 0"))
 
 
 def _search(items: DataFrame, rule: Containment, text: Column) -> Column:
@@ -121,10 +125,14 @@ class _Index:
     """The sketches and the full shingle sets of one block of the benchmark."""
 
     def __init__(self, items: pa.Table, rule: Containment):
-        sets = [np.empty(0, np.uint64)]
+        sets, lengths = [np.empty(0, np.uint64)], set()
         for texts in text_slices(items["text"].combine_chunks()):
-            hashes, bounds = shingles(plain_words(texts), rule.shingle_words)
+            words = plain_words(texts)
+            hashes, bounds = shingles(words, rule.shingle_words)
             sets += map(distinct, np.split(hashes, bounds)[1:-1])
+            lengths.update(np.diff(words.bounds).tolist())
+        # A phrase has the hash of a shingle of its own width, so documents are also shingled at those widths.
+        self._widths = {rule.shingle_words} | lengths & set(range(max(1, rule.min_phrase_words), rule.shingle_words))
         self._rule, self._ids = rule, items["item_id"].combine_chunks()
         self._sizes = np.array([len(hashes) for hashes in sets[1:]], np.int64)
         self._shingles, self._starts = np.concatenate(sets), bounds_of(self._sizes)
@@ -138,14 +146,16 @@ class _Index:
         return _Partition(hashes[order], np.repeat(items, lengths)[order])
 
     def leaks(self, texts: pa.Array) -> pa.Array:
-        hashes, bounds = shingles(plain_words(texts), self._rule.shingle_words)
+        words = plain_words(texts)
+        by_width = [shingles(words, width) for width in self._widths]
         suspected = np.zeros(len(texts), bool)
-        for partition in self._partitions:
+        for partition, (hashes, bounds) in product(self._partitions, by_width):
             sketch = partition.sketch(hashes)
             suspected[rows_at(bounds, sketch[partition.lookup.find(hashes[sketch])[0]])] = True
         counts, items, shares = np.zeros(len(texts), np.int64), [], []
         for row in np.flatnonzero(suspected):
-            leaked, containment = self._verify(distinct(hashes[bounds[row] : bounds[row + 1]]))
+            document = np.concatenate([hashes[bounds[row] : bounds[row + 1]] for hashes, bounds in by_width])
+            leaked, containment = self._verify(distinct(document))
             counts[row] = len(leaked)
             items += leaked.tolist()
             shares += containment.tolist()

@@ -15,6 +15,8 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # The length of a UTF-8 character by its first byte.
 _CHARACTER_BYTES = 1 + np.digitize(np.arange(256), [0xC0, 0xE0, 0xF0])
+# The first bytes of U+3000 to U+9FFF, where kana and the common Han characters lie.
+_UNSPACED_FIRST_BYTES = ("\xe3", "\xe9")
 _NON_ASCII_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
 
 
@@ -47,13 +49,18 @@ class Words:
 def spaced_words(texts: pa.Array) -> Words:
     """What stands between ASCII white space, with A-Z in lower case."""
     data, bounds = utf8(pc.ascii_lower(texts))
-    return _hash_runs(data, bounds, (data != ord(" ")) & ~_between(data, "\t", "\r"))
+    return _hash_runs(data, bounds, (data != ord(" ")) & ~_between(data, "\t", "\r"), bounds)
 
 
 def plain_words(texts: pa.Array) -> Words:
-    """Runs of letters and digits of any script, in lower case. Every code point keeps its place."""
+    """Runs of letters and digits of any script, in lower case. Every code point keeps its place.
+
+    Chinese and Japanese set no spaces, so each of their characters counts as a word.
+    """
     data, bounds = utf8(pc.replace_substring_regex(pc.utf8_lower(texts), _NON_ASCII_PUNCTUATION, " "))
-    return _hash_runs(data, bounds, _between(data, "a", "z") | _between(data, "0", "9") | (data > 0x7F))
+    unspaced = np.flatnonzero(_between(data, *_UNSPACED_FIRST_BYTES))
+    breaks = np.concatenate([bounds, unspaced, unspaced + _CHARACTER_BYTES[data[unspaced]]])
+    return _hash_runs(data, bounds, _between(data, "a", "z") | _between(data, "0", "9") | (data > 0x7F), breaks)
 
 
 def shingles(words: Words, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -85,11 +92,11 @@ def _between(data: np.ndarray, first: str, last: str) -> np.ndarray:
     return (data >= ord(first)) & (data <= ord(last))
 
 
-def _hash_runs(data: np.ndarray, text_bounds: np.ndarray, in_word: np.ndarray) -> Words:
-    """Find and hash the runs of word bytes within each text."""
+def _hash_runs(data: np.ndarray, text_bounds: np.ndarray, in_word: np.ndarray, breaks: np.ndarray) -> Words:
+    """Find and hash the runs of word bytes, none of which goes on across one of the `breaks`."""
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = in_word[:-1] & in_word[1:]
-    joined[text_bounds] = False
+    joined[breaks] = False
     starts, ends = np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
     return Words(_hash_spans(data, starts, ends), np.searchsorted(starts, text_bounds), data, text_bounds, starts, ends)
 

@@ -38,6 +38,17 @@ def test_only_leaking_rows_are_dropped_and_documents_are_not_shuffled(spark, tmp
     assert "Exchange" not in plan_of(kept)
 
 
+def test_phrases_and_items_in_scripts_without_spaces_are_found_inside_documents(spark):
+    filler = Prose(1).text(5000)
+    items = benchmark(spark, enumerate(["Who wrote Emma?", "Name the longest river", "of the", "日本で一番高い山は何ですか"]))
+    texts = ["who wrote EMMA", "name the longest river, who wrote Emma", "of the longest river", "では日本で一番高い山は何ですかと"]
+    docs = documents(spark, [(i, f"{filler} {text} {filler}") for i, text in enumerate(texts)])
+    found = [[leak["item_id"] for leak in leaks] for _, leaks in tuples(with_leaks(docs, items), "doc_id", "leaks")]
+    assert found == [[0], [0, 1], [], [3]]
+    kept = drop_contaminated(docs, items.toDF("nbr", "question"), item_id_column="nbr", item_text_column="question")
+    assert tuples(kept, "doc_id") == [(2,)]
+
+
 def test_either_table_may_be_empty(spark):
     rows = [(1, "a b c d e")]
     assert tuples(with_leaks(documents(spark, rows, clashing=True), benchmark(spark, [])), "leaks") == [([],)]

@@ -37,7 +37,7 @@ def test_shingle_sets_overlap_as_sets_of_words_do(texts):
 def test_plain_words_know_their_places_in_code_points(texts):
     words = plain_words(pa.array(texts, pa.string()))
     owners, places = np.repeat(np.arange(len(texts)), np.diff(words.bounds)), np.arange(len(words.hashes))
-    expected = [word.span() for text in texts for word in re.finditer(r"[^\W_]+", text or "")]
+    expected = [word.span() for text in texts for word in re.finditer(r"漢|[^\W_漢]+", text or "")]
     assert list(zip(*words.spans(owners, places, places))) == expected
 
 
