@@ -1,7 +1,7 @@
 """The few folder operations that Spark's readers and writers lack, on any file system that Spark can reach."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from functools import cache
 from uuid import uuid4
@@ -9,6 +9,8 @@ from uuid import uuid4
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+_BETWEEN_PATHS = "\0"
+
 
 @cache
 def _hadoop(context: SparkContext):
@@ -16,6 +18,14 @@ def _hadoop(context: SparkContext):
     return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()
 
 
+@cache
+def _path_joiner(context: SparkContext) -> Callable[[object], str]:
+    """Turns a listing into one text within the JVM. Fetching its paths one by one would take several calls for each."""
+    paths = context._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
+    as_sequence = context._jvm.scala.collection.mutable.ArraySeq.make
+    return lambda listing: as_sequence(paths(listing)).mkString(_BETWEEN_PATHS)
+
+
 def _resolve(spark: SparkSession, path: str):
     path_class, settings = _hadoop(spark.sparkContext)
     location = path_class(path)
@@ -38,7 +48,8 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below a folder that match a glob pattern."""
     literal_folder = re.sub(r"([*?\[\]{}])", r"\\\1", folder)
     file_system, location = _resolve(spark, f"{literal_folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    listing = file_system.globStatus(location)
+    return sorted(_path_joiner(spark.sparkContext)(listing).split(_BETWEEN_PATHS)) if listing else []
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

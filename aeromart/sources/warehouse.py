@@ -9,7 +9,7 @@ A table takes one writer at a time.
 import logging
 from collections.abc import Sequence
 from concurrent.futures import Future
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 from threading import Lock
 from typing import NamedTuple
@@ -56,6 +56,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    _finished: dict[str, _Folder] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None = None) -> "Warehouse":
@@ -191,13 +192,24 @@ class Warehouse:
         return values[0].rpartition("/")[2] if values else None
 
     def _folders(self, table: Table, before: int | None = None) -> list[_Folder]:
-        by_version = {}
-        for marker in find(self.spark, f"{self.root}/{table.name}", "*/_SUCCESS_*"):
+        """A table's finished writes. These never change, so only folders not yet seen finished are looked into."""
+        root = f"{self.root}/{table.name}"
+        paths = find(self.spark, root, "*")
+        unseen = [path for path in paths if path not in self._finished]
+        if unseen and unseen == paths:
+            self._note_finished(find(self.spark, root, "*/_SUCCESS_*"))
+        else:
+            for path in unseen:
+                self._note_finished(find(self.spark, path, "_SUCCESS_*"))
+        by_version = {folder.version: folder for path in reversed(paths) if (folder := self._finished.get(path))}
+        return sorted(folder for folder in by_version.values() if before is None or folder.load < before)
+
+    def _note_finished(self, markers: list[str]) -> None:
+        for marker in markers:
             path, _, source = marker.rpartition("/_SUCCESS_")
             load, kind, details = path.rpartition("/")[2].rsplit("-", 2)
             version, first, _ = details.split("_")
-            by_version.setdefault(version, _Folder(int(version), int(first), int(load), kind, source, path))
-        return sorted(folder for folder in by_version.values() if before is None or folder.load < before)
+            self._finished[path] = _Folder(int(version), int(first), int(load), kind, source, path)
 
     def _live(self, table: Table, before: int | None = None) -> list[_Folder]:
         live = []

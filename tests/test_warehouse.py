@@ -1,5 +1,6 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,8 @@ from aeromart.schemas import Table
 from aeromart.session import side_by_side
 from aeromart.sources import scratch
 from aeromart.sources.database import Database, embedded_database
-from aeromart.sources.folders import exists
+from aeromart.sources.folders import exists, find
+from aeromart.sources.warehouse import Warehouse
 from tests.comparing import column
 
 NUMBERS = Table("numbers", {"id": "bigint", "label": "string"})
@@ -77,6 +79,33 @@ def test_merging_keeps_few_folders_to_read_and_the_same_rows(spark, warehouse, m
     assert dict(warehouse.read(KEYED, before=3).collect()) == {1: "2", 2: "2", 3: "2"}
 
 
+def test_a_reader_sees_new_loads_without_looking_into_finished_ones_again(spark, warehouse, monkeypatch):
+    def folder(load: int) -> Path:
+        return Path(warehouse.root, NUMBERS.name, f"{load:08d}-changes-{load}_{load}_0")
+
+    for load in range(1, 51):
+        folder(load).mkdir(parents=True)
+    for load in range(1, 50):
+        (folder(load) / "_SUCCESS_").touch()
+    assert warehouse.loads(NUMBERS) == list(range(1, 50))
+
+    (folder(50) / "_SUCCESS_").touch()
+    searches = Mock(wraps=find)
+    monkeypatch.setattr("aeromart.sources.warehouse.find", searches)
+    assert warehouse.loads(NUMBERS) == warehouse.loads(NUMBERS) == list(range(1, 51))
+    assert [search.args[2] for search in searches.call_args_list] == ["*", "_SUCCESS_*", "*"]
+    assert Warehouse.at(spark, warehouse.root).sources(NUMBERS) == warehouse.sources(NUMBERS)
+
+
+def test_paths_are_found_whatever_their_names(spark, tmp_path):
+    folder, names = tmp_path / "in [1] {a,b}", ["100%", "a, b", "line\nbreak", "x*"]
+    folder.mkdir()
+    assert find(spark, str(folder), "*") == find(spark, str(folder / "missing"), "file") == []
+    for name in names:
+        (folder / name).touch()
+    assert find(spark, str(folder), "*") == [f"file:{folder}/{name}" for name in names]
+
+
 def test_publishing_replaces_the_whole_table(spark, warehouse):
     warehouse.publish("report", numbers(spark, 0, 5))
     assert column(warehouse.publish("report", numbers(spark, 7, 9)), "id", "id") == [7, 8]
