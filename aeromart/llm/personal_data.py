@@ -26,6 +26,8 @@ _SECRET_LABEL = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)["']?(?: ?=
 _KEY_PREFIX = r"AKIA|ASIA|gh[pousr]_|sk-"
 _TITLES = rf"(?:(?:{'|'.join(TITLES)})\.? ){{1,3}}"
 _NAME = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]{1,40}+(?:-\p{Lu}[\p{L}\p{M}]{1,40}+)?"
+# Initials, and the particles of family names. They stay, but must not hide the word that follows them.
+_INFIX = r"(?:(?:\p{Lu}\.){1,3} |(?:(?:van|von)(?: de[nr])?|de(?: la)?|del|da|di|bin) ){0,3}"
 _GIVEN = r"(?=\p{Lu})(?iu:" + "|".join(f"{s.female_names} {s.male_names}".replace(" ", "|") for s in SCRIPTS) + ")"
 
 
@@ -61,7 +63,8 @@ KINDS = (
     ),
     Kind(
         "person",
-        rf"(?=\p{{Lu}}\p{{L}}{{1,12}}+\.? \p{{Lu}})(?:{_TITLES}{_NAME}(?: {_NAME}){{0,2}}|(?:{_GIVEN} ){{1,2}}{_NAME})",
+        rf"(?=\p{{Lu}}\p{{L}}{{1,12}}+\.? {_INFIX}\p{{Lu}})"
+        rf"(?:{_TITLES}{_INFIX}{_NAME}(?: {_INFIX}{_NAME}){{0,2}}|(?:{_GIVEN} ){{1,2}}{_INFIX}{_NAME})",
         _TITLES,
     ),
 )
@@ -73,7 +76,8 @@ MENTION = f"{_START}(?:{_ANY_KIND}){_END}"
 def pattern_with_known_names(mentions: Column) -> Column:
     """`MENTION`, widened to the single words of the persons among a text's mentions, as in "Later, Smith said"."""
     persons = F.filter(mentions, lambda mention: kind_of(mention) == "person")
-    words = F.flatten(F.transform(persons, lambda person: F.split(F.regexp_replace(person, f"^{_TITLES}", ""), " ")))
+    names = F.transform(persons, lambda person: F.regexp_replace(person, f"^{_TITLES}", ""))
+    words = F.regexp_extract_all(F.array_join(names, " "), F.lit(_NAME), 0)
     choices = F.array_join(F.array_prepend(F.array_distinct(words), "(?!)"), "|")
     return F.concat(F.lit(rf"{_START}(?:{_ANY_KIND}|(?=\p{{Lu}})(?iu:"), choices, F.lit(f")){_END}"))
 
@@ -89,6 +93,11 @@ def lead_of(mention: Column, kind: Column) -> Column:
     return F.coalesce(*leads, F.lit(""))
 
 
+def name_pieces(name: Column) -> Column:
+    """The words of a name, each together with any initials and particles before it."""
+    return F.regexp_extract_all(name, F.lit(rf"{_INFIX}\S+"), 0)
+
+
 def gender_by_title(lead: Column) -> Column:
     """The gender, "female" or "male", if a lead holds a form of address that tells it."""
     titles = {"female": FEMALE_TITLES, "male": MALE_TITLES}

@@ -86,15 +86,18 @@ def _parts(affected: DataFrame) -> DataFrame:
     mentions = mentions.withColumn("kind", personal_data.kind_of(mention))
     mentions = mentions.withColumn("lead", personal_data.lead_of(mention, kind))
     rest = F.substr(mention, F.length(lead) + 1)
-    mentions = mentions.withColumn("bodies", F.when(kind == "person", F.split(rest, " ")).otherwise(F.array(rest)))
-    parts = mentions.select("*", F.posexplode_outer("bodies").alias("part", "body"))
-    name_kind = F.when(F.col("part") < F.size("bodies") - 1, "name_given").otherwise("name")
+    pieces = F.when(kind == "person", personal_data.name_pieces(rest)).otherwise(F.array(rest))
+    parts = mentions.withColumn("pieces", pieces).select("*", F.posexplode_outer("pieces").alias("part", "piece"))
+    piece = F.col("piece")
+    parts = parts.withColumn("body", F.when(kind == "person", F.substring_index(piece, " ", -1)).otherwise(piece))
+    infix = F.left(piece, F.length(piece) - F.length("body"))
+    name_kind = F.when(F.col("part") < F.size("pieces") - 1, "name_given").otherwise("name")
     return parts.select(
         "row",
         "position",
         "part",
         "body",
-        F.when(F.col("part") == 0, lead).otherwise(" ").alias("lead"),
+        F.concat(F.when(F.col("part") == 0, lead).otherwise(" "), infix).alias("lead"),
         F.when(kind == "person", name_kind).otherwise(kind).alias("kind"),
         personal_data.gender_by_title(lead).alias("gender"),
         personal_data.value_of(F.col("body"), kind).alias("value"),
