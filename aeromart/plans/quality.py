@@ -7,6 +7,7 @@ from aeromart.functions.parsing import parse_timestamp
 from aeromart.functions.text import encode_labels, filled, known
 from aeromart.functions.times import MINUTES_PER_DAY, minutes_between
 from aeromart.operators.joins import salted_join
+from aeromart.operators.key_filter import KeyFilter
 from aeromart.operators.layout import union_all
 from aeromart.operators.ordered import last_before, with_running
 from aeromart.rules import BOOKING_KEY, CABIN_SEATS, DEPARTURE_KEY, FEEDBACK_COLUMNS, FEEDBACK_SCALE, ROUTE
@@ -19,6 +20,7 @@ DURATION_TOLERANCE_MINUTES = 2.5
 def discarded_repeats(feed: DataFrame) -> DataFrame:
     """Each booking record that repeats an earlier one, with the fields in which it differs from the kept record."""
     compared = [name for name in PASSENGERS.fields if name not in BOOKING_KEY]
+    feed = materialize(KeyFilter.of_repeated(feed, BOOKING_KEY).passing(feed))
     # As JSON the key is one value that is never null, yet tells null from empty text.
     booking = F.to_json(F.array(*BOOKING_KEY))
     groups = feed.groupBy(*BOOKING_KEY).agg(F.min("record_id").alias("first_id"), F.count("*").alias("records"))
