@@ -2,7 +2,8 @@
 
 from unittest import mock
 
-from aeromart.operators import key_filter
+from aeromart.jobs import inputs
+from aeromart.operators import dedupe, key_filter
 from aeromart.plans import quality
 from aeromart.schemas import PASSENGERS
 from tests.comparing import column
@@ -32,3 +33,10 @@ def test_only_repeated_bookings_are_joined_to_their_first_records(spark):
         repeats = quality.discarded_repeats(feed).select("record_id", "kept_record_id", "changed_fields")
     assert repeats.collect() == [(2, 1, "reward_points")]
     assert column(join.call_args_list[0].args[0], "record_id") == [1, 2]
+
+
+def test_only_repeated_bookings_are_sorted_before_typing(spark, tmp_path):
+    feed_frame(spark, PASSENGERS, {}, {}, *strangers(20)).write.parquet(str(tmp_path / "passenger_feed.parquet"))
+    with watched(dedupe, "top_per_key") as sort:
+        assert column(inputs.bookings(spark, str(tmp_path)), "record_id") == [1, *range(3, 23)]
+    assert column(sort.call_args.args[0], "record_id") == [1, 2]
