@@ -64,5 +64,6 @@ def _successors(warehouse: Warehouse, load_nbr: int, received: DataFrame) -> Dat
     withdrawn = {row.load_nbr for row in warehouse.read(WITHDRAWN_LOADS).collect()}
     in_force = F.col("load_nbr").isin([n for n in warehouse.loads(PASSENGERS.staged) if n not in withdrawn])
     freed = warehouse.read(PASSENGERS.staged).where(F.col("load_nbr") == load_nbr)
-    firsts = keep_first(rows_like(received.where(in_force), freed, BOOKING_KEY), BOOKING_KEY, _ARRIVAL_ORDER)
+    blocked = rows_like(received.where(in_force), freed, BOOKING_KEY, exact=False)
+    firsts = keep_first(blocked, BOOKING_KEY, _ARRIVAL_ORDER)
     return firsts.alias("next").join(freed.alias("freed"), same_key("next", "freed", BOOKING_KEY), "left_semi")

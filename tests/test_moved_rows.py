@@ -6,6 +6,7 @@ from aeromart.jobs import inputs
 from aeromart.operators import dedupe, key_filter
 from aeromart.plans import quality
 from aeromart.schemas import PASSENGERS
+from aeromart.sources.scratch import materialize
 from tests.comparing import column
 from tests.made_up import feed_frame
 
@@ -40,3 +41,11 @@ def test_only_repeated_bookings_are_sorted_before_typing(spark, tmp_path):
     with watched(dedupe, "top_per_key") as sort:
         assert column(inputs.bookings(spark, str(tmp_path)), "record_id") == [1, *range(3, 23)]
     assert column(sort.call_args.args[0], "record_id") == [1, 2]
+
+
+def test_rows_like_too_many_keys_to_broadcast_are_found_while_scanning(spark, monkeypatch):
+    monkeypatch.setattr(dedupe, "MAX_BROADCAST_HASHES", 0)
+    for exact in (True, False):
+        with watched(dedupe, "materialize") as store:
+            found = dedupe.rows_like(spark.range(100), spark.range(95, 105), ["id"], exact=exact)
+        assert column(found, "id", "id") == list(range(95, 100)) and store.called == exact
