@@ -70,11 +70,11 @@ def stage_batch(
     has it. Later loads are not consulted, so a rerun decides as the first run did.
     """
     rows = batch.rows.withColumns({name: F.lit(None) for name in FILE_POSITION if name not in batch.rows.columns})
-    if feed.key:
-        known = warehouse.read(feed.staged, before=load_nbr, matching=rows, on=feed.key)
+    if feed.key and load_nbr not in warehouse.loads(feed.staged):
+        known = warehouse.read(feed.staged, before=load_nbr, matching=rows, on=feed.key, exact=False)
         if history is not None:
             known = union_all(known, rows_like(history, rows, feed.key))
-        rows = new_rows(rows, known, feed.key)
+        rows = new_rows(rows, materialize(known.select(*feed.key)), feed.key)
     return warehouse.append(feed.staged, rows, load_nbr, source=batch.source)
 
 

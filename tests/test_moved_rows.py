@@ -49,3 +49,10 @@ def test_rows_like_too_many_keys_to_broadcast_are_found_while_scanning(spark, mo
         with watched(dedupe, "materialize") as store:
             found = dedupe.rows_like(spark.range(100), spark.range(95, 105), ["id"], exact=exact)
         assert column(found, "id", "id") == list(range(95, 100)) and store.called == exact
+
+
+def test_only_contested_keys_of_a_batch_are_sorted(spark):
+    batch = spark.range(50).selectExpr("id AS record_id", "nullif(least(id, 48), 0) AS key")
+    with watched(dedupe, "top_per_key") as sort:
+        assert column(dedupe.new_rows(batch, batch.where("record_id < 2"), ["key"]), "record_id") == list(range(2, 49))
+    assert set(column(sort.call_args.args[0], "key")) == {None, 1, 48}
