@@ -71,3 +71,13 @@ def test_one_sort_counts_the_matches_of_bookings_and_numbers_the_further_ones(sp
     matched, further = facts.numbered_matches(bookings, passengers)
     assert sorted(matched.select("record_id", "pairs", "first_match").collect()) == [(1, 1, 1), (2, 2, 2), (3, 2, 2)]
     assert further.collect() == [(2, 2, 3)]
+
+
+def test_a_booking_is_copied_per_page_of_matches_and_gets_each_kept_pair_once(spark):
+    kept = [0, 1, 2, 63, 64, 65, 150]
+    values = [f"explode(array({str(kept)[1:-1]})) AS pairs_kept", "1L AS first_match", "0 AS pairs_ahead", "9 AS seats"]
+    matches = spark.range(2, 200).selectExpr("1L AS first_match", "id AS match_nbr", "id AS passenger_sk")
+    with watched(facts, "explode_range") as copy:
+        pairs = facts.seated_pairs(spark.range(1).selectExpr(*values), matches).select("pairs_kept", "passenger_sk")
+    assert sorted(pairs.collect()) == [(count, key) for count in kept for key in range(1, count + 1)]
+    assert facts.explode_range(*copy.call_args.args).count() == 4
