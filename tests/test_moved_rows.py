@@ -81,3 +81,11 @@ def test_a_booking_is_copied_per_page_of_matches_and_gets_each_kept_pair_once(sp
         pairs = facts.seated_pairs(spark.range(1).selectExpr(*values), matches).select("pairs_kept", "passenger_sk")
     assert sorted(pairs.collect()) == [(count, key) for count in kept for key in range(1, count + 1)]
     assert facts.explode_range(*copy.call_args.args).count() == 4
+
+
+def test_only_crowded_queues_are_sorted(spark):
+    layers = star_of(spark, *strangers(3)[::-1], *strangers(2, dob="1950-05-05"))
+    with watched(facts, "with_running") as sort:
+        seated = facts.booking_fact(*layers, Load(), seats={"Economy": 2})
+    assert column(seated, "passenger_sk", "passenger_sk") == [2, 3, 4, 5]
+    assert column(sort.call_args.args[0], "record_id") == [1, 2, 3]
