@@ -4,6 +4,7 @@ from unittest import mock
 
 from aeromart.jobs import inputs
 from aeromart.operators import dedupe, key_filter
+from aeromart.operators.coding import Coding
 from aeromart.operators.layout import Load
 from aeromart.plans import cleaning, dimensions, facts, quality
 from aeromart.schemas import FLIGHTS, PASSENGERS
@@ -89,3 +90,12 @@ def test_only_crowded_queues_are_sorted(spark):
         seated = facts.booking_fact(*layers, Load(), seats={"Economy": 2})
     assert column(seated, "passenger_sk", "passenger_sk") == [2, 3, 4, 5]
     assert column(sort.call_args.args[0], "record_id") == [1, 2, 3]
+
+
+def test_common_rare_empty_and_missing_values_survive_their_coding(spark):
+    label = "CASE WHEN id = 7 THEN 'rare' WHEN id % 3 = 0 THEN '' WHEN id % 3 = 1 THEN 'usual' END AS label"
+    rows = spark.range(30).selectExpr("id AS record_id", label, "int(nullif(id % 4, 3)) AS score", "int(NULL) AS void")
+    coding = Coding.of(rows, ["label", "score", "void"])
+    coded = materialize(coding.encode(rows))
+    assert column(coded.where("_uncoded IS NOT NULL"), "record_id") == [7]
+    assert sorted(coding.decode(coded).collect()) == rows.collect() and coding.decode(coded).dtypes == rows.dtypes
