@@ -3,11 +3,13 @@
 from unittest import mock
 
 from aeromart.jobs import inputs
+from aeromart.loading.facts import load_facts, stored_changes
+from aeromart.loading.steps import DIMENSION_STEPS
 from aeromart.operators import dedupe, key_filter
 from aeromart.operators.coding import Coding
 from aeromart.operators.layout import Load
 from aeromart.plans import cleaning, dimensions, facts, quality
-from aeromart.schemas import FLIGHTS, PASSENGERS
+from aeromart.schemas import FACT, FLIGHTS, FLIGHTS_TYPED, PASSENGERS, PASSENGERS_TYPED
 from aeromart.sources.scratch import materialize
 from tests.comparing import column
 from tests.made_up import feed_frame
@@ -99,3 +101,17 @@ def test_common_rare_empty_and_missing_values_survive_their_coding(spark):
     coded = materialize(coding.encode(rows))
     assert column(coded.where("_uncoded IS NOT NULL"), "record_id") == [7]
     assert sorted(coding.decode(coded).collect()) == rows.collect() and coding.decode(coded).dtypes == rows.dtypes
+
+
+def test_a_refresh_seats_keys_alone_and_stores_whole_rows(spark, warehouse):
+    newcomer = {"first_name": "Able", "travel_class": "Business", "total_fare_amount": "7", "load_nbr": 2}
+    bookings, flights, _ = star_of(spark, *strangers(80, travel_class="Business", load_nbr=1), newcomer)
+    warehouse.append(FLIGHTS_TYPED, flights)
+    for number in (1, 2):
+        warehouse.append(PASSENGERS_TYPED, bookings.where(f"load_nbr = {number}"), number)
+        DIMENSION_STEPS[PASSENGERS].catch_up(warehouse)
+        with watched(facts, "seat_bookings") as seat:
+            load_facts(warehouse, number, [FACT])
+    assert "total_fare" not in seat.call_args.args[0].columns
+    changes = stored_changes(warehouse, FACT, 2).select("passenger_sk", "change", "total_fare_amount", "etl_load_nbr")
+    assert sorted(changes.collect()) == [(80, "delete", 100.0, 1), (81, "insert", 7.0, 2)]
