@@ -3,6 +3,7 @@
 from unittest import mock
 
 from aeromart.jobs import inputs
+from aeromart.loading import batches
 from aeromart.loading.facts import load_facts, stored_changes
 from aeromart.loading.steps import DIMENSION_STEPS
 from aeromart.operators import dedupe, key_filter
@@ -115,3 +116,9 @@ def test_a_refresh_seats_keys_alone_and_stores_whole_rows(spark, warehouse):
     assert "total_fare" not in seat.call_args.args[0].columns
     changes = stored_changes(warehouse, FACT, 2).select("passenger_sk", "change", "total_fare_amount", "etl_load_nbr")
     assert sorted(changes.collect()) == [(80, "delete", 100.0, 1), (81, "insert", 7.0, 2)]
+
+
+def test_a_large_load_is_split_into_files_for_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(batches, "ROWS_PER_FILE", 10)
+    load = batches.split_by_load(spark.range(30, numPartitions=1).selectExpr("id", "1 AS load_nbr"))[1]
+    assert (load.rows.count(), len(load.rows.inputFiles())) == (30, 3)
