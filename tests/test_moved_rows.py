@@ -60,7 +60,7 @@ def test_only_contested_keys_of_a_batch_are_sorted(spark):
     batch = spark.range(50).selectExpr("id AS record_id", "nullif(least(id, 48), 0) AS key")
     with watched(dedupe, "top_per_key") as sort:
         assert column(dedupe.new_rows(batch, batch.where("record_id < 2"), ["key"]), "record_id") == list(range(2, 49))
-    assert set(column(sort.call_args.args[0], "key")) == {None, 1, 48}
+    assert {row.key for row in sort.call_args.args[0].collect()} == {None, 1, 48}
 
 
 def star_of(spark, *records: dict) -> tuple:
